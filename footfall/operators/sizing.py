@@ -1,0 +1,34 @@
+"""Join sides whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest number of rows a side may have to be broadcast to every task.
+#: Selections of sites, per-signal statistics and request lists stay far
+#: below it; beyond it the join falls back to a shuffle join, where adaptive
+#: execution splits skewed keys.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once
+    the bound is passed, so it stays cheap on a large side.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` with a match in ``small``; repeated keys in ``small`` never multiply rows."""
+    return big.join(broadcast_if_bounded(small.distinct(), max_rows), on, "left_semi")
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a side that is broadcast when its size allows."""
+    return big.join(broadcast_if_bounded(small, max_rows), on, how)

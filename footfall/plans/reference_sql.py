@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what the jobs return, over views named after the tables.
+
+Each statement reads the views ``signal_sites``, ``ped_hourly``,
+``ped_daily``, ``study_areas`` and ``report_requests`` and returns the same
+columns as the job of the same name.  The tests compare each job with its
+statement on small table folders.
+"""
+
+ALL: dict[str, str] = {}
