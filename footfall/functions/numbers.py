@@ -15,6 +15,17 @@ def total(volume: Column | str = "volume") -> Column:
     return F.coalesce(F.sum(_col(volume)), F.lit(0.0))
 
 
+def rounded_total(volume: Column | str = "volume") -> Column:
+    """Sum of volumes rounded half to even to a whole number; all-null gives 0.
+
+    Volumes are summed as exact decimals (six places), so the rounding does
+    not depend on the order in which partitions are added up: a sum that is
+    exactly a half always goes to the even neighbour.
+    """
+    exact = F.sum(_col(volume).cast("decimal(28,6)"))
+    return F.bround(F.coalesce(exact, F.lit(0).cast("decimal(28,6)")), 0).cast("double")
+
+
 def round_volume(x: Column | str) -> Column:
     """Round to a whole number, half to even (2.5 -> 2, 3.5 -> 4)."""
     return F.bround(_col(x), 0)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, round_volume, total
+from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
 from footfall.operators.profiles import hour_of_day_profile
 from footfall.operators.series import dense_daily_totals, time_series
 from footfall.operators.sizing import join_small
@@ -22,7 +22,7 @@ def city_daily_totals(counts: DataFrame) -> DataFrame:
         .agg(F.sum("volume").alias("volume"))
     )
     return per_signal.groupBy("city", "day").agg(
-        round_volume(total()).alias("volume"),
+        rounded_total().alias("volume"),
         F.count(F.lit(1)).alias("signals"),
     )
 
@@ -71,7 +71,7 @@ def city_month_profiles(counts: DataFrame) -> DataFrame:
 def site_year_over_year(counts: DataFrame) -> DataFrame:
     """Rounded yearly volume and days with data per signal, with the change on the previous year."""
     yearly = counts.groupBy("signal_id", F.year("ts").alias("year")).agg(
-        round_volume(total()).alias("volume"),
+        rounded_total().alias("volume"),
         F.count_distinct(F.to_date("ts")).alias("days"),
     )
     prev = yearly.select(
@@ -91,7 +91,7 @@ def top_sites_by_city(counts: DataFrame, k: int = 5) -> DataFrame:
     totals = (
         counts.where(F.col("city").isNotNull())
         .groupBy("city", "signal_id")
-        .agg(round_volume(total()).alias("volume"))
+        .agg(rounded_total().alias("volume"))
     )
     ranked = totals.withColumn(
         "rank",
@@ -149,7 +149,7 @@ def stream_style_headline(counts: DataFrame) -> DataFrame:
 def compact_totals(counts: DataFrame) -> DataFrame:
     """Rounded total per signal with its compact label (``1.2 K``)."""
     return (
-        counts.groupBy("signal_id").agg(round_volume(total()).alias("total"))
+        counts.groupBy("signal_id").agg(rounded_total().alias("total"))
         .select("signal_id", "total", compact_number("total").alias("label"))
     )
 

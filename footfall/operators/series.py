@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, round_volume, total
+from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
 from footfall.functions.time import date_label, ntz_text, time_bucket
 from footfall.operators.sizing import join_small
 
@@ -34,7 +34,7 @@ def time_series(counts: DataFrame, unit: str | Column, keys: Sequence[str] = ())
     return (
         with_bucket(counts, unit)
         .groupBy(*keys, "signal_id", "address", "bucket")
-        .agg(round_volume(total()).alias("volume"))
+        .agg(rounded_total().alias("volume"))
         .select(*keys, "signal_id", "address", F.col("bucket").alias("ts"), "volume")
     )
 
@@ -65,7 +65,7 @@ def site_table(
         .groupBy(*keys, "address", "bucket")
         .agg(
             F.min(F.struct("ts", "signal_id")).getField("signal_id").alias("signal_id"),
-            round_volume(total()).alias("volume"),
+            rounded_total().alias("volume"),
             *[_first_non_null(c).alias(c) for c in attributes],
         )
     )
@@ -91,7 +91,7 @@ def display_table(site_rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def totals_by_site(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Total volume per signal over all its addresses, rounded once at the end."""
     keys = list(keys)
-    return counts.groupBy(*keys, "signal_id").agg(round_volume(total()).alias("volume"))
+    return counts.groupBy(*keys, "signal_id").agg(rounded_total().alias("volume"))
 
 
 def share_by_site(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -82,11 +82,11 @@ def _area_hourly(spark: SparkSession, folder: str):
 def study_area_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per study area: sites inside it and their rounded total hourly volume."""
     counts, inside = _area_hourly(spark, folder)
-    per_address = counts.groupBy("address").agg(F.sum("volume").alias("volume"))
+    per_address = counts.groupBy("address").agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
     volumes = join_small(per_address, inside, "address").groupBy("area_id").agg(F.sum("volume").alias("volume"))
     sites = inside.groupBy("area_id").agg(F.count_distinct("address").alias("sites"))
     return sites.join(volumes, "area_id", "left").select(
-        "area_id", "sites", round_volume(F.coalesce("volume", F.lit(0.0))).alias("volume")
+        "area_id", "sites", round_volume(F.coalesce("volume", F.lit(0).cast("decimal(28,6)"))).cast("double").alias("volume")
     )
 
 

@@ -44,6 +44,11 @@ def both_feeds(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def _exact(c: str):
+    # Partial sums stay exact decimals, so later rounding does not depend on summation order.
+    return F.col(c).cast("decimal(28,6)")
+
+
 def collapse(feed: DataFrame, grain: str) -> DataFrame:
     """Sum a tagged feed per dataset, address, signal, phase and hour or day.
 
@@ -52,12 +57,12 @@ def collapse(feed: DataFrame, grain: str) -> DataFrame:
     """
     if grain == "hour":
         return feed.groupBy("dataset", "address", "signal_id", "phase", "ts").agg(
-            F.sum("volume").alias("volume")
+            F.sum(_exact("volume")).alias("volume")
         )
     if grain == "day":
         return (
             feed.groupBy("dataset", "address", "signal_id", "phase", F.to_date("ts").alias("_day"))
-            .agg(F.min("ts").alias("ts"), F.sum("volume").alias("volume"))
+            .agg(F.min("ts").alias("ts"), F.sum(_exact("volume")).alias("volume"))
             .drop("_day")
         )
     raise ValueError(f"grain must be 'hour' or 'day', got {grain!r}")
