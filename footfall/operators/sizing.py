@@ -25,7 +25,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` with a match in ``small``; repeated keys in ``small`` never multiply rows."""
-    return big.join(broadcast_if_bounded(small.distinct(), max_rows), on, "left_semi").select(*big.columns)
+    return big.join(broadcast_if_bounded(small, max_rows), on, "left_semi").select(*big.columns)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

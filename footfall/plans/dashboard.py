@@ -284,8 +284,10 @@ def sites_in_polygon(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_download_tables(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, list[str]]]:
     """The nine downloads of the selection at unit Day, each with its sort keys."""
-    rows = selected_rows(spark, folder)
-    site_rows = series.site_table(rows, "Day", None)
+    # Nine downloads share the selected rows and the site table: each is
+    # computed once and kept through a reliable checkpoint.
+    rows = selected_rows(spark, folder).checkpoint()
+    site_rows = series.site_table(rows, "Day", None).checkpoint()
     described = stats.describe_by_site(site_rows)
     return {
         "raw_data.csv": (series.display_table(site_rows), ["ts", "signal_id"]),

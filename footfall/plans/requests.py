@@ -3,8 +3,7 @@
 All valid requests are answered by one plan: the requests and the addresses
 they select form a small target table that is joined to both feeds at once,
 and every result operator groups by ``request_id`` in addition to its own
-keys.  Feeds are summed per address, signal, phase and hour (or day) before
-the join, so the join sees collapsed rows rather than raw readings.
+keys.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, round_volume, total
+from footfall.functions.numbers import compact_number
 from footfall.operators import profiles, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
 from footfall.operators.sizing import join_small
@@ -44,33 +43,15 @@ def both_feeds(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _exact(c: str):
-    # Partial sums stay exact decimals, so later rounding does not depend on summation order.
-    return F.col(c).cast("decimal(28,6)")
+def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
+    """Feed rows of each request: its addresses, dates and phase.
 
-
-def collapse(feed: DataFrame, grain: str) -> DataFrame:
-    """Sum a tagged feed per dataset, address, signal, phase and hour or day.
-
-    ``ts`` keeps the earliest time of the group, so "first row by time"
-    choices made later stay exact; ``volume`` stays null when all are null.
+    The target table (requests times their addresses) is small and is
+    broadcast after a size check, so the feed is read once and never
+    shuffled for the join; aggregates that follow combine map-side before
+    their own shuffle.
     """
-    if grain == "hour":
-        return feed.groupBy("dataset", "address", "signal_id", "phase", "ts").agg(
-            F.sum(_exact("volume")).alias("volume")
-        )
-    if grain == "day":
-        return (
-            feed.groupBy("dataset", "address", "signal_id", "phase", F.to_date("ts").alias("_day"))
-            .agg(F.min("ts").alias("ts"), F.sum(_exact("volume")).alias("volume"))
-            .drop("_day")
-        )
-    raise ValueError(f"grain must be 'hour' or 'day', got {grain!r}")
-
-
-def request_rows(targets: DataFrame, feed: DataFrame, grain: str = "hour") -> DataFrame:
-    """Collapsed feed rows of each request: its addresses, dates and phase."""
-    joined = join_small(collapse(feed, grain), targets, ["dataset", "address"])
+    joined = join_small(feed, targets, ["dataset", "address"])
     return joined.where(
         (F.col("ts") >= F.col("start_ts"))
         & (F.col("ts") < F.col("end_excl"))
@@ -78,22 +59,15 @@ def request_rows(targets: DataFrame, feed: DataFrame, grain: str = "hour") -> Da
     ).select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume")
 
 
-def unit_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
-    """Rows at the grain each request's unit needs: hours for ``Hour``, days otherwise."""
-    hourly = request_rows(targets.where(F.col("time_unit") == "Hour"), feed, "hour")
-    daily = request_rows(targets.where(F.col("time_unit") != "Hour"), feed, "day")
-    return hourly.unionByName(daily)
-
-
 def request_site_totals(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded total volume per valid request and signal over its sites, dates and phase."""
-    rows = request_rows(request_targets(requests, sites), both_feeds(hourly, daily), "day")
+    rows = request_rows(request_targets(requests, sites), both_feeds(hourly, daily))
     return series.totals_by_site(rows, KEY)
 
 
 def request_time_series(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded volume per valid request, signal, address and bucket of the request's unit."""
-    rows = unit_rows(request_targets(requests, sites), both_feeds(hourly, daily))
+    rows = request_rows(request_targets(requests, sites), both_feeds(hourly, daily))
     return series.time_series(rows, F.col("time_unit"), KEY)
 
 
@@ -130,11 +104,27 @@ def both_feeds_any(hourly: DataFrame, daily_raw: DataFrame) -> DataFrame:
 
 def report_sections(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> dict[str, DataFrame]:
     """Every report section for every valid request, each keyed by ``request_id``."""
-    targets = request_targets(requests, sites)
-    feed = both_feeds(hourly, daily)
-    by_hour = request_rows(targets, feed, "hour")
-    by_day = request_rows(targets, feed, "day")
-    by_unit = unit_rows(targets, feed)
+    return sections_from_rows(request_rows(request_targets(requests, sites), both_feeds(hourly, daily)))
+
+
+def days_from_hours(by_hour: DataFrame) -> DataFrame:
+    """Request rows summed per day, keeping each day's earliest time as ``ts``."""
+    return (
+        by_hour.groupBy("request_id", "dataset", "time_unit", "signal_id", "address", "phase",
+                        F.to_date("ts").alias("_day"))
+        .agg(F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
+        .select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume")
+    )
+
+
+def sections_from_rows(by_hour: DataFrame) -> dict[str, DataFrame]:
+    """Report sections from request rows (see :func:`request_rows`).
+
+    Day-based sections read the rows summed per day (exact decimal sums, the
+    day's earliest time kept as ``ts`` so "first row" choices stay exact).
+    """
+    by_day = days_from_hours(by_hour)
+    by_unit = by_hour.where(F.col("time_unit") == "Hour").unionByName(by_day.where(F.col("time_unit") != "Hour"))
     site_rows = series.site_table(by_unit, F.col("time_unit"), keys=KEY)
     return {
         "avg_daily_by_site": profiles.avg_daily_by_site(by_day, KEY),
@@ -147,10 +137,9 @@ def report_sections(requests: DataFrame, sites: DataFrame, hourly: DataFrame, da
     }
 
 
-def section_plan(requests: DataFrame, sites: DataFrame) -> DataFrame:
+def section_plan(requests: DataFrame, targets: DataFrame) -> DataFrame:
     """Ordered sections of every valid request that selects at least one site."""
-    valid = valid_requests(requests)
-    with_sites = valid.join(resolve_selection(valid, sites).select("request_id").distinct(), "request_id", "left_semi")
+    with_sites = valid_requests(requests).join(targets.select("request_id").distinct(), "request_id", "left_semi")
     names = F.when(
         F.col("dataset") == RECENT, F.array(*[F.lit(s) for s in RECENT_SECTIONS])
     ).otherwise(F.array(*[F.lit(s) for s in HISTORICAL_SECTIONS]))
@@ -178,13 +167,22 @@ def write_report_bundle(
     """
     from footfall.operators.requests import invalid_requests
 
+    spark = requests.sparkSession
     invalid_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected")
     valid = valid_requests(requests)
     valid.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/parameters")
+    # The sites of every request are written once and read back: every
+    # section and the manifest reuse them without resolving selections again.
+    request_targets(requests, sites).write.mode("overwrite").parquet(f"{out}/sites")
+    targets = spark.read.parquet(f"{out}/sites")
+    # Request rows feed all seven sections; a reliable checkpoint computes
+    # them once and cuts the lineage back to the feeds.
+    by_hour = request_rows(targets, both_feeds(hourly, daily)).checkpoint()
     counts = []
-    for name, frame in report_sections(requests, sites, hourly, daily).items():
-        frame.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/sections/{name}")
-        written = frame.sparkSession.read.parquet(f"{out}/sections/{name}")
+    for name, frame in sections_from_rows(by_hour).items():
+        (frame.repartition("request_id")
+         .write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
+        written = spark.read.parquet(f"{out}/sections/{name}")
         counts.append(
             written.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows")).select(
                 "request_id", F.lit(name).alias("section"), "rows"
@@ -194,16 +192,11 @@ def write_report_bundle(
     for c in counts[1:]:
         tallies = tallies.unionByName(c)
     manifest = (
-        section_plan(requests, sites)
+        section_plan(requests, targets)
         .join(tallies, ["request_id", "section"], "left")
         .select("request_id", "position", "section", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
     )
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
-    return manifest.sparkSession.read.parquet(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
 
 
-__all__ = [
-    "both_feeds", "collapse", "report_sections", "request_headlines", "request_rows",
-    "request_site_totals", "request_targets", "request_time_series", "section_plan",
-    "total", "round_volume", "unit_rows", "write_report_bundle",
-]
