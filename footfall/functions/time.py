@@ -36,12 +36,18 @@ def day_end(day: Column | str) -> Column:
 
 
 def ntz_literal(value: _dt.date | _dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal from a date, a naive datetime or ISO text."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
+    """A ``timestamp_ntz`` literal from a date, a naive datetime or ISO text.
+
+    Built from text: casting text (or a date) to ``timestamp_ntz`` involves
+    no zone, while a Python datetime would arrive as an instant.
+    """
     if isinstance(value, _dt.datetime):
-        return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def utc_instant_literal(value: _dt.date | _dt.datetime) -> Column:

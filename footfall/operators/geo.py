@@ -32,13 +32,19 @@ def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
     coordinate gives false.
     """
     n = F.size(ring)
-    edges = F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.struct(
-            ring[i][0].alias("x1"), ring[i][1].alias("y1"),
-            ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2"),
-        ),
-    )
+
+    def edge(i: Column) -> Column:
+        # Each edge runs from its lexicographically smaller end, so both ring
+        # directions give bit-identical cross products, also for points that
+        # lie on an edge up to rounding.
+        a, b = ring[i], ring[i + 1]
+        swap = (a[0] > b[0]) | ((a[0] == b[0]) & (a[1] > b[1]))
+        return F.struct(
+            F.when(swap, b[0]).otherwise(a[0]).alias("x1"), F.when(swap, b[1]).otherwise(a[1]).alias("y1"),
+            F.when(swap, a[0]).otherwise(b[0]).alias("x2"), F.when(swap, a[1]).otherwise(b[1]).alias("y2"),
+        )
+
+    edges = F.transform(F.sequence(F.lit(0), n - 2), edge)
 
     def cross(e: Column) -> Column:
         return (e["x2"] - e["x1"]) * (lat - e["y1"]) - (lon - e["x1"]) * (e["y2"] - e["y1"])
