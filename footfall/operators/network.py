@@ -19,7 +19,7 @@ def city_daily_totals(counts: DataFrame) -> DataFrame:
     per_signal = (
         counts.where(F.col("city").isNotNull())
         .groupBy("city", F.to_date("ts").alias("day"), "signal_id")
-        .agg(F.sum("volume").alias("volume"))
+        .agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
     )
     return per_signal.groupBy("city", "day").agg(
         rounded_total().alias("volume"),

@@ -3,6 +3,6 @@ WITH hourly AS (
          CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
   FROM ped_hourly
 )
-SELECT city, CAST(ts AS DATE) AS day, round_even(coalesce(sum(volume), 0.0), 0) AS volume,
+SELECT city, CAST(ts AS DATE) AS day, CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume,
        count(DISTINCT signal_id) AS signals
 FROM hourly WHERE city IS NOT NULL GROUP BY 1, 2

@@ -8,4 +8,4 @@ SELECT signal_id, total,
        WHEN total >= 1e6 THEN printf('%.1f', total / 1e6) || ' M'
        WHEN total >= 1e3 THEN printf('%.1f', total / 1e3) || ' K'
        ELSE printf('%.1f', total) END AS label
-FROM (SELECT signal_id, round_even(coalesce(sum(volume), 0.0), 0) AS total FROM hourly GROUP BY 1)
+FROM (SELECT signal_id, CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS total FROM hourly GROUP BY 1)

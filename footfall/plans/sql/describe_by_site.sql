@@ -11,7 +11,7 @@ sel AS (
 )
 , st AS (
   SELECT address, CAST(ts AS DATE) d, arg_min(signal_id, (ts, signal_id)) AS signal_id,
-         round_even(coalesce(sum(volume), 0.0), 0) AS volume
+         CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume
   FROM sel GROUP BY 1, 2
 )
 SELECT signal_id, count(volume) AS count, round_even(avg(volume), 0) AS mean,

@@ -10,7 +10,7 @@ sel AS (
     AND ts >= TIMESTAMP '2022-03-01 00:00:00' AND ts < TIMESTAMP '2022-09-01 00:00:00'
 )
 SELECT arg_min(signal_id, (ts, signal_id)) AS signal_id, strftime(date_trunc('hour', ts), '%Y-%m-%d %H:%M:%S') AS ts,
-       round_even(coalesce(sum(volume), 0.0), 0) AS volume,
+       CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume,
        arg_min(city, (ts, signal_id, city)) FILTER (WHERE city IS NOT NULL) AS city,
        arg_min(lat, (ts, signal_id, lat)) FILTER (WHERE lat IS NOT NULL) AS lat,
        arg_min(lon, (ts, signal_id, lon)) FILTER (WHERE lon IS NOT NULL) AS lon

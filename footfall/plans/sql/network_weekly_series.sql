@@ -5,5 +5,5 @@ WITH hourly AS (
 )
 SELECT signal_id, address,
        CAST(CAST(ts AS DATE) + CAST(6 - (isodow(CAST(ts AS DATE)) - 1) AS INTEGER) AS TIMESTAMP) AS ts,
-       round_even(coalesce(sum(volume), 0.0), 0) AS volume
+       CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume
 FROM hourly GROUP BY 1, 2, 3

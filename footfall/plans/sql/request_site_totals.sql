@@ -47,4 +47,4 @@ req_rows AS (
   WHERE f.ts >= CAST(t.start_date AS TIMESTAMP) AND f.ts < CAST(t.end_date + 1 AS TIMESTAMP)
     AND (t.phase_n IS NULL OR f.phase = t.phase_n)
 )
-SELECT request_id, signal_id, round_even(coalesce(sum(volume), 0.0), 0) AS volume FROM req_rows GROUP BY 1, 2
+SELECT request_id, signal_id, CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume FROM req_rows GROUP BY 1, 2

@@ -9,5 +9,5 @@ sel AS (
   WHERE address IN (SELECT address FROM sel_sites)
     AND ts >= TIMESTAMP '2022-03-01 00:00:00' AND ts < TIMESTAMP '2022-09-01 00:00:00'
 )
-, t AS (SELECT signal_id, round_even(coalesce(sum(volume), 0.0), 0) AS volume FROM sel GROUP BY 1)
+, t AS (SELECT signal_id, CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume FROM sel GROUP BY 1)
 SELECT signal_id, volume, volume / nullif((SELECT sum(volume) FROM t), 0) AS share FROM t

@@ -6,7 +6,7 @@ WITH daily AS (
   WHERE regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(ts, '%Y-%m-%d') IS NOT NULL
 )
 , y AS (
-  SELECT signal_id, CAST(year(ts) AS INTEGER) AS year, round_even(coalesce(sum(volume), 0.0), 0) AS volume,
+  SELECT signal_id, CAST(year(ts) AS INTEGER) AS year, CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume,
          count(DISTINCT CAST(ts AS DATE)) AS days
   FROM daily GROUP BY 1, 2
 )

@@ -12,5 +12,5 @@ sel AS (
     AND ts >= TIMESTAMP '2019-01-01' AND ts <= TIMESTAMP '2021-12-31'
 )
 SELECT signal_id, address, CAST(last_day(CAST(ts AS DATE)) AS TIMESTAMP) AS ts,
-       round_even(coalesce(sum(volume), 0.0), 0) AS volume
+       CAST(round_even(coalesce(sum(CAST(volume AS DECIMAL(28,6))), 0), 0) AS DOUBLE) AS volume
 FROM sel GROUP BY 1, 2, 3

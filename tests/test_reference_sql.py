@@ -1,5 +1,7 @@
 """Every job with a DuckDB statement gives the same rows as that statement."""
 
+import os
+
 import pytest
 
 from footfall.plans import catalog, dashboard, loads, network
@@ -9,6 +11,7 @@ from pyspark.sql.types import TimestampType
 
 from footfall.functions.time import utc_wall_clock
 from tests.compare import assert_same, duckdb_result
+from tests.conftest import data_root
 
 
 def as_utc(df):
@@ -99,13 +102,16 @@ def test_every_statement_has_a_job():
     assert set(ALL) <= set(JOBS)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_job_matches_reference_sql(spark, folder_mid, name):
+def test_job_matches_reference_sql(spark, name, tables):
+    folder = os.path.join(data_root(), tables)
     job = JOBS[name]
-    got = as_utc(job(spark, folder_mid)).toPandas()
-    want = duckdb_result(folder_mid, ALL[name])
+    got = as_utc(job(spark, folder)).toPandas()
+    want = duckdb_result(folder, ALL[name])
     rounded = set(ROUNDED) | DERIVED
     if name == "headline_metrics":
         got = got[["total", "sites"]]
-    # DuckDB sums floats, so a sum that is exactly a half there may round either way.
-    assert_same(got, want, rounded=rounded, max_tie_share=0.1)
+    # Totals are summed exactly on both sides; means of sums may still land
+    # within float error of a half and round either way.
+    assert_same(got, want, rounded=rounded, max_tie_share=0.01)
