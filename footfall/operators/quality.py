@@ -83,3 +83,54 @@ def catalog_count_mismatch(sites: DataFrame, *feeds: DataFrame) -> DataFrame:
 def hourly_outliers(counts: DataFrame) -> DataFrame:
     """Hourly rows beyond 1.5 IQR of their signal's box quartiles, with the quartiles."""
     return outlier_rows(counts, ["signal_id"]).select("signal_id", "ts", "phase", "volume", "q1", "q3")
+
+
+def address_key(address) -> F.Column:
+    """An address folded for matching: lower case, inner runs of spaces as one, ends trimmed."""
+    col = F.col(address) if isinstance(address, str) else address
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def address_variants(sites: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Feed addresses that match no catalog address exactly but do after folding case and spaces.
+
+    One row per feed address with its catalog spelling and the feed rows it
+    holds, so the catalog or the feed can be corrected; exact selections miss
+    these rows.
+    """
+    fed = None
+    for feed in feeds:
+        part = feed.groupBy("address").agg(F.count(F.lit(1)).alias("rows"))
+        fed = part if fed is None else fed.unionByName(part)
+    fed = fed.groupBy("address").agg(F.sum("rows").cast("long").alias("rows"))
+    catalog = sites.select("address").distinct()
+    unmatched = fed.join(catalog, "address", "left_anti")
+    keyed_catalog = catalog.select(F.col("address").alias("catalog_address"), address_key("address").alias("_k"))
+    return (
+        unmatched.select("address", "rows", address_key("address").alias("_k"))
+        .join(keyed_catalog, "_k")
+        .select("address", "catalog_address", "rows")
+    )
+
+
+def signal_moves(counts: DataFrame) -> DataFrame:
+    """Signals reported at more than one position, with the time span at each position.
+
+    Rows without a position are left out.  One row per signal and position,
+    ordered by ``first_ts`` within the signal through ``position_no``.
+    """
+    from pyspark.sql import Window
+
+    spans = (
+        counts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("signal_id", "lat", "lon")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("rows"))
+    )
+    per_signal = Window.partitionBy("signal_id")
+    ordered = per_signal.orderBy("first_ts", "lat", "lon")
+    return (
+        spans.withColumn("positions", F.count(F.lit(1)).over(per_signal))
+        .where(F.col("positions") > 1)
+        .select("signal_id", F.row_number().over(ordered).cast("int").alias("position_no"),
+                "lat", "lon", "first_ts", "last_ts", "rows")
+    )

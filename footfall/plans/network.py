@@ -199,3 +199,21 @@ def site_profile_clusters(spark: SparkSession, folder: str, k: int = 6, seed: in
 
 
 __all__ = ["stats"]
+
+
+def address_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed addresses that differ from a catalog address only in case or spacing."""
+    t = Tables(spark, folder)
+    return quality.address_variants(t.sites, t.hourly_raw, t.daily_raw)
+
+
+def signal_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Signals whose reported position changed during the hourly feed."""
+    return quality.signal_moves(Tables(spark, folder).hourly())
+
+
+def daily_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feed rows with unusable day text, each with the reason, as the loader quarantines them."""
+    from footfall.sources.ingest import split_daily
+
+    return split_daily(Tables(spark, folder).daily_raw)[1]

@@ -87,6 +87,9 @@ JOBS = {
     "daily_feed_stream": loads.daily_feed_stream,
     "stream_site_daily_totals": loads.stream_site_daily_totals,
     "stream_headline_metrics": loads.stream_headline_metrics,
+    "address_variants": network.address_variants,
+    "signal_moves": network.signal_moves,
+    "daily_quarantine": network.daily_quarantine,
 }
 
 #: Result columns rounded half to even from a float sum, where a sum that
