@@ -17,8 +17,11 @@ def cluster_profiles(features: DataFrame, k: int = 6, seed: int = 7, max_iter: i
     (``peak_hour``) and the weekend's share of the weekday profile.
     """
     cols = [c for c in features.columns if c != "signal_id"]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(features)
-    n = features.count()
+    # K-means passes over its input once per iteration; a reliable checkpoint
+    # of the per-signal features (one short row per signal) keeps those
+    # passes from re-reading the feed.
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(features).checkpoint()
+    n = assembled.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
     hours = [c for c in cols if c.startswith("h")]

@@ -70,9 +70,13 @@ def city_month_profiles(counts: DataFrame) -> DataFrame:
 
 def site_year_over_year(counts: DataFrame) -> DataFrame:
     """Rounded yearly volume and days with data per signal, with the change on the previous year."""
-    yearly = counts.groupBy("signal_id", F.year("ts").alias("year")).agg(
+    # Summing per day first makes the day count a plain count and keeps sums exact.
+    per_day = counts.groupBy("signal_id", F.to_date("ts").alias("day")).agg(
+        F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")
+    )
+    yearly = per_day.groupBy("signal_id", F.year("day").alias("year")).agg(
         rounded_total().alias("volume"),
-        F.count_distinct(F.to_date("ts")).alias("days"),
+        F.count(F.lit(1)).alias("days"),
     )
     prev = yearly.select(
         "signal_id", (F.col("year") + 1).alias("year"), F.col("volume").alias("prev_volume")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
 from footfall.functions.time import date_label, ntz_text, time_bucket
-from footfall.operators.sizing import join_small
+from footfall.operators.sizing import join_aggregate
 
 
 def with_bucket(counts: DataFrame, unit: str | Column) -> DataFrame:
@@ -102,7 +102,7 @@ def share_by_site(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return totals.select("signal_id", "volume", F.try_divide("volume", F.nullif(grand, F.lit(0.0))).alias("share"))
     sums = totals.groupBy(*keys).agg(F.sum("volume").alias("_sum"))
     return (
-        join_small(totals, sums, keys)
+        join_aggregate(totals, sums, keys)
         .select(*keys, "signal_id", "volume", F.try_divide("volume", F.nullif("_sum", F.lit(0.0))).alias("share"))
     )
 
@@ -137,7 +137,7 @@ def trailing_range(series: DataFrame, days: int = 7, keys: Sequence[str] = ()) -
         return series.where(F.col("ts") >= F.timestamp_add("HOUR", F.lit(-24 * days), latest))
     anchors = series.groupBy(*keys).agg(F.max("ts").alias("_latest"))
     return (
-        join_small(series, anchors, keys)
+        join_aggregate(series, anchors, keys)
         .where(F.col("ts") >= F.timestamp_add("HOUR", F.lit(-24 * days), F.col("_latest")))
         .drop("_latest")
     )

@@ -30,5 +30,21 @@ def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAS
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a side that is broadcast when its size allows."""
+    """Join ``big`` with a side that is broadcast when a row count proves it small.
+
+    For sides read from small tables (catalog selections, request lists),
+    where counting is cheap.
+    """
     return big.join(broadcast_if_bounded(small, max_rows), on, how)
+
+
+def join_aggregate(big: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a per-group summary computed from the same large input.
+
+    Counting such a side up front would run its whole pipeline twice.
+    Instead the summary is left to adaptive execution: its shuffle output is
+    measured when it completes, and the join becomes a broadcast join only
+    if that measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    otherwise it stays a sort-merge join, with skewed partitions split.
+    """
+    return big.join(summary, on, how)

@@ -117,13 +117,14 @@ def days_from_hours(by_hour: DataFrame) -> DataFrame:
     )
 
 
-def sections_from_rows(by_hour: DataFrame) -> dict[str, DataFrame]:
+def sections_from_rows(by_hour: DataFrame, by_day: DataFrame | None = None) -> dict[str, DataFrame]:
     """Report sections from request rows (see :func:`request_rows`).
 
     Day-based sections read the rows summed per day (exact decimal sums, the
-    day's earliest time kept as ``ts`` so "first row" choices stay exact).
+    day's earliest time kept as ``ts`` so "first row" choices stay exact);
+    pass ``by_day`` when it is already materialised.
     """
-    by_day = days_from_hours(by_hour)
+    by_day = days_from_hours(by_hour) if by_day is None else by_day
     by_unit = by_hour.where(F.col("time_unit") == "Hour").unionByName(by_day.where(F.col("time_unit") != "Hour"))
     site_rows = series.site_table(by_unit, F.col("time_unit"), keys=KEY)
     return {
@@ -178,8 +179,9 @@ def write_report_bundle(
     # Request rows feed all seven sections; a reliable checkpoint computes
     # them once and cuts the lineage back to the feeds.
     by_hour = request_rows(targets, both_feeds(hourly, daily)).checkpoint()
+    by_day = days_from_hours(by_hour).checkpoint()
     counts = []
-    for name, frame in sections_from_rows(by_hour).items():
+    for name, frame in sections_from_rows(by_hour, by_day).items():
         (frame.repartition("request_id")
          .write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
         written = spark.read.parquet(f"{out}/sections/{name}")
