@@ -171,3 +171,18 @@ def ntz_seconds(ts: Column | str) -> Column:
         F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400)
         + F.hour(t) * F.lit(3_600) + F.minute(t) * F.lit(60) + F.second(t)
     )
+
+
+def calendar_parts(ts: Column | str) -> list[Column]:
+    """Date, hour, weekday (0 = Monday), month, year and English names of a ``timestamp_ntz``."""
+    t = _col(ts)
+    day = F.to_date(t)
+    return [
+        day.alias("day"),
+        F.hour(t).cast("int").alias("hour"),
+        F.weekday(day).cast("int").alias("day_of_week"),
+        F.month(day).cast("int").alias("month"),
+        F.year(day).cast("int").alias("year"),
+        weekday_name(day).alias("day_name"),
+        month_name(day).alias("month_name"),
+    ]

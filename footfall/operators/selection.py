@@ -42,16 +42,55 @@ def sites_at_point(sites: DataFrame, lat: float, lon: float) -> DataFrame:
     return sites.where((F.col("lat") == F.lit(lat)) & (F.col("lon") == F.lit(lon)))
 
 
-def search_sites(sites: DataFrame, q: str) -> DataFrame:
-    """Distinct addresses whose lower-cased text starts with the lower-cased query.
+def search_sites(sites: DataFrame, q: str, mode: str = "prefix") -> DataFrame:
+    """Distinct addresses matching typed text, ignoring case.
 
-    Nothing is trimmed, so inner and leading spaces must match.
+    ``mode="prefix"`` (the map search box) keeps addresses whose lower-cased
+    text starts with the lower-cased query; ``"contains"`` keeps those that
+    contain it anywhere.  Nothing is trimmed, so inner and leading spaces
+    must match.
     """
-    return (
-        sites.where(F.startswith(F.lower("address"), F.lower(F.lit(q))))
-        .select("address")
-        .distinct()
-    )
+    text, query = F.lower("address"), F.lower(F.lit(q))
+    if mode == "prefix":
+        match = F.startswith(text, query)
+    elif mode == "contains":
+        match = F.contains(text, query)
+    else:
+        raise ValueError(f"mode must be 'prefix' or 'contains', got {mode!r}")
+    return sites.where(match).select("address").distinct()
+
+
+def resolve_selection(
+    sites: DataFrame,
+    areas: Sequence[str] = (ALL,),
+    picks: Sequence[str] | None = None,
+    click: tuple[float, float] | None = None,
+    ring: list[list[float]] | None = None,
+) -> DataFrame:
+    """The distinct addresses one selection covers.
+
+    The area catalog is the rows of ``areas`` (``All`` for every row).
+    ``picks`` are the addresses the user kept: ``All`` expands to every
+    area-catalog address, other picks count only when they are area-catalog
+    addresses.  Without picks, the map interaction decides: a ``click``
+    ``(lat, lon)`` selects the sites exactly there and wins over a drawn
+    ``ring`` of ``[lon, lat]`` points, which selects the sites strictly
+    inside it.  With neither, nothing is selected.
+    """
+    catalog = sites_in_areas(sites, areas)
+    if picks is not None:
+        if ALL in picks:
+            return addresses(catalog)
+        chosen = sites.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(picks)], "address string")
+        return chosen.join(addresses(catalog), "address", "left_semi")
+    if click is not None:
+        return addresses(sites_at_point(catalog, click[0], click[1]))
+    if ring is not None:
+        from footfall.operators.geo import point_in_ring
+
+        shape = F.lit(ring).cast("array<array<double>>")
+        return addresses(catalog.where(point_in_ring(F.col("lon"), F.col("lat"), shape)))
+    return addresses(catalog.limit(0))
 
 
 def addresses(sites: DataFrame) -> DataFrame:

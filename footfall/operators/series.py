@@ -125,20 +125,32 @@ def pivot_time_series(site_rows: DataFrame, signal_ids: Sequence[int] | None = N
     )
 
 
-def trailing_range(series: DataFrame, days: int = 7, keys: Sequence[str] = ()) -> DataFrame:
-    """Series rows within ``days`` of the latest bucket present (inclusive).
-
-    The anchor is the latest ``ts`` of the whole series, one value for all
-    signals (per key when ``keys`` are given).
+def trailing_range(series: DataFrame, days: int | None = 7, months: int | None = None,
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """Series rows within a trailing span of the latest bucket present (inclusive).
+
+    The span is ``days`` (1 or 7 in the chart's range buttons) or, when
+    given, ``months`` calendar months (1 or 6); with neither the series is
+    kept whole.  The anchor is the latest ``ts`` of the whole series, one
+    value for all signals (per key when ``keys`` are given), computed as a
+    scalar subquery or a per-key summary, never on the driver.
     """
     keys = list(keys)
+    if days is None and months is None:
+        return series
+
+    def cutoff(latest: Column) -> Column:
+        if months is not None:
+            return F.timestamp_add("MONTH", F.lit(-months), latest)
+        return F.timestamp_add("HOUR", F.lit(-24 * days), latest)
+
     if not keys:
         latest = series.select(F.max("ts")).scalar()
-        return series.where(F.col("ts") >= F.timestamp_add("HOUR", F.lit(-24 * days), latest))
+        return series.where(F.col("ts") >= cutoff(latest))
     anchors = series.groupBy(*keys).agg(F.max("ts").alias("_latest"))
     return (
         join_aggregate(series, anchors, keys)
-        .where(F.col("ts") >= F.timestamp_add("HOUR", F.lit(-24 * days), F.col("_latest")))
+        .where(F.col("ts") >= cutoff(F.col("_latest")))
         .drop("_latest")
     )
 

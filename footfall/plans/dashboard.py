@@ -20,7 +20,8 @@ from footfall.functions.numbers import coerce_numeric as coerce_numeric_col
 from footfall.functions.numbers import decimal_text, integer_text
 from footfall.functions.time import date_label
 from footfall.operators import geo, profiles, selection, series, stats
-from footfall.sources.tables import Tables
+from footfall.schema import RECENT, Selection
+from footfall.sources.tables import DAILY, HOURLY, Tables, scan_daily, scan_hourly
 
 COUNTY = "Bristlecone"
 START = _dt.date(2022, 3, 1)
@@ -61,6 +62,22 @@ def historical_rows(
     return selection.counts_for_sites(t.daily(start, end), selection.sites_in_areas(t.sites, areas))
 
 
+def rows_for(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
+    """Count rows of a validated :class:`~footfall.schema.Selection`.
+
+    Areas and picked addresses resolve against the catalog; the dataset
+    picks the hourly or the daily feed; dates bound the scan; the phase
+    filters hourly rows.
+    """
+    sel.validate()
+    t = Tables(spark, folder)
+    sites = selection.resolve_selection(t.sites, sel.areas, sel.addresses)
+    scan = scan_hourly if sel.dataset == RECENT else scan_daily
+    path = t.path(HOURLY if sel.dataset == RECENT else DAILY)
+    rows = scan(spark, path, sites, sel.start, sel.end)
+    return selection.filter_counts(rows, None, sel.start, sel.end, sel.phase_number)
+
+
 # Selection and filters ---------------------------------------------------------------
 
 

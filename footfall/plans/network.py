@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import round_volume, volume_label
 from footfall.functions.phases import phase_label, phase_number
+from footfall.functions.time import calendar_parts as calendar_parts_of
 from footfall.functions.time import (
     day_end,
     day_start,
     epoch_millis,
-    month_name,
     ntz_text,
     time_bucket,
     utc_wall_clock,
-    weekday_name,
 )
 from footfall.operators import network, quality, stats
 from footfall.sources.tables import Tables
@@ -42,17 +41,7 @@ def time_bucket_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct hour of the hourly feed split into calendar parts and English names."""
-    day = F.to_date("ts")
-    return _distinct_hours(spark, folder).select(
-        "ts",
-        day.alias("day"),
-        F.hour("ts").cast("int").alias("hour"),
-        F.weekday(day).cast("int").alias("day_of_week"),
-        F.month(day).cast("int").alias("month"),
-        F.year(day).cast("int").alias("year"),
-        weekday_name(day).alias("day_name"),
-        month_name(day).alias("month_name"),
-    )
+    return _distinct_hours(spark, folder).select("ts", *calendar_parts_of("ts"))
 
 
 def normalize_time(spark: SparkSession, folder: str) -> DataFrame:

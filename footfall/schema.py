@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from dataclasses import dataclass, field
+
 from pyspark.sql import types as T
 
 #: Site catalog: one row per location (repeats and shared addresses happen).
@@ -97,3 +100,41 @@ TIME_UNITS = ("Hour", "Day", "Week", "Month", "Year")
 #: Names of the two count feeds in saved requests.
 RECENT = "recent"
 HISTORICAL = "historical"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """One dashboard selection: which feed, sites, dates, phase and time unit.
+
+    ``areas`` and ``addresses`` may hold ``All``.  ``phase`` is ``All`` or
+    ``Phase n``.  :meth:`validate` rejects what the daily feed cannot
+    answer (a phase or the Hour unit) and reversed dates.
+    """
+
+    dataset: str = RECENT
+    areas: tuple[str, ...] = (ALL,)
+    addresses: tuple[str, ...] = (ALL,)
+    start: _dt.date | None = None
+    end: _dt.date | None = None
+    phase: str = ALL
+    unit: str = "Day"
+    extra: dict = field(default_factory=dict, compare=False)
+
+    def validate(self) -> "Selection":
+        if self.dataset not in (RECENT, HISTORICAL):
+            raise ValueError(f"dataset must be {RECENT!r} or {HISTORICAL!r}, got {self.dataset!r}")
+        if self.unit not in TIME_UNITS:
+            raise ValueError(f"unit must be one of {TIME_UNITS}, got {self.unit!r}")
+        if self.dataset == HISTORICAL and self.unit == "Hour":
+            raise ValueError("the daily feed has no Hour unit")
+        if self.dataset == HISTORICAL and self.phase != ALL:
+            raise ValueError("the daily feed has no phases")
+        if self.start and self.end and self.end < self.start:
+            raise ValueError("end date is before start date")
+        return self
+
+    @property
+    def phase_number(self) -> int | None:
+        from footfall.functions.phases import parse_phase
+
+        return parse_phase(self.phase)

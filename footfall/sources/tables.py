@@ -163,6 +163,41 @@ def read_daily(
     return counts
 
 
+def scan_hourly(
+    spark: SparkSession,
+    path: str,
+    sites: DataFrame | None = None,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Hourly counts of the selected sites' addresses within whole UTC days.
+
+    Date bounds reach the scan; the address filter is a semi join against
+    the sites (broadcast after a size check), so a long selection never
+    becomes a literal list.
+    """
+    from footfall.operators.selection import counts_for_sites
+
+    counts = read_hourly(spark, path, start, end, fmt)
+    return counts if sites is None else counts_for_sites(counts, sites)
+
+
+def scan_daily(
+    spark: SparkSession,
+    path: str,
+    sites: DataFrame | None = None,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Daily counts (usable day text) of the selected sites' addresses within ``start`` .. ``end``."""
+    from footfall.operators.selection import counts_for_sites
+
+    counts = read_daily(spark, path, start, end, fmt)
+    return counts if sites is None else counts_for_sites(counts, sites)
+
+
 def read_study_areas(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, schema.STUDY_AREAS, fmt)
 
