@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.storage import reliable_checkpoint
+
 
 def cluster_profiles(features: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 40) -> DataFrame:
     """K-means over per-signal profile shares (Spark ML, distributed).
@@ -20,7 +22,7 @@ def cluster_profiles(features: DataFrame, k: int = 6, seed: int = 7, max_iter: i
     # K-means passes over its input once per iteration; a reliable checkpoint
     # of the per-signal features (one short row per signal) keeps those
     # passes from re-reading the feed.
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(features).checkpoint()
+    assembled = reliable_checkpoint(VectorAssembler(inputCols=cols, outputCol="features").transform(features))
     n = assembled.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(assembled)

@@ -16,11 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.storage import reliable_checkpoint
+
 from footfall.functions.numbers import coerce_numeric as coerce_numeric_col
 from footfall.functions.numbers import decimal_text, integer_text
 from footfall.functions.time import date_label
 from footfall.operators import geo, profiles, selection, series, stats
-from footfall.schema import RECENT, Selection
+from footfall.schema import RECENT, REPORT_REQUESTS, Selection
 from footfall.sources.tables import DAILY, HOURLY, Tables, scan_daily, scan_hourly
 
 COUNTY = "Bristlecone"
@@ -303,8 +305,8 @@ def csv_download_tables(spark: SparkSession, folder: str) -> dict[str, tuple[Dat
     """The nine downloads of the selection at unit Day, each with its sort keys."""
     # Nine downloads share the selected rows and the site table: each is
     # computed once and kept through a reliable checkpoint.
-    rows = selected_rows(spark, folder).checkpoint()
-    site_rows = series.site_table(rows, "Day", None).checkpoint()
+    rows = reliable_checkpoint(selected_rows(spark, folder))
+    site_rows = reliable_checkpoint(series.site_table(rows, "Day", None))
     described = stats.describe_by_site(site_rows)
     return {
         "raw_data.csv": (series.display_table(site_rows), ["ts", "signal_id"]),
@@ -338,3 +340,32 @@ def csv_downloads(spark: SparkSession, folder: str, out: str | None = None) -> D
 def labelled_dates(start: _dt.date = START, end: _dt.date = END):
     """The selection's dates as the dashboard labels them."""
     return date_label(F.lit(start)), date_label(F.lit(end))
+
+
+def report(spark: SparkSession, folder: str, sel: Selection, out: str | None = None,
+           request_id: int = 0) -> DataFrame:
+    """Write the report of one selection (see :func:`footfall.plans.requests.write_report_bundle`).
+
+    The selection becomes a one-row request table, so a single report and a
+    batch of saved requests run the same plan.
+    """
+    import datetime as dt
+
+    from footfall.plans.requests import write_report_bundle
+    from footfall.sources.storage import new_work_dir
+
+    sel.validate()
+    t = Tables(spark, folder)
+    bounds = t.hourly() if sel.dataset == RECENT else t.daily()
+    start, end = sel.start, sel.end
+    if start is None or end is None:
+        first, last = bounds.agg(F.min("ts"), F.max("ts")).first()
+        start = start or (first.date() if first else dt.date.min)
+        end = end or (last.date() if last else dt.date.min)
+    requests = spark.createDataFrame(
+        [(request_id, None, sel.dataset, list(sel.areas), list(sel.addresses), None, None, None,
+          start, end, sel.phase, sel.unit)],
+        schema=REPORT_REQUESTS,
+    )
+    out = out or new_work_dir(spark, "report")
+    return write_report_bundle(requests, t.sites, t.hourly(), t.daily(), out)

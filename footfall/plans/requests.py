@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.storage import reliable_checkpoint
+
 from footfall.functions.numbers import compact_number
 from footfall.operators import profiles, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
@@ -178,8 +180,8 @@ def write_report_bundle(
     targets = spark.read.parquet(f"{out}/sites")
     # Request rows feed all seven sections; a reliable checkpoint computes
     # them once and cuts the lineage back to the feeds.
-    by_hour = request_rows(targets, both_feeds(hourly, daily)).checkpoint()
-    by_day = days_from_hours(by_hour).checkpoint()
+    by_hour = reliable_checkpoint(request_rows(targets, both_feeds(hourly, daily)))
+    by_day = reliable_checkpoint(days_from_hours(by_hour))
     counts = []
     for name, frame in sections_from_rows(by_hour, by_day).items():
         (frame.repartition("request_id")

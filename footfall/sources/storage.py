@@ -54,3 +54,13 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set first if the session has none).
+
+    The data is written to reliable storage and the lineage is cut, so a
+    lost executor never forces the upstream work to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -110,3 +110,12 @@ def test_trailing_range_spans(spark):
         assert got.agg(F.min("ts")).first()[0] >= lo
         assert got.count() == sum(1 for r in rows if r[5] >= lo)
     assert series.trailing_range(s, days=None).count() == s.count()
+
+
+def test_single_selection_report(spark, folder_small, tmp_path):
+    sel = Selection(dataset="recent", areas=("Bristlecone",), start=dt.date(2022, 3, 1), end=dt.date(2022, 8, 31),
+                    unit="Week")
+    manifest = {r["section"]: r["rows"] for r in dashboard.report(spark, folder_small, sel, str(tmp_path / "r")).collect()}
+    assert manifest["hour_of_day_profile"] == dashboard.hour_of_day_profile(spark, folder_small).count()
+    assert manifest["time_series"] == dashboard.time_series(spark, folder_small).count()
+    assert len(manifest) == 7
