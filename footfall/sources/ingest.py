@@ -10,11 +10,13 @@ incremental loading see :mod:`footfall.streaming.feeds`.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import nan_to_null
-from footfall.functions.time import day_start, parse_day_text
+from footfall.functions.time import day_start, ntz_literal, parse_day_text
 from footfall.sources import tables
 
 
@@ -39,9 +41,22 @@ def ingest_hourly_counts(spark: SparkSession, source: str, target: str, fmt: str
     return read_curated_hourly(spark, target)
 
 
-def read_curated_hourly(spark: SparkSession, path: str) -> DataFrame:
-    """The curated hourly table with its columns in their usual order."""
+def read_curated_hourly(
+    spark: SparkSession,
+    path: str,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+) -> DataFrame:
+    """The curated hourly table, optionally bounded to whole days ``start`` .. ``end``.
+
+    Bounds on ``day`` prune partition folders before any file is opened; the
+    same bounds on ``ts`` are pushed into the Parquet reader.
+    """
     df = spark.read.parquet(path)
+    if start is not None:
+        df = df.where((F.col("day") >= F.lit(start)) & (F.col("ts") >= ntz_literal(start)))
+    if end is not None:
+        df = df.where((F.col("day") <= F.lit(end)) & (F.col("ts") < ntz_literal(end + _dt.timedelta(days=1))))
     return df.select("signal_id", "address", "city", "lat", "lon", "ts", "phase", "volume", "day")
 
 
@@ -104,6 +119,21 @@ def ingest_daily_counts(
     return read_curated_daily(spark, target)
 
 
-def read_curated_daily(spark: SparkSession, path: str) -> DataFrame:
+def read_curated_daily(
+    spark: SparkSession,
+    path: str,
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+) -> DataFrame:
+    """The curated daily table, optionally bounded to ``start`` .. ``end`` (years pruned first)."""
     df = spark.read.parquet(path)
+    if "year" in df.columns:
+        if start is not None:
+            df = df.where(F.col("year") >= start.year)
+        if end is not None:
+            df = df.where(F.col("year") <= end.year)
+    if start is not None:
+        df = df.where(F.col("ts") >= ntz_literal(start))
+    if end is not None:
+        df = df.where(F.col("ts") <= ntz_literal(end))
     return df.select("signal_id", "address", "city", "lat", "lon", "ts", "volume")

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -54,3 +55,18 @@ def test_polygon_join_is_an_equi_join(spark, folder_small):
 def test_network_jobs_aggregate_partially(spark, folder_small):
     text = plan_text(network.network_weekly_series(spark, folder_small))
     assert text.count("HashAggregate") >= 2
+
+
+def test_curated_table_prunes_days(spark, folder_small, tmp_path):
+    import datetime as dt
+    import os
+
+    from footfall.sources.ingest import ingest_hourly_counts, read_curated_hourly
+
+    path = str(tmp_path / "hourly")
+    ingest_hourly_counts(spark, os.path.join(folder_small, "ped_hourly.parquet"), path)
+    bounded = read_curated_hourly(spark, path, dt.date(2022, 3, 1), dt.date(2022, 3, 31))
+    text = plan_text(bounded)
+    assert re.search(r"PartitionFilters: \[isnotnull\(day#\d+\), \(day#\d+ >= 2022-03-01\)", text)
+    days = {r[0] for r in bounded.select("day").distinct().collect()}
+    assert min(days) >= dt.date(2022, 3, 1) and max(days) <= dt.date(2022, 3, 31)
