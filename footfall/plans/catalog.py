@@ -9,58 +9,58 @@ from footfall.functions.numbers import round_volume
 from footfall.operators import geo, requests
 from footfall.operators.sizing import join_small
 from footfall.plans import requests as batch
-from footfall.sources.tables import Tables
+from footfall.sources.tables import tables_of
 
 
 def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Saved requests that cannot be run as asked, one row per reason."""
-    return requests.invalid_requests(Tables(spark, folder).requests)
+    return requests.invalid_requests(tables_of(spark, folder).requests)
 
 
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Saved requests with resubmissions collapsed."""
-    return requests.distinct_requests(Tables(spark, folder).requests)
+    return requests.distinct_requests(tables_of(spark, folder).requests)
 
 
 def resolve_report_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses every saved request selects from its areas and picks."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return requests.resolve_selection(t.requests, t.sites)
 
 
 def unmatched_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Picked addresses that select nothing, with the reason."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return requests.unmatched_picks(t.requests, t.sites)
 
 
 def sites_at_point(spark: SparkSession, folder: str) -> DataFrame:
     """Per request with a map click, the area-catalog rows at exactly that point."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return requests.sites_at_clicks(t.requests, t.sites).select("request_id", "address", "city", "county")
 
 
 def map_default_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses each request's map click or drawn area pre-selects."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return requests.map_default_picks(t.requests, t.sites, t.study_areas)
 
 
 def request_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded total per valid request and signal."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return batch.request_site_totals(t.requests, t.sites, t.hourly(), t.daily())
 
 
 def request_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """Time series per valid request at the request's own unit."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return batch.request_time_series(t.requests, t.sites, t.hourly(), t.daily())
 
 
 def request_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Headline total and sites with data per valid request."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return batch.request_headlines(t.requests, t.sites, t.hourly(), t.daily_raw)
 
 
@@ -68,13 +68,13 @@ def report_request_bundle(spark: SparkSession, folder: str, out: str | None = No
     """Write every valid request's report sections and return the manifest."""
     from footfall.sources.storage import new_work_dir
 
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     out = out or new_work_dir(spark, "reports")
     return batch.write_report_bundle(t.requests, t.sites, t.hourly(), t.daily(), out)
 
 
 def _area_hourly(spark: SparkSession, folder: str):
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     inside = geo.sites_in_polygon(t.study_areas, t.sites)
     return t.hourly(), inside
 

@@ -23,7 +23,7 @@ from footfall.functions.numbers import decimal_text, integer_text
 from footfall.functions.time import date_label
 from footfall.operators import geo, profiles, selection, series, stats
 from footfall.schema import RECENT, REPORT_REQUESTS, Selection
-from footfall.sources.tables import DAILY, HOURLY, Tables, scan_daily, scan_hourly
+from footfall.sources.tables import tables_of
 
 COUNTY = "Bristlecone"
 START = _dt.date(2022, 3, 1)
@@ -35,7 +35,7 @@ HISTORICAL_END = _dt.date(2021, 12, 31)
 
 def selected_sites(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
     """Catalog rows of the selected county."""
-    return selection.sites_in_county(Tables(spark, folder).sites, county)
+    return selection.sites_in_county(tables_of(spark, folder).sites, county)
 
 
 def selected_rows(
@@ -47,7 +47,7 @@ def selected_rows(
     phase: int | None = None,
 ) -> DataFrame:
     """Hourly rows of the selected county's sites, dates (both included) and phase."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     rows = t.hourly(start, end)
     return selection.filter_counts(rows, selection.sites_in_county(t.sites, county), start, end, phase)
 
@@ -60,7 +60,7 @@ def historical_rows(
     end: _dt.date | None = HISTORICAL_END,
 ) -> DataFrame:
     """Daily rows (usable day text) of the sites in the named cities or counties."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return selection.counts_for_sites(t.daily(start, end), selection.sites_in_areas(t.sites, areas))
 
 
@@ -72,12 +72,10 @@ def rows_for(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
     filters hourly rows.
     """
     sel.validate()
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     sites = selection.resolve_selection(t.sites, sel.areas, sel.addresses)
-    scan = scan_hourly if sel.dataset == RECENT else scan_daily
-    path = t.path(HOURLY if sel.dataset == RECENT else DAILY)
-    rows = scan(spark, path, sites, sel.start, sel.end)
-    return selection.filter_counts(rows, None, sel.start, sel.end, sel.phase_number)
+    feed = t.hourly(sel.start, sel.end) if sel.dataset == RECENT else t.daily(sel.start, sel.end)
+    return selection.filter_counts(feed, sites, sel.start, sel.end, sel.phase_number)
 
 
 # Selection and filters ---------------------------------------------------------------
@@ -85,7 +83,7 @@ def rows_for(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
 
 def counts_for_sites(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
     """Hourly rows, as stored, of the county's sites (addresses listed twice never double rows)."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return selection.counts_for_sites(t.hourly_raw, selection.sites_in_county(t.sites, county))
 
 
@@ -112,22 +110,22 @@ def phase_options(spark: SparkSession, folder: str, county: str = COUNTY) -> Dat
 
 def sites_in_areas(spark: SparkSession, folder: str, areas: Sequence[str] = ("Juniper", "Copper Flats")) -> DataFrame:
     """Catalog rows whose city or county is one of the areas."""
-    return selection.sites_in_areas(Tables(spark, folder).sites, areas)
+    return selection.sites_in_areas(tables_of(spark, folder).sites, areas)
 
 
 def search_sites(spark: SparkSession, folder: str, q: str = "UNION DEPOT") -> DataFrame:
     """Catalog addresses starting with the typed text, ignoring case."""
-    return selection.search_sites(Tables(spark, folder).sites, q)
+    return selection.search_sites(tables_of(spark, folder).sites, q)
 
 
 def area_options(spark: SparkSession, folder: str) -> DataFrame:
     """Area choices: All, then the city and county names of the catalog."""
-    return selection.area_options(Tables(spark, folder).sites)
+    return selection.area_options(tables_of(spark, folder).sites)
 
 
 def sites_extent(spark: SparkSession, folder: str, areas: Sequence[str] = ("Bristlecone", "Saltbrush")) -> DataFrame:
     """Centre and bounding box of the catalog rows in the areas."""
-    return selection.sites_extent(selection.sites_in_areas(Tables(spark, folder).sites, areas))
+    return selection.sites_extent(selection.sites_in_areas(tables_of(spark, folder).sites, areas))
 
 
 # Series and tables -------------------------------------------------------------------
@@ -252,7 +250,7 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_map_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly rows the activity map shows for the selection (non-negative phases)."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return geo.filter_map_rows(t.hourly(START, END), selection.sites_in_county(t.sites, COUNTY), START, END)
 
 
@@ -283,7 +281,7 @@ def map_time_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_map_points(spark: SparkSession, folder: str) -> DataFrame:
     """Map points of every catalog address over the whole hourly feed (phase >= 0)."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return geo.map_points(geo.filter_map_rows(t.hourly(), t.sites, None, None))
 
 
@@ -294,7 +292,7 @@ def approx_quantile_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sites_in_polygon(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog addresses strictly inside each study area's outer ring."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return geo.sites_in_polygon(t.study_areas, t.sites)
 
 
@@ -355,7 +353,7 @@ def report(spark: SparkSession, folder: str, sel: Selection, out: str | None = N
     from footfall.sources.storage import new_work_dir
 
     sel.validate()
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     bounds = t.hourly() if sel.dataset == RECENT else t.daily()
     start, end = sel.start, sel.end
     if start is None or end is None:

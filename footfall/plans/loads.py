@@ -10,27 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import ingest, sinks
 from footfall.sources.storage import new_work_dir
-from footfall.sources.tables import DAILY, HOURLY, SITES, Tables
+from footfall.sources.tables import DAILY, HOURLY, SITES, tables_of
 from footfall.streaming import feeds, totals
 
 
 def ingest_site_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The catalog without exact repeated rows, written as a table."""
     out = out or new_work_dir(spark, "catalog")
-    return ingest.ingest_site_catalog(spark, Tables(spark, folder).path(SITES), f"{out}/signal_sites")
+    return ingest.ingest_site_catalog(spark, tables_of(spark, folder).path(SITES), f"{out}/signal_sites")
 
 
 def ingest_hourly_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The hourly feed as a curated table of UTC wall-clock hours partitioned by day."""
     out = out or new_work_dir(spark, "hourly")
-    return ingest.ingest_hourly_counts(spark, Tables(spark, folder).path(HOURLY), f"{out}/ped_hourly")
+    return ingest.ingest_hourly_counts(spark, tables_of(spark, folder).path(HOURLY), f"{out}/ped_hourly")
 
 
 def ingest_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The daily feed with parsed days; unusable day text goes to a quarantine table."""
     out = out or new_work_dir(spark, "daily")
     return ingest.ingest_daily_counts(
-        spark, Tables(spark, folder).path(DAILY), f"{out}/ped_daily", f"{out}/ped_daily_quarantine"
+        spark, tables_of(spark, folder).path(DAILY), f"{out}/ped_daily", f"{out}/ped_daily_quarantine"
     )
 
 
@@ -76,6 +76,6 @@ def stream_headline_metrics(spark: SparkSession, folder: str, out: str | None =
 def sites_geojson(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Catalog rows as GeoJSON features; also writes one FeatureCollection file."""
     out = out or new_work_dir(spark, "geojson")
-    features = sinks.site_features(Tables(spark, folder).sites)
+    features = sinks.site_features(tables_of(spark, folder).sites)
     sinks.write_feature_collection(features, f"{out}/sites.geojson")
     return features

@@ -21,14 +21,14 @@ from footfall.functions.time import (
     utc_wall_clock,
 )
 from footfall.operators import network, quality, stats
-from footfall.sources.tables import Tables
+from footfall.sources.tables import tables_of
 
 # Three-letter English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
 def _distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).hourly().select("ts").distinct()
+    return tables_of(spark, folder).hourly().select("ts").distinct()
 
 
 def time_bucket_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved request's inclusive time bounds and its submission time as UTC wall clock."""
-    return Tables(spark, folder).requests.select(
+    return tables_of(spark, folder).requests.select(
         "request_id",
         day_start("start_date").alias("start_ts"),
         day_end("end_date").alias("end_ts"),
@@ -65,7 +65,7 @@ def _label(day) -> F.Column:
 def format_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved request's dates as text, display label and epoch milliseconds."""
     ms = epoch_millis("start_date")
-    return Tables(spark, folder).requests.select(
+    return tables_of(spark, folder).requests.select(
         "request_id",
         F.col("start_date").cast("string").alias("start_text"),
         _label(F.col("start_date")).alias("start_label"),
@@ -77,18 +77,18 @@ def format_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_volume_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct hourly volume rounded half to even, with its thousands-separated label."""
-    vols = Tables(spark, folder).hourly().where(F.col("volume").isNotNull()).select("volume").distinct()
+    vols = tables_of(spark, folder).hourly().where(F.col("volume").isNotNull()).select("volume").distinct()
     return vols.select("volume", round_volume("volume").alias("rounded"), volume_label("volume").alias("label"))
 
 
 def compact_number(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded total per signal over the hourly feed, with its compact label."""
-    return network.compact_totals(Tables(spark, folder).hourly())
+    return network.compact_totals(tables_of(spark, folder).hourly())
 
 
 def phase_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct phase choice of the saved requests as a number and back as a label."""
-    phases = Tables(spark, folder).requests.select("phase").distinct()
+    phases = tables_of(spark, folder).requests.select("phase").distinct()
     return phases.select("phase", phase_number("phase").alias("phase_number")).select(
         "phase", "phase_number", phase_label("phase_number").alias("label")
     )
@@ -96,95 +96,95 @@ def phase_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded volume and reporting signals per city and day."""
-    return network.city_daily_totals(Tables(spark, folder).hourly())
+    return network.city_daily_totals(tables_of(spark, folder).hourly())
 
 
 def network_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rounded volume for every signal and address of the hourly feed."""
-    return network.network_series(Tables(spark, folder).hourly(), "Week")
+    return network.network_series(tables_of(spark, folder).hourly(), "Week")
 
 
 def network_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rounded volume for every signal and address of the daily feed."""
-    return network.network_series(Tables(spark, folder).daily(), "Month")
+    return network.network_series(tables_of(spark, folder).daily(), "Month")
 
 
 def site_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly volume per signal from the daily feed with the change on the previous year."""
-    return network.site_year_over_year(Tables(spark, folder).daily())
+    return network.site_year_over_year(tables_of(spark, folder).daily())
 
 
 def top_sites_by_city(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The five busiest signals of each city over the hourly feed."""
-    return network.top_sites_by_city(Tables(spark, folder).hourly(), k)
+    return network.top_sites_by_city(tables_of(spark, folder).hourly(), k)
 
 
 def phase_share_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Each phase's share of every signal's volume."""
-    return network.phase_share_by_site(Tables(spark, folder).hourly())
+    return network.phase_share_by_site(tables_of(spark, folder).hourly())
 
 
 def hourly_daily_reconciliation(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Per signal and day of ``year``: the hourly feed's sum beside the daily feed's."""
     import datetime as _dt
 
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     start, end = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
     return network.hourly_daily_reconciliation(t.hourly(start, end), t.daily(start, end))
 
 
 def county_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per county, mean network volume per hour of day over all hourly data."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return network.county_hour_profile(t.hourly(), t.sites)
 
 
 def city_month_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, mean daily volume per calendar month over the daily feed, empty days as 0."""
-    return network.city_month_profiles(Tables(spark, folder).daily())
+    return network.city_month_profiles(tables_of(spark, folder).daily())
 
 
 def approx_site_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per signal: days, exact mean and approximate quartiles of daily sums of the hourly feed."""
-    return network.approx_site_quartiles(Tables(spark, folder).hourly())
+    return network.approx_site_quartiles(tables_of(spark, folder).hourly())
 
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Per city: approximate number of addresses with data and exact row count."""
-    return network.approx_distinct_addresses(Tables(spark, folder).hourly())
+    return network.approx_distinct_addresses(tables_of(spark, folder).hourly())
 
 
 def site_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Data coverage of every signal in the hourly feed."""
-    return quality.site_coverage(Tables(spark, folder).hourly())
+    return quality.site_coverage(tables_of(spark, folder).hourly())
 
 
 def site_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Signals whose address, city or position varies across their hourly rows."""
-    return quality.site_attribute_conflicts(Tables(spark, folder).hourly_raw)
+    return quality.site_attribute_conflicts(tables_of(spark, folder).hourly_raw)
 
 
 def repeated_count_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly rows delivered more than once, as stored, with their number of copies."""
-    return quality.repeated_count_rows(Tables(spark, folder).hourly_raw)
+    return quality.repeated_count_rows(tables_of(spark, folder).hourly_raw)
 
 
 def catalog_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses only in the feeds or only in the catalog."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return quality.catalog_count_mismatch(t.sites, t.hourly_raw, t.daily_raw)
 
 
 def hourly_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly estimates outside their signal's box-plot whiskers over the whole feed."""
-    return quality.hourly_outliers(Tables(spark, folder).hourly())
+    return quality.hourly_outliers(tables_of(spark, folder).hourly())
 
 
 def site_profile_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
     """Signals grouped by the shape of their hour-of-day and weekday profiles (k-means)."""
     from footfall.operators.clusters import cluster_profiles
 
-    return cluster_profiles(network.profile_features(Tables(spark, folder).hourly()), k, seed)
+    return cluster_profiles(network.profile_features(tables_of(spark, folder).hourly()), k, seed)
 
 
 __all__ = ["stats"]
@@ -192,17 +192,17 @@ __all__ = ["stats"]
 
 def address_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Feed addresses that differ from a catalog address only in case or spacing."""
-    t = Tables(spark, folder)
+    t = tables_of(spark, folder)
     return quality.address_variants(t.sites, t.hourly_raw, t.daily_raw)
 
 
 def signal_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Signals whose reported position changed during the hourly feed."""
-    return quality.signal_moves(Tables(spark, folder).hourly())
+    return quality.signal_moves(tables_of(spark, folder).hourly())
 
 
 def daily_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Daily feed rows with unusable day text, each with the reason, as the loader quarantines them."""
     from footfall.sources.ingest import split_daily
 
-    return split_daily(Tables(spark, folder).daily_raw)[1]
+    return split_daily(tables_of(spark, folder).daily_raw)[1]

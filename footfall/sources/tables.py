@@ -241,3 +241,41 @@ class Tables:
     @property
     def requests(self) -> DataFrame:
         return read_report_requests(self.spark, self.path(REPORT_REQUESTS))
+
+
+@dataclass(frozen=True)
+class CuratedTables(Tables):
+    """Tables where the feeds and catalog are the loaders' curated output.
+
+    ``curated`` holds ``signal_sites/``, ``ped_hourly/`` (partitioned by
+    day) and ``ped_daily/`` (partitioned by year) as written by
+    :mod:`footfall.sources.ingest` or :mod:`footfall.streaming.feeds`;
+    study areas and saved requests are still read from ``folder``.  Date
+    bounds prune partition folders.
+    """
+
+    curated: str = ""
+
+    def curated_path(self, name: str) -> str:
+        return f"{self.curated.rstrip('/')}/{name}"
+
+    @property
+    def sites(self) -> DataFrame:
+        return self.spark.read.schema(schema.SITES).parquet(self.curated_path(SITES))
+
+    def hourly(self, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+        from footfall.sources.ingest import read_curated_hourly
+
+        return read_curated_hourly(self.spark, self.curated_path(HOURLY), start, end).drop("day")
+
+    def daily(self, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+        from footfall.sources.ingest import read_curated_daily
+
+        return read_curated_daily(self.spark, self.curated_path(DAILY), start, end).withColumn(
+            "phase", F.lit(None).cast("int")
+        ).select(*schema.COUNT_COLUMNS)
+
+
+def tables_of(spark: SparkSession, source: "str | Tables") -> Tables:
+    """``source`` itself when it is a :class:`Tables`, else the Parquet tables in that folder."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

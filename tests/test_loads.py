@@ -136,3 +136,18 @@ def test_geojson_features(spark, tmp_path):
     assert len(texts) == 1
     coll = json.loads(texts[0])
     assert coll["type"] == "FeatureCollection" and len(coll["features"]) == 3
+
+
+def test_jobs_run_on_curated_tables(spark, tmp_path, folder_small):
+    from footfall.plans import dashboard, network
+    from footfall.plans import loads
+    from footfall.sources.tables import CuratedTables
+
+    out = str(tmp_path / "curated")
+    loads.ingest_site_catalog(spark, folder_small, out)
+    loads.ingest_hourly_counts(spark, folder_small, out)
+    loads.ingest_daily_counts(spark, folder_small, out)
+    curated = CuratedTables(spark, folder_small, curated=out)
+    for job in (dashboard.hour_of_day_profile, dashboard.time_series, dashboard.time_series_historical,
+                dashboard.site_table, network.site_year_over_year, network.county_hour_profile):
+        assert multiset(job(spark, curated)) == multiset(job(spark, folder_small)), job.__name__
