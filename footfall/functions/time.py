@@ -128,9 +128,18 @@ def ntz_text(ts: Column | str) -> Column:
     )
 
 
+# Three-letter English month abbreviations, January first.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
 def date_label(day: Column | str) -> Column:
-    """A date as the dashboard labels it, ``Mar 01, 2022``."""
-    return F.date_format(_col(day), "MMM dd, yyyy")
+    """A date as the dashboard labels it, ``Mar 01, 2022``, built from its parts (no zone, no locale)."""
+    d = _col(day)
+    return F.concat(
+        F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(d)),
+        F.lit(" "), F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
+        F.lit(", "), F.lpad(F.year(d).cast("string"), 4, "0"),
+    )
 
 
 # English names, Monday first, of the weekdays, and of the months from January.

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
-from footfall.operators.profiles import hour_of_day_profile
 from footfall.operators.series import dense_daily_totals, time_series
 from footfall.operators.sizing import join_small
 from footfall.operators.stats import approx_quartiles
@@ -140,16 +139,6 @@ def approx_distinct_addresses(counts: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def stream_style_headline(counts: DataFrame) -> DataFrame:
-    """Total of non-null volumes, distinct addresses and rows of a whole feed."""
-    per_address = counts.groupBy("address").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows"))
-    return per_address.agg(
-        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total"),
-        F.count("address").alias("sites"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
-    )
-
-
 def compact_totals(counts: DataFrame) -> DataFrame:
     """Rounded total per signal with its compact label (``1.2 K``)."""
     return (
@@ -190,10 +179,3 @@ def hour_of_day_profile_raw(counts: DataFrame, keys: Sequence[str]) -> DataFrame
         .groupBy(*keys, "hour").agg(F.avg("volume").alias("avg_volume"))
     )
 
-
-__all__ = [
-    "approx_distinct_addresses", "approx_site_quartiles", "city_daily_totals", "city_month_profiles",
-    "compact_totals", "county_hour_profile", "hour_of_day_profile", "hourly_daily_reconciliation",
-    "network_series", "phase_share_by_site", "profile_features", "site_year_over_year",
-    "stream_style_headline", "top_sites_by_city",
-]

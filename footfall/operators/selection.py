@@ -196,18 +196,3 @@ def sites_extent(sites: DataFrame) -> DataFrame:
         F.min("lat").alias("min_lat"), F.min("lon").alias("min_lon"),
         F.max("lat").alias("max_lat"), F.max("lon").alias("max_lon"),
     )
-
-
-def day_bounds(start: _dt.date, end: _dt.date) -> tuple:
-    """Inclusive selection bounds as ``timestamp_ntz`` columns: start 00:00 and the end's last instant."""
-    from footfall.functions.time import day_end
-
-    return day_start(F.lit(start)), day_end(F.lit(end))
-
-
-def with_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The grouping keys, checked to exist in ``df``."""
-    missing = [k for k in keys if k not in df.columns]
-    if missing:
-        raise ValueError(f"grouping keys {missing} not in columns {df.columns}")
-    return list(keys)

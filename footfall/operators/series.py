@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
+from footfall.functions.numbers import compact_number, rounded_total, total
 from footfall.functions.time import date_label, ntz_text, time_bucket
 from footfall.operators.sizing import join_aggregate
 

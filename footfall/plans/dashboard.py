@@ -20,7 +20,6 @@ from footfall.sources.storage import reliable_checkpoint
 
 from footfall.functions.numbers import coerce_numeric as coerce_numeric_col
 from footfall.functions.numbers import decimal_text, integer_text
-from footfall.functions.time import date_label
 from footfall.operators import geo, profiles, selection, series, stats
 from footfall.schema import RECENT, REPORT_REQUESTS, Selection
 from footfall.sources.tables import tables_of
@@ -335,11 +334,6 @@ def csv_downloads(spark: SparkSession, folder: str, out: str | None = None) -> D
     return spark.createDataFrame(listing, "file string, header string, rows bigint")
 
 
-def labelled_dates(start: _dt.date = START, end: _dt.date = END):
-    """The selection's dates as the dashboard labels them."""
-    return date_label(F.lit(start)), date_label(F.lit(end))
-
-
 def report(spark: SparkSession, folder: str, sel: Selection, out: str | None = None,
            request_id: int = 0) -> DataFrame:
     """Write the report of one selection (see :func:`footfall.plans.requests.write_report_bundle`).

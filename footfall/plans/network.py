@@ -13,6 +13,7 @@ from footfall.functions.numbers import round_volume, volume_label
 from footfall.functions.phases import phase_label, phase_number
 from footfall.functions.time import calendar_parts as calendar_parts_of
 from footfall.functions.time import (
+    date_label,
     day_end,
     day_start,
     epoch_millis,
@@ -20,13 +21,9 @@ from footfall.functions.time import (
     time_bucket,
     utc_wall_clock,
 )
-from footfall.operators import network, quality, stats
+from footfall.operators import network, quality
 from footfall.sources.tables import tables_of
 
-# Three-letter English month abbreviations, January first.
-MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
-
 def _distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
     return tables_of(spark, folder).hourly().select("ts").distinct()
 
@@ -54,21 +51,13 @@ def normalize_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _label(day) -> F.Column:
-    return F.concat(
-        F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(day)),
-        F.lit(" "), F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
-        F.lit(", "), F.lpad(F.year(day).cast("string"), 4, "0"),
-    )
-
-
 def format_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved request's dates as text, display label and epoch milliseconds."""
     ms = epoch_millis("start_date")
     return tables_of(spark, folder).requests.select(
         "request_id",
         F.col("start_date").cast("string").alias("start_text"),
-        _label(F.col("start_date")).alias("start_label"),
+        date_label(F.col("start_date")).alias("start_label"),
         ms.alias("start_ms"),
         (ms + F.lit(86_400_000)).alias("next_day_ms"),
         ntz_text(utc_wall_clock("submitted_at")).alias("submitted_text"),
@@ -187,8 +176,6 @@ def site_profile_clusters(spark: SparkSession, folder: str, k: int = 6, seed: in
     return cluster_profiles(network.profile_features(tables_of(spark, folder).hourly()), k, seed)
 
 
-__all__ = ["stats"]
-
 
 def address_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Feed addresses that differ from a catalog address only in case or spacing."""

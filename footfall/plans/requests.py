@@ -36,6 +36,16 @@ def request_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
     return chosen.join(request_parameters(valid), "request_id")
 
 
+def materialised_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """:func:`request_targets` computed once into the checkpoint folder.
+
+    The table is small (requests times their addresses); its size check and
+    the join that follows both read the stored rows instead of resolving
+    every selection again.
+    """
+    return reliable_checkpoint(request_targets(requests, sites))
+
+
 def both_feeds(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """The two feeds as one table tagged by ``dataset`` (the daily feed has no phase)."""
     cols = ["signal_id", "address", "ts", "phase", "volume"]
@@ -63,13 +73,13 @@ def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
 
 def request_site_totals(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded total volume per valid request and signal over its sites, dates and phase."""
-    rows = request_rows(request_targets(requests, sites), both_feeds(hourly, daily))
+    rows = request_rows(materialised_targets(requests, sites), both_feeds(hourly, daily))
     return series.totals_by_site(rows, KEY)
 
 
 def request_time_series(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded volume per valid request, signal, address and bucket of the request's unit."""
-    rows = request_rows(request_targets(requests, sites), both_feeds(hourly, daily))
+    rows = request_rows(materialised_targets(requests, sites), both_feeds(hourly, daily))
     return series.time_series(rows, F.col("time_unit"), KEY)
 
 
@@ -80,7 +90,7 @@ def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame,
     taken with any day text.  Feeds are summed per address first, so the
     join sees one row per dataset and address.
     """
-    targets = request_targets(requests, sites).select("request_id", "dataset", "address")
+    targets = materialised_targets(requests, sites).select("request_id", "dataset", "address")
     per_address = both_feeds_any(hourly, daily_any_text).groupBy("dataset", "address").agg(
         F.sum("volume").alias("volume")
     )

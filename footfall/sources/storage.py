@@ -47,15 +47,6 @@ def join(root: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """The local file path of a ``file:`` URI (other paths are returned unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def reliable_checkpoint(df):
     """``df.checkpoint()`` into the shared checkpoint folder (set first if the session has none).
 
