@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import ingest, sinks
 from footfall.sources.storage import new_work_dir
-from footfall.sources.tables import DAILY, HOURLY, SITES, tables_of
+from footfall.sources.tables import DAILY, HOURLY, SITES, table_stream_path, tables_of
 from footfall.streaming import feeds, totals
 
 
+def _stream_source(spark: SparkSession, folder, name: str) -> str:
+    return table_stream_path(tables_of(spark, folder).folder, name)
+
+
 def ingest_site_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The catalog without exact repeated rows, written as a table."""
     out = out or new_work_dir(spark, "catalog")
@@ -38,7 +42,7 @@ def hourly_feed_stream(spark: SparkSession, folder: str, out: str | None = None)
     """Stream the hourly feed into the curated table until caught up; return the table."""
     out = out or new_work_dir(spark, "hourly-stream")
     table = f"{out}/ped_hourly"
-    q = feeds.start_hourly_feed(spark, folder, table, f"{out}/_checkpoint", pattern=f"{HOURLY}.parquet")
+    q = feeds.start_hourly_feed(spark, _stream_source(spark, folder, HOURLY), table, f"{out}/_checkpoint")
     q.awaitTermination()
     return ingest.read_curated_hourly(spark, table)
 
@@ -48,7 +52,7 @@ def daily_feed_stream(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_work_dir(spark, "daily-stream")
     table = f"{out}/ped_daily"
     queries = feeds.start_daily_feed(
-        spark, folder, table, f"{out}/ped_daily_quarantine", f"{out}/_checkpoint", pattern=f"{DAILY}.parquet"
+        spark, _stream_source(spark, folder, DAILY), table, f"{out}/ped_daily_quarantine", f"{out}/_checkpoint"
     )
     for q in queries:
         q.awaitTermination()
@@ -59,7 +63,7 @@ def stream_site_daily_totals(spark: SparkSession, folder: str, out: str | None =
     """Running per-signal daily totals over the streamed hourly feed, once caught up."""
     out = out or new_work_dir(spark, "daily-totals")
     table = f"{out}/site_daily_totals"
-    q = totals.start_site_daily_totals(spark, folder, table, f"{out}/_checkpoint", pattern=f"{HOURLY}.parquet")
+    q = totals.start_site_daily_totals(spark, _stream_source(spark, folder, HOURLY), table, f"{out}/_checkpoint")
     q.awaitTermination()
     return totals.site_daily_totals(spark, table)
 
@@ -68,7 +72,7 @@ def stream_headline_metrics(spark: SparkSession, folder: str, out: str | None =
     """Running network headline over the streamed hourly feed, once caught up."""
     out = out or new_work_dir(spark, "headline")
     table = f"{out}/address_totals"
-    q = totals.start_address_totals(spark, folder, table, f"{out}/_checkpoint", pattern=f"{HOURLY}.parquet")
+    q = totals.start_address_totals(spark, _stream_source(spark, folder, HOURLY), table, f"{out}/_checkpoint")
     q.awaitTermination()
     return totals.headline(spark, table)
 

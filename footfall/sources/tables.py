@@ -32,6 +32,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """A path the streaming file source accepts for table ``name``, file or folder alike.
+
+    The stream source needs a folder or a glob.  The one-character class
+    ``[t]`` turns ``<name>.parquet`` into a glob that matches exactly that
+    name, so a single Parquet file and a folder of part files both work.
+    """
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, path: str, struct, fmt: str = "parquet") -> DataFrame:
     """Read a table under a declared schema."""
     return spark.read.schema(struct).format(fmt).load(path)
