@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is passed, so it stays cheap on a large side.
+    ``max_rows`` defaults to :data:`MAX_BROADCAST_ROWS`.  The check runs
+    ``limit(max_rows + 1).count()``, which stops reading once the bound is
+    passed, so it stays cheap on a large side.
     """
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int | None = None) -> DataFrame:
     """Rows of ``big`` with a match in ``small``; repeated keys in ``small`` never multiply rows."""
     return big.join(broadcast_if_bounded(small, max_rows), on, "left_semi").select(*big.columns)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Join ``big`` with a side that is broadcast when a row count proves it small.
 
     For sides read from small tables (catalog selections, request lists),
