@@ -170,7 +170,8 @@ def write_report_bundle(
 ) -> DataFrame:
     """Write every valid request's report and return its manifest.
 
-    Layout under ``out``: ``parameters/`` (the valid requests, one folder per
+    ``out`` must not exist yet (nothing there is replaced).  Layout under
+    ``out``: ``parameters/`` (the valid requests, one folder per
     ``request_id``), ``rejected/`` (invalid requests with their reasons),
     ``sections/<name>/request_id=<id>/`` (each section's table per request)
     and ``manifest/`` (request, position, section and row count).  Each
@@ -181,12 +182,12 @@ def write_report_bundle(
     from footfall.operators.requests import invalid_requests
 
     spark = requests.sparkSession
-    invalid_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected")
+    invalid_requests(requests).write.mode("errorifexists").parquet(f"{out}/rejected")
     valid = valid_requests(requests)
-    valid.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/parameters")
+    valid.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/parameters")
     # The sites of every request are written once and read back: every
     # section and the manifest reuse them without resolving selections again.
-    request_targets(requests, sites).write.mode("overwrite").parquet(f"{out}/sites")
+    request_targets(requests, sites).write.mode("errorifexists").parquet(f"{out}/sites")
     targets = spark.read.parquet(f"{out}/sites")
     # Request rows feed all seven sections; a reliable checkpoint computes
     # them once and cuts the lineage back to the feeds.
@@ -195,7 +196,7 @@ def write_report_bundle(
     counts = []
     for name, frame in sections_from_rows(by_hour, by_day).items():
         (frame.repartition("request_id")
-         .write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
+         .write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
         written = spark.read.parquet(f"{out}/sections/{name}")
         counts.append(
             written.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows")).select(
@@ -210,7 +211,7 @@ def write_report_bundle(
         .join(tallies, ["request_id", "section"], "left")
         .select("request_id", "position", "section", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
     )
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    manifest.write.mode("errorifexists").parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
 

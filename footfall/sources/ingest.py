@@ -1,11 +1,13 @@
-"""Batch loaders that turn delivered feeds into curated tables.
-
-Each loader reads under a declared schema, writes its table with
-``mode("overwrite")`` and returns the table read back.  A run is one Spark
-job commit: a run that stops before committing leaves no partial rows behind
-the commit, and running again replaces the table, so a restarted run gives
-the same table as an uninterrupted one (never doubled rows).  For continuous,
-incremental loading see :mod:`footfall.streaming.feeds`.
+"""Loaders that turn delivered feeds into curated tables.
+
+Each loader reads under a declared schema and appends to its table through
+Spark's file sink as an incremental batch (``trigger(availableNow=True)``)
+with its checkpoint kept inside the table folder (``_checkpoint``, hidden
+from readers).  The checkpoint records which input files were loaded and
+the sink's log records which batches were committed, so a run that stops
+and is started again neither loses nor doubles rows, a second run over the
+same input adds nothing, and nothing is ever deleted.  Readers see only
+committed files.  For continuous loading see :mod:`footfall.streaming.feeds`.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import nan_to_null
 from footfall.functions.time import day_start, ntz_literal, parse_day_text
+from footfall import schema
 from footfall.sources import tables
 
 
@@ -26,6 +29,24 @@ def curated_hourly(raw: DataFrame) -> DataFrame:
     return counts.withColumn("day", F.to_date("ts"))
 
 
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``, so a file or a folder can feed a stream source."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _load(frame: DataFrame, target: str, partition_by: str | None = None) -> None:
+    writer = (
+        frame.writeStream.format("parquet")
+        .option("checkpointLocation", f"{target}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+    )
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.start(target).awaitTermination()
+
+
 def ingest_hourly_counts(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Load the hourly feed into a curated table partitioned by ``day``.
 
@@ -33,11 +54,8 @@ def ingest_hourly_counts(spark: SparkSession, source: str, target: str, fmt: str
     every downstream sum counts them.  ``day`` partitions let date-bounded
     queries prune whole folders.
     """
-    curated = curated_hourly(tables.read_hourly_raw(spark, source, fmt))
-    # Sorting inside each scan split (no shuffle) keeps one open file per
-    # task at a time; a shuffle by day would send a whole day to one task.
-    (curated.sortWithinPartitions("day")
-     .write.mode("overwrite").partitionBy("day").parquet(target))
+    raw = spark.readStream.schema(schema.HOURLY_RAW).format(fmt).load(exact_glob(source))
+    _load(curated_hourly(raw), target, "day")
     return read_curated_hourly(spark, target)
 
 
@@ -64,10 +82,16 @@ def ingest_site_catalog(spark: SparkSession, source: str, target: str, fmt: str
     """Load the site catalog, drop exact repeated rows and keep it as a table.
 
     Values stay exactly as stored (no trimming, case change or Unicode
-    normalisation) because selections match address text exactly.
+    normalisation) because selections match address text exactly.  The
+    de-duplication is stateful, so rows repeated across loads are dropped
+    too; the state holds one entry per distinct catalog row.
     """
-    sites = tables.read_sites(spark, source, fmt).distinct()
-    sites.write.mode("overwrite").parquet(target)
+    if fmt == "json-columns":
+        sites = tables.read_sites(spark, source, fmt).distinct()
+        sites.write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target)
+    raw = spark.readStream.schema(schema.SITES).format(fmt).load(exact_glob(source))
+    _load(raw.dropDuplicates(), target)
     return spark.read.parquet(target)
 
 
@@ -108,14 +132,13 @@ def ingest_daily_counts(
     """Load the daily feed, quarantine unusable day text, keep the rest.
 
     The table is partitioned by year so that range queries over the five-year
-    feed prune folders.
+    feed prune folders.  Curated rows and quarantined rows are two loads of
+    the same files, each with its own checkpoint.
     """
-    raw = tables.read_daily_raw(spark, source, fmt)
+    raw = spark.readStream.schema(schema.DAILY_RAW).format(fmt).load(exact_glob(source))
     good, bad = split_daily(raw)
-    (good.withColumn("year", F.year("ts"))
-     .sortWithinPartitions("year")
-     .write.mode("overwrite").partitionBy("year").parquet(target))
-    bad.write.mode("overwrite").parquet(quarantine)
+    _load(good.withColumn("year", F.year("ts")), target, "year")
+    _load(bad, quarantine)
     return read_curated_daily(spark, target)
 
 

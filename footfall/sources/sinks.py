@@ -20,6 +20,8 @@ def export_csv(
 ) -> DataFrame:
     """Write ``df`` as CSV with a header line and no row numbers; return the written rows.
 
+    ``path`` must not exist yet: nothing already there is replaced.
+
     Timestamps without a zone are written ``yyyy-MM-dd HH:mm:ss``.  A result
     whose size is checked to be at most ``single_file_rows`` is written as a
     single, ordered file; a larger one is range-partitioned on ``order_by``
@@ -31,7 +33,7 @@ def export_csv(
         out = out.orderBy(*order_by)
     if fits_one_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
      .option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
@@ -91,5 +93,5 @@ def write_feature_collection(features: DataFrame, path: str, per_file: int = FEA
         docs = features.sparkSession.createDataFrame(
             [('{"type":"FeatureCollection","features":[]}',)], "value string"
         )
-    docs.coalesce(files).write.mode("overwrite").text(path)
+    docs.coalesce(files).write.mode("errorifexists").text(path)
     return files

@@ -3,8 +3,8 @@
 The aggregates are stateful streaming queries in update mode with no
 watermark, so late rows are always counted into their own day.  Each
 micro-batch writes the groups it changed to ``<table>/batch_id=<n>``; a
-replayed batch (after a restart) rewrites the same folder with the same
-rows, so nothing is counted twice.  The current table is the latest row of
+batch replayed after a restart finds its folder already committed and
+writes nothing, so nothing is counted twice and nothing is deleted.  The current table is the latest row of
 every group across batches (:func:`current_totals`).
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schema
@@ -21,9 +22,24 @@ from footfall.sources.tables import hourly_counts
 from footfall.streaming.feeds import read_feed
 
 
+def _committed(spark, folder: str) -> bool:
+    try:
+        spark.read.text(f"{folder}/_SUCCESS").count()
+        return True
+    except AnalysisException:
+        return False
+
+
 def _changelog_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        folder = f"{table}/batch_id={batch_id}"
+        # A replayed batch (a stop after the write, before the query's commit)
+        # carries the same rows as the stored one; keep the stored copy.  The
+        # batch still runs (into the no-op sink) so its state is committed.
+        if _committed(batch.sparkSession, folder):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            batch.write.mode("append").parquet(folder)
 
     return write
 
