@@ -322,14 +322,14 @@ def csv_downloads(spark: SparkSession, folder: str, out: str | None = None) -> D
 
     ``out`` defaults to a new folder under the session's checkpoint folder.
     """
-    from footfall.sources.sinks import export_csv
+    from footfall.sources.sinks import write_csv
     from footfall.sources.storage import new_work_dir
 
     out = out or new_work_dir(spark, "downloads")
     listing = []
     for name, (frame, order) in csv_download_tables(spark, folder).items():
-        written = export_csv(frame, f"{out}/{name}", order)
-        listing.append((name, ",".join(written.columns), written.count()))
+        rows = write_csv(frame, f"{out}/{name}", order)
+        listing.append((name, ",".join(frame.columns), rows))
     return spark.createDataFrame(listing, "file string, header string, rows bigint")
 
 

@@ -12,33 +12,48 @@ from pyspark.sql import functions as F
 SINGLE_FILE_ROWS = 1_000_000
 
 
-def export_csv(
+def write_csv(
     df: DataFrame,
     path: str,
     order_by: Sequence[str] = (),
     single_file_rows: int = SINGLE_FILE_ROWS,
-) -> DataFrame:
-    """Write ``df`` as CSV with a header line and no row numbers; return the written rows.
+) -> int:
+    """Write ``df`` as CSV with a header line and no row numbers; return the rows written.
 
     ``path`` must not exist yet: nothing already there is replaced.
-
     Timestamps without a zone are written ``yyyy-MM-dd HH:mm:ss``.  A result
     whose size is checked to be at most ``single_file_rows`` is written as a
-    single, ordered file; a larger one is range-partitioned on ``order_by``
-    so that the part files concatenate in order.
+    single, ordered file (the check's count is then exact); a larger one is
+    range-partitioned on ``order_by`` so that the part files concatenate in
+    order, and its rows are counted from the written files.
     """
-    fits_one_file = df.limit(single_file_rows + 1).count() <= single_file_rows
-    out = df
-    if order_by:
-        out = out.orderBy(*order_by)
+    n = df.limit(single_file_rows + 1).count()
+    fits_one_file = n <= single_file_rows
     if fits_one_file:
-        out = out.coalesce(1)
+        # One shuffle into one task (the upstream stays parallel), sorted there:
+        # the row bound was just checked, and no range-sampling job is needed.
+        out = df.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("errorifexists")
      .option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
+    return n if fits_one_file else read_csv_download(df.sparkSession, path).count()
+
+
+def export_csv(
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    single_file_rows: int = SINGLE_FILE_ROWS,
+) -> DataFrame:
+    """Write ``df`` as a CSV download (see :func:`write_csv`) and return it read back as text."""
+    write_csv(df, path, order_by, single_file_rows)
     return read_csv_download(df.sparkSession, path)
 
 
