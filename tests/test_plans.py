@@ -7,7 +7,7 @@ import re
 import pytest
 
 from footfall.plans import catalog, dashboard, network
-from tests.test_reference_sql import JOBS
+from tests.test_statements import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas")

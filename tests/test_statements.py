@@ -5,7 +5,7 @@ import os
 import pytest
 
 from footfall.plans import catalog, dashboard, loads, network
-from footfall.plans.reference_sql import ALL
+from footfall.plans.statements import ALL
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -107,7 +107,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_job_matches_reference_sql(spark, name, tables):
+def test_job_matches_statement(spark, name, tables):
     folder = os.path.join(data_root(), tables)
     job = JOBS[name]
     got = as_utc(job(spark, folder)).toPandas()
