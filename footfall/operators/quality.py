@@ -134,3 +134,53 @@ def signal_moves(counts: DataFrame) -> DataFrame:
         .select("signal_id", F.row_number().over(ordered).cast("int").alias("position_no"),
                 "lat", "lon", "first_ts", "last_ts", "rows")
     )
+
+
+def site_quality_scores(counts: DataFrame, raw: DataFrame) -> DataFrame:
+    """One data-quality row per signal, for ranking sites for maintenance.
+
+    ``counts`` are the hourly rows as operators read them, ``raw`` the same
+    rows as stored (exact copies are found there).  Shares are of the
+    signal's rows: ``null_share`` (null estimates), ``repeat_share`` (extra
+    copies of rows delivered more than once), ``outlier_share`` (estimates
+    beyond the box-plot whiskers, of the non-null ones) and
+    ``missing_day_share`` (days without rows within the signal's span).
+    ``conflict`` flags more than one address, city or position.  ``score``
+    multiplies the complements of the four shares: 1 is a clean record,
+    lower is worse.
+    """
+    coverage = site_coverage(counts).select(
+        "signal_id", "rows", "null_volumes", "missing_days",
+        (F.col("days_with_data") + F.col("missing_days")).alias("_span_days"),
+    )
+    extra = repeated_count_rows(raw).groupBy("signal_id").agg(
+        F.sum(F.col("copies") - 1).cast("long").alias("repeat_rows")
+    )
+    outliers = outlier_rows(counts, ["signal_id"]).groupBy("signal_id").agg(
+        F.count(F.lit(1)).alias("outlier_rows")
+    )
+    non_null = counts.where(F.col("volume").isNotNull()).groupBy("signal_id").agg(
+        F.count(F.lit(1)).alias("_values")
+    )
+    conflicts = site_attribute_conflicts(raw).select("signal_id", F.lit(True).alias("conflict"))
+    joined = (
+        coverage.join(extra, "signal_id", "left")
+        .join(outliers, "signal_id", "left")
+        .join(non_null, "signal_id", "left")
+        .join(conflicts, "signal_id", "left")
+    )
+    null_share = F.col("null_volumes") / F.col("rows")
+    repeat_share = F.coalesce("repeat_rows", F.lit(0)) / F.col("rows")
+    outlier_share = F.coalesce(F.try_divide(F.col("outlier_rows"), F.col("_values")), F.lit(0.0))
+    missing_share = F.col("missing_days") / F.col("_span_days")
+    shares = joined.select(
+        "signal_id", "rows",
+        null_share.alias("null_share"), repeat_share.alias("repeat_share"),
+        outlier_share.alias("outlier_share"), missing_share.alias("missing_day_share"),
+        F.coalesce("conflict", F.lit(False)).alias("conflict"),
+    )
+    score = (
+        (1 - F.col("null_share")) * (1 - F.col("repeat_share"))
+        * (1 - F.col("outlier_share")) * (1 - F.col("missing_day_share"))
+    )
+    return shares.withColumn("score", score)

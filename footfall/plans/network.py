@@ -193,3 +193,9 @@ def daily_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from footfall.sources.ingest import split_daily
 
     return split_daily(tables_of(spark, folder).daily_raw)[1]
+
+
+def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signal: shares of null estimates, repeats, outliers and missing days, conflicts and a score."""
+    t = tables_of(spark, folder)
+    return quality.site_quality_scores(t.hourly(), t.hourly_raw)

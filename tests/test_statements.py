@@ -90,6 +90,7 @@ JOBS = {
     "address_variants": network.address_variants,
     "signal_moves": network.signal_moves,
     "daily_quarantine": network.daily_quarantine,
+    "site_quality_scores": network.site_quality_scores,
 }
 
 #: Result columns rounded half to even from a float sum, where a sum that
