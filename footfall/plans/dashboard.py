@@ -325,11 +325,16 @@ def csv_downloads(spark: SparkSession, folder: str, out: str | None = None) -> D
     from footfall.sources.sinks import write_csv
     from footfall.sources.storage import new_work_dir
 
+    from footfall.plans.parallel import run_all
+
     out = out or new_work_dir(spark, "downloads")
-    listing = []
-    for name, (frame, order) in csv_download_tables(spark, folder).items():
-        rows = write_csv(frame, f"{out}/{name}", order)
-        listing.append((name, ",".join(frame.columns), rows))
+    tables = csv_download_tables(spark, folder)
+    # The nine files are independent; their writes run side by side.
+    written = run_all([
+        (lambda n=name, f=frame, o=order: write_csv(f, f"{out}/{n}", o))
+        for name, (frame, order) in tables.items()
+    ])
+    listing = [(name, ",".join(frame.columns), rows) for (name, (frame, _)), rows in zip(tables.items(), written)]
     return spark.createDataFrame(listing, "file string, header string, rows bigint")
 
 

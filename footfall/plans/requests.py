@@ -15,6 +15,7 @@ from footfall.functions.numbers import compact_number
 from footfall.operators import profiles, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
 from footfall.operators.sizing import join_small
+from footfall.plans.parallel import run_all
 from footfall.schema import HISTORICAL, RECENT
 from footfall.sources.storage import reliable_checkpoint
 
@@ -192,16 +193,19 @@ def write_report_bundle(
     # them once and cuts the lineage back to the feeds.
     by_hour = reliable_checkpoint(request_rows(targets, both_feeds(hourly, daily)))
     by_day = reliable_checkpoint(days_from_hours(by_hour))
-    counts = []
-    for name, frame in sections_from_rows(by_hour, by_day).items():
+    def write_section(name: str, frame: DataFrame) -> DataFrame:
         (frame.repartition("request_id")
          .write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
         written = spark.read.parquet(f"{out}/sections/{name}")
-        counts.append(
-            written.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows")).select(
-                "request_id", F.lit(name).alias("section"), "rows"
-            )
+        return written.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows")).select(
+            "request_id", F.lit(name).alias("section"), "rows"
         )
+
+    # The sections are independent; their writes run side by side.
+    counts = run_all([
+        (lambda n=name, f=frame: write_section(n, f))
+        for name, frame in sections_from_rows(by_hour, by_day).items()
+    ])
     tallies = counts[0]
     for c in counts[1:]:
         tallies = tallies.unionByName(c)
