@@ -199,3 +199,10 @@ def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per signal: shares of null estimates, repeats, outliers and missing days, conflicts and a score."""
     t = tables_of(spark, folder)
     return quality.site_quality_scores(t.hourly(), t.hourly_raw)
+
+
+def seasonal_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean network volume per calendar quarter and hour of day over the whole hourly feed."""
+    from footfall.operators.profiles import seasonal_hour_profile as by_quarter
+
+    return by_quarter(tables_of(spark, folder).hourly())

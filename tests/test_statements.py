@@ -98,6 +98,7 @@ JOBS = {
     "sites_at_point": catalog.sites_at_point,
     "coerce_numeric": dashboard.coerce_numeric,
     "request_headlines": catalog.request_headlines,
+    "seasonal_hour_profile": network.seasonal_hour_profile,
 }
 
 #: Result columns rounded half to even from a float sum, where a sum that
