@@ -28,13 +28,13 @@ from footfall.sources.storage import reliable_checkpoint
 
 UNIT_BYTES = 16 << 20
 #: Words with learned scores, the words in each of their classes, and the classes of all other words.
-FREQUENT, GROUP, ENDINGS = 1024, 32, 64
+FREQUENT, GROUP, ENDINGS = 256, 16, 32
 GROUPS = FREQUENT // GROUP
 #: Words whose counts every task holds.
 COMMON = 1 << 17
-HIDDEN = 16
-#: Words that one step of backpropagation looks back on.
-WINDOW = 24
+HIDDEN = 8
+#: Words that one step of backpropagation looks back on, and of how many one, in turn, enters the loss.
+WINDOW, LOSS_EVERY = 24, 3
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -66,7 +66,7 @@ def tokens_of(column: pa.Array) -> Tokens:
     hashes[place] = split.hashes
     last = split.data[split.ends - 1].astype(np.uint64)
     before = split.data[np.maximum(split.ends - 2, split.starts)].astype(np.uint64)
-    endings[place] = words.mix(last << np.uint64(8) | before) % np.uint64(ENDINGS)
+    endings[place] = words.mix(last << np.uint64(8) | before) & np.uint64(ENDINGS - 1)
     return Tokens(hashes, endings, split.bounds + np.arange(n + 1))
 
 
@@ -112,9 +112,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choice(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of the chosen column after each state; the exponentials of all columns and their sum."""
+    scores = h @ weights + bias
+    # States lie within -1 and 1, which bounds the scores; only large ones need a shift before exp.
+    if np.abs(weights).sum(axis=0).max() + np.abs(bias).max() > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    out = scores[np.arange(len(h)), chosen]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    return out - np.log(total), scores, total
 
 
 def new_weights(seed: int = 5) -> dict[str, np.ndarray]:
@@ -143,26 +150,25 @@ def _classes(symbols: np.ndarray) -> np.ndarray:
 
 def _output(w: dict[str, np.ndarray], h: np.ndarray, symbols: np.ndarray, slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each symbol after its state; with ``slopes``, also the loss's slope by state."""
-    at, own = np.arange(len(h)), _classes(symbols)
-    scores = _log_softmax(h @ w["classes"] + w["class_bias"])
-    out, back = scores[at, own], None
+    own, back = _classes(symbols), None
+    out, chances, total = _choice(h, w["classes"], w["class_bias"], own)
     if slopes is not None:
-        slope = np.exp(scores)
-        slope[at, own] -= 1
-        slopes["classes"], slopes["class_bias"] = h.T @ slope, slope.sum(axis=0)
-        back = slope @ w["classes"].T
-    order = np.argsort(own, kind="stable")
+        chances /= total[:, None]
+        chances[np.arange(len(h)), own] -= 1
+        slopes["classes"], slopes["class_bias"] = h.T @ chances, chances.sum(axis=0)
+        back = chances @ w["classes"].T
+    order = np.argsort(own.astype(np.uint8), kind="stable")
     cuts = np.searchsorted(own[order], np.arange(GROUPS + 1))
     for g in np.flatnonzero(np.diff(cuts)):
         rows = order[cuts[g] : cuts[g + 1]]
         member = symbols[rows] % GROUP
-        scores = _log_softmax(h[rows] @ w["members"][g] + w["member_bias"][g])
-        out[rows] += scores[np.arange(len(rows)), member]
+        more, chances, total = _choice(h[rows], w["members"][g], w["member_bias"][g], member)
+        out[rows] += more
         if slopes is not None:
-            slope = np.exp(scores)
-            slope[np.arange(len(rows)), member] -= 1
-            slopes["members"][g], slopes["member_bias"][g] = h[rows].T @ slope, slope.sum(axis=0)
-            back[rows] += slope @ w["members"][g].T
+            chances /= total[:, None]
+            chances[np.arange(len(rows)), member] -= 1
+            slopes["members"][g], slopes["member_bias"][g] = h[rows].T @ chances, chances.sum(axis=0)
+            back[rows] += chances @ w["members"][g].T
     return out, back
 
 
@@ -171,7 +177,7 @@ def train(w: dict[str, np.ndarray], symbols: np.ndarray, starts: np.ndarray, rat
 
     Slopes reach back to the start of the window, and no further than a text's start.
     """
-    rows = int(np.clip(len(symbols) // 4000, 8, 256))
+    rows = int(np.clip(len(symbols) // 4000, 8, 512))
     length = len(symbols) // rows
     targets = symbols[: rows * length].reshape(rows, length).T
     first = np.zeros(len(symbols), bool)
@@ -190,8 +196,11 @@ def train(w: dict[str, np.ndarray], symbols: np.ndarray, starts: np.ndarray, rat
             h, *inner = _step(w, inputs[t], before)
             trail.append((before, *inner, h))
         slopes = {"members": np.zeros_like(w["members"]), "member_bias": np.zeros_like(w["member_bias"]), "loop": np.zeros_like(w["loop"])}
-        _, back = _output(w, np.concatenate([x[-1] for x in trail]), targets[span.start : span.stop].ravel(), slopes)
-        back = back.reshape(len(span), rows, HIDDEN)
+        lossy = range(at // WINDOW % LOSS_EVERY, len(span), LOSS_EVERY)
+        back = np.zeros((len(span), rows, HIDDEN), np.float32)
+        if lossy:
+            states = np.concatenate([trail[i][-1] for i in lossy])
+            back[lossy] = _output(w, states, targets[span.start : span.stop][lossy].ravel(), slopes)[1].reshape(-1, rows, HIDDEN)
         gates = np.empty((len(span), rows, 3 * HIDDEN), np.float32)
         later = np.zeros_like(h)
         for i in reversed(range(len(span))):
@@ -209,7 +218,7 @@ def train(w: dict[str, np.ndarray], symbols: np.ndarray, starts: np.ndarray, rat
         order = np.argsort(used, kind="stable")
         touched, cuts = np.unique(used[order], return_index=True)
         by_symbol = np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], cuts)
-        size = np.float32(1 / (len(span) * rows))
+        size = np.float32(1 / (max(len(lossy), 1) * rows))
         for name, slope in slopes.items():
             slope *= size
             seen[name] += slope * slope
