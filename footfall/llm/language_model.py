@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from footfall.llm import words
 from footfall.sources.storage import reliable_checkpoint
 
-UNIT_BYTES = 16 << 20
+UNIT_BYTES = 8 << 20
 #: Words with learned scores, the words in each of their classes, and the classes of all other words.
 FREQUENT, GROUP, ENDINGS = 256, 16, 32
 GROUPS = FREQUENT // GROUP

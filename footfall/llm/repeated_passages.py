@@ -27,7 +27,7 @@ from footfall.llm.membership import keep_members, membership
 from footfall.sources.storage import reliable_checkpoint
 
 #: Text whose windows travel together.
-UNIT_BYTES = 16 << 20
+UNIT_BYTES = 8 << 20
 #: Text whose windows meet in one bucket, on average.
 BUCKET_BYTES = 16 << 20
 

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Text handled at once; a longer document is handled alone.
 SLICE_BYTES = 2 << 20
+#: Values whose running sums are held at once.
+STRETCH = 1 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,11 +54,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: str) -> np.ndarray:
-    """Fingerprint of ``values[start:end]`` for each pair, from running sums of a polynomial."""
-    powers, inverse = _powers(kind, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """Fingerprint of ``values[start:end]`` for each pair of ascending starts, from running sums of a polynomial.
+
+    Works on a stretch of values at a time, so that memory stays small; a span has the same fingerprint anywhere.
+    """
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        low = int(starts[at])
+        stop = max(at + 1, int(np.searchsorted(starts, low + STRETCH)))
+        high = int(ends[at:stop].max())
+        powers, inverse = _powers(kind, high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((values[low:high].astype(np.uint64) + np.uint64(1)) * powers[: high - low], out=sums[1:])
+        first, last = starts[at:stop] - low, ends[at:stop] - low
+        out[at:stop] = (sums[last] - sums[first]) * inverse[first]
+        at = stop
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +129,13 @@ def split(column: pa.Array, letters: np.ndarray = NON_SPACE, lower: bool = False
     first[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
-    hashes = _span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, "byte")
+    hashes = _span_hashes(data, starts, ends, "byte")
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
 def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprint of each given span of bytes."""
-    return _span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, "byte")
+    return _span_hashes(data, starts, ends, "byte")
 
 
 def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
