@@ -202,7 +202,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tole
     # Nodes that share a band hang on the lowest of them; linked nodes thus end up in one group, compared as a whole.
     bands = rows.where("node is not null").select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    groups = components(bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # A node has one hub for each band at most; all of them hang on the lowest.
+    hubs = bands.join(hubs, "band").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    groups = components(hubs.select(F.explode(F.array_append("hubs", F.col("node"))).alias("a"), F.array_min("hubs").alias("b")))
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = reliable_checkpoint(groups.join(sizes, "root").join(nodes, "node"))
     sets = keep_members(plain, "own", membership(members.select("own"))).mapInArrow(_sets_of(size), "own bigint, shingles binary")
