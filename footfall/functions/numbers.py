@@ -65,7 +65,7 @@ def compact_number(x: Column | str, whole: bool = False) -> Column:
     )
 
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def decimal_text(x: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PHASE_PREFIX = "Phase "
-_LABEL = r"^Phase -?[0-9]+$"
+_LABEL = r"^Phase -?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

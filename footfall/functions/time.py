@@ -160,7 +160,7 @@ def month_name(day: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(day)))
 
 
-_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_day_text(text: Column | str) -> Column:

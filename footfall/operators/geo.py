@@ -18,6 +18,7 @@ from footfall.functions.numbers import total
 from footfall.functions.time import ntz_literal, ntz_seconds
 from footfall.operators.selection import counts_for_sites, filter_dates
 from footfall.operators.sizing import broadcast_if_bounded
+from footfall.schema import HISTORICAL, RECENT
 
 #: Side of the grid cells, in degrees, used to pair areas with nearby sites.
 GRID_DEGREES = 0.05
@@ -116,13 +117,15 @@ def filter_map_rows(
     end: _dt.date | None,
     phase: int | None = None,
     address: str | None = None,
+    dataset: str = RECENT,
 ) -> DataFrame:
     """The rows the activity map shows.
 
     Selected sites, ``ts`` from ``start`` 00:00 and strictly before
     ``end`` 23:59:59.999999.  With all phases (``phase=None``) only
     non-negative phases stay; otherwise one phase, or one address when
-    ``address`` is given.
+    ``address`` is given.  The historical feed has no phases, so only sites,
+    dates and the address count there.
     """
     out = counts if sites is None else counts_for_sites(counts, sites)
     out = filter_dates(out, start, None)
@@ -131,6 +134,8 @@ def filter_map_rows(
         out = out.where(F.col("ts") < last)
     if address is not None:
         return out.where(F.col("address") == address)
+    if dataset == HISTORICAL:
+        return out
     if phase is None:
         return out.where(F.col("phase") >= 0)
     return out.where(F.col("phase") == phase)
@@ -184,7 +189,8 @@ def hex_bins(points: DataFrame, lat0: float = 39.5, lon0: float = -111.5, radius
         .groupBy("q", "r")
         .agg(
             F.count(F.lit(1)).alias("points"),
-            F.sum("volume").alias("volume"),
+            # An exact sum: a cell keeps its colour class whatever order its points arrive in.
+            F.sum(F.col("volume").cast("decimal(28,6)")).cast("double").alias("volume"),
             F.avg("volume").alias("mean_volume"),
         )
     )

@@ -50,7 +50,8 @@ def search_sites(sites: DataFrame, q: str, mode: str = "prefix") -> DataFrame:
     contain it anywhere.  Nothing is trimmed, so inner and leading spaces
     must match.
     """
-    text, query = F.lower("address"), F.lower(F.lit(q))
+    # One letter for one: lower() alone turns İ into two and Σ into ς at the end of a word.
+    text, query = (F.lower(F.translate(c, "İΣ", "iσ")) for c in (F.col("address"), F.lit(q)))
     if mode == "prefix":
         match = F.startswith(text, query)
     elif mode == "contains":

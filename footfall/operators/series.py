@@ -60,9 +60,13 @@ def site_table(
     keys = list(keys)
     # Rows without site attributes (collapsed request rows) give a table without them.
     attributes = [c for c in ("city", "lat", "lon") if c in counts.columns]
+    # Raw rows are hashed down to one per signal and bucket first; picking
+    # attributes needs a sort, which then only sees that small result.
+    by_signal = with_bucket(counts, unit).groupBy(*keys, "address", "bucket", "signal_id", *attributes).agg(
+        F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")
+    )
     grouped = (
-        with_bucket(counts, unit)
-        .groupBy(*keys, "address", "bucket")
+        by_signal.groupBy(*keys, "address", "bucket")
         .agg(
             F.min(F.struct("ts", "signal_id")).getField("signal_id").alias("signal_id"),
             rounded_total().alias("volume"),

@@ -194,9 +194,11 @@ def write_report_bundle(
     by_hour = reliable_checkpoint(request_rows(targets, both_feeds(hourly, daily)))
     by_day = reliable_checkpoint(days_from_hours(by_hour))
     def write_section(name: str, frame: DataFrame) -> DataFrame:
-        (frame.repartition("request_id")
+        # Adaptive execution splits the partition of a request with very many rows.
+        (frame.hint("rebalance", "request_id")
          .write.mode("errorifexists").partitionBy("request_id").parquet(f"{out}/sections/{name}"))
-        written = spark.read.parquet(f"{out}/sections/{name}")
+        # The declared schema also reads a section that no request has rows in.
+        written = spark.read.schema(frame.schema).parquet(f"{out}/sections/{name}")
         return written.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows")).select(
             "request_id", F.lit(name).alias("section"), "rows"
         )

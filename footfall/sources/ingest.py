@@ -100,7 +100,7 @@ def day_text_problem(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("missing_day"))
         .when(text == "", F.lit("empty_day"))
-        .when(~text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("bad_day_format"))
+        .when(~text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("bad_day_format"))
         .when(parse_day_text(text).isNull(), F.lit("impossible_date"))
     )
 

@@ -4,62 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-#: Rows up to which a download is written as one CSV file; larger results
-#: stay split across one file per partition, each with its header.
-SINGLE_FILE_ROWS = 1_000_000
+from footfall.sources.storage import reliable_checkpoint
 
+_CSV_FORMATS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "timestampFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd",
+}
 
-def write_csv(
-    df: DataFrame,
-    path: str,
-    order_by: Sequence[str] = (),
-    single_file_rows: int = SINGLE_FILE_ROWS,
-) -> int:
-    """Write ``df`` as CSV with a header line and no row numbers; return the rows written.
 
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as one CSV text with a header line and no row numbers; return the rows written.
+
+    The part files, joined in order, are the text, sorted by ``order_by``;
+    only the first begins with the header.  A small result is a single file.
     ``path`` must not exist yet: nothing already there is replaced.
-    Timestamps without a zone are written ``yyyy-MM-dd HH:mm:ss``.  A result
-    whose size is checked to be at most ``single_file_rows`` is written as a
-    single, ordered file (the check's count is then exact); a larger one is
-    range-partitioned on ``order_by`` so that the part files concatenate in
-    order, and its rows are counted from the written files.
+    Timestamps without a zone are written ``yyyy-MM-dd HH:mm:ss``.
     """
-    n = df.limit(single_file_rows + 1).count()
-    fits_one_file = n <= single_file_rows
-    if fits_one_file:
-        # One shuffle into one task (the upstream stays parallel), sorted there:
-        # the row bound was just checked, and no range-sampling job is needed.
-        out = df.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*order_by)
-    else:
-        out = df.orderBy(*order_by) if order_by else df
-    (out.write.mode("errorifexists")
-     .option("header", True)
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
-    return n if fits_one_file else read_csv_download(df.sparkSession, path).count()
-
-
-def export_csv(
-    df: DataFrame,
-    path: str,
-    order_by: Sequence[str] = (),
-    single_file_rows: int = SINGLE_FILE_ROWS,
-) -> DataFrame:
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(order_by)]
+    lines = df.select(F.lit(1).alias("_part"), F.to_csv(F.struct(*df.columns), _CSV_FORMATS).alias("value"), *keys)
+    header = df.sparkSession.range(1).select(F.lit(0).alias("_part"), F.to_csv(F.struct(*[F.lit(c) for c in df.columns])).alias("value"))
+    written = Observation()
+    (header.unionByName(lines, allowMissingColumns=True)
+     .orderBy("_part", *[f"_key{i}" for i in range(len(keys))])
+     .observe(written, F.count(F.lit(1)).alias("lines"))
+     .select("value").write.mode("errorifexists").text(path))
+    return written.get["lines"] - 1
+
+
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a CSV download (see :func:`write_csv`) and return it read back as text."""
-    write_csv(df, path, order_by, single_file_rows)
-    return read_csv_download(df.sparkSession, path)
+    write_csv(df, path, order_by)
+    return read_csv_download(df.sparkSession, path, df.columns)
 
 
-def read_csv_download(spark, path: str) -> DataFrame:
-    """Read a written download back, every column as text."""
-    return spark.read.option("header", True).csv(path)
+def read_csv_download(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a written download back, every column as text; the header line is left out in whichever file it is."""
+    text = spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).csv(path)
+    header = F.struct(*[F.lit(c) for c in columns])
+    return text.where(~F.struct(*columns).eqNullSafe(header))
 
 
 def site_features(sites: DataFrame) -> DataFrame:
@@ -82,31 +67,17 @@ def site_features(sites: DataFrame) -> DataFrame:
     )
 
 
-#: Features per FeatureCollection file.  Catalogs up to this size give one file.
-FEATURES_PER_FILE = 1_000_000
-
+def write_feature_collection(features: DataFrame, path: str) -> None:
+    """Write features as one GeoJSON FeatureCollection, a feature a line.
 
-def write_feature_collection(features: DataFrame, path: str, per_file: int = FEATURES_PER_FILE) -> int:
-    """Write features as GeoJSON FeatureCollection text; return the number of files.
-
-    The features are spread over ``ceil(n / per_file)`` partitions and each
-    partition becomes one FeatureCollection document, so no task holds more
-    than ``per_file`` features.  A catalog within ``per_file`` gives exactly
-    one FeatureCollection.
+    The part files, joined in order, are the document; a small catalog is a
+    single file.  ``path`` must not exist yet.
     """
-    n = features.count()
-    files = max(1, -(-n // per_file))
-    grouped = (
-        features.repartition(files)
-        .groupBy(F.spark_partition_id().alias("part"))
-        .agg(F.concat_ws(",", F.collect_list("feature")).alias("body"))
-    )
-    docs = grouped.select(
-        F.concat(F.lit('{"type":"FeatureCollection","features":['), F.col("body"), F.lit("]}")).alias("value")
+    placed = reliable_checkpoint(features.select(F.monotonically_increasing_id().alias("at"), "feature"))
+    first = placed.agg(F.min("at")).first()[0]
+    comma = F.when(F.col("at") == F.lit(first), F.lit("")).otherwise(F.lit(","))
+    lines = placed.select("at", F.concat(comma, "feature").alias("value"))
+    frame = features.sparkSession.createDataFrame(
+        [(-1, '{"type":"FeatureCollection","features":['), (2**63 - 1, "]}")], "at bigint, value string"
     )
-    if n == 0:
-        docs = features.sparkSession.createDataFrame(
-            [('{"type":"FeatureCollection","features":[]}',)], "value string"
-        )
-    docs.coalesce(files).write.mode("errorifexists").text(path)
-    return files
+    frame.unionByName(lines).orderBy("at").select("value").write.mode("errorifexists").text(path)

@@ -1,5 +1,6 @@
 """Loaders, streams and sinks: laws on row counts, restarts and round trips."""
 
+import csv
 import json
 import os
 
@@ -112,6 +113,11 @@ def test_hourly_ingest_is_rerunnable(spark, tmp_path, folder_small, hourly_raw):
     assert out.where(F.to_date("ts") != F.col("day")).count() == 0
 
 
+def joined_parts(folder):
+    """The text that a written folder's part files make when joined in order."""
+    return "".join(p.read_text() for p in sorted(folder.glob("part-*")))
+
+
 def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(2, "b,c", 1.5), (1, "a", None)], "signal_id bigint, name string, volume double")
     back = sinks.export_csv(df, str(tmp_path / "x.csv"), ["signal_id"])
@@ -132,10 +138,26 @@ def test_geojson_features(spark, tmp_path):
                          "properties": {"address": "Calle Peña & 1st"}}
     assert parsed[2]["geometry"]["coordinates"] == [-110.0, None]
     sinks.write_feature_collection(feats, str(tmp_path / "g"))
-    texts = [r[0] for r in spark.read.text(str(tmp_path / "g")).collect()]
-    assert len(texts) == 1
-    coll = json.loads(texts[0])
-    assert coll["type"] == "FeatureCollection" and len(coll["features"]) == 3
+    coll = json.loads(joined_parts(tmp_path / "g"))
+    assert coll == {"type": "FeatureCollection", "features": parsed}
+    sinks.write_feature_collection(feats.limit(0), str(tmp_path / "none"))
+    assert json.loads(joined_parts(tmp_path / "none"))["features"] == []
+
+
+def test_split_downloads_join_to_one_text(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbers = spark.range(500).select("id", F.concat(F.lit("a, "), "id").alias("name"))
+        assert sinks.write_csv(numbers, str(tmp_path / "n.csv"), ["id"]) == 500
+        features = numbers.select(F.to_json(F.struct("id")).alias("feature"))
+        sinks.write_feature_collection(features, str(tmp_path / "n.json"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "n.csv").glob("part-*"))) > 1 < len(list((tmp_path / "n.json").glob("part-*")))
+    rows = list(csv.reader(joined_parts(tmp_path / "n.csv").splitlines()))
+    assert rows == [["id", "name"], *([str(i), f"a, {i}"] for i in range(500))]
+    assert sorted(f["id"] for f in json.loads(joined_parts(tmp_path / "n.json"))["features"]) == list(range(500))
+    assert sinks.read_csv_download(spark, str(tmp_path / "n.csv"), ["id", "name"]).count() == 500
 
 
 def test_jobs_run_on_curated_tables(spark, tmp_path, folder_small):
