@@ -58,6 +58,18 @@ def request_time_series(spark: SparkSession, folder: str) -> DataFrame:
     return batch.request_time_series(t.requests, t.sites, t.hourly(), t.daily())
 
 
+def request_box_plot_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures per valid request and signal at the request's own unit and phase."""
+    t = tables_of(spark, folder)
+    return batch.request_box_plot_stats(t.requests, t.sites, t.hourly(), t.daily())
+
+
+def request_activity_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hexagon cells of every valid request's activity map, with volumes and colour classes."""
+    t = tables_of(spark, folder)
+    return batch.request_activity_maps(t.requests, t.sites, t.hourly(), t.daily())
+
+
 def request_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Headline total and sites with data per valid request."""
     t = tables_of(spark, folder)

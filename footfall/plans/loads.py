@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import ingest, sinks
 from footfall.sources.storage import new_work_dir
-from footfall.sources.tables import DAILY, HOURLY, SITES, table_stream_path, tables_of
-from footfall.streaming import feeds, totals
+from footfall.sources.tables import DAILY, HOURLY, LIVE, SITES, table_stream_path, tables_of
+from footfall.streaming import feeds, live, totals
 
 
 def _stream_source(spark: SparkSession, folder, name: str) -> str:
@@ -77,6 +77,17 @@ def stream_headline_metrics(spark: SparkSession, folder: str, out: str | None =
     return totals.headline(spark, table)
 
 
+def live_daily_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily totals per signal over the streamed live feed, revisions applied, once caught up."""
+    out = out or new_work_dir(spark, "live-totals")
+    table = f"{out}/applied_counts"
+    for q in live.start_live_totals(
+        spark, _stream_source(spark, folder, LIVE), table, f"{out}/too_late_rows", f"{out}/_checkpoint"
+    ):
+        q.awaitTermination()
+    return live.live_daily_totals(spark, table)
+
+
 def sites_geojson(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Catalog rows as GeoJSON features; also writes one FeatureCollection file."""
     out = out or new_work_dir(spark, "geojson")

@@ -6,6 +6,8 @@ tables, so its work grows with the feeds.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from footfall.functions.time import (
     time_bucket,
     utc_wall_clock,
 )
-from footfall.operators import network, quality
+from footfall.operators import daily, lateness, nearest, network, quality
 from footfall.sources.tables import tables_of
 
 def _distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +117,6 @@ def phase_share_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_daily_reconciliation(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Per signal and day of ``year``: the hourly feed's sum beside the daily feed's."""
-    import datetime as _dt
-
     t = tables_of(spark, folder)
     start, end = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
     return network.hourly_daily_reconciliation(t.hourly(start, end), t.daily(start, end))
@@ -206,3 +206,32 @@ def seasonal_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     from footfall.operators.profiles import seasonal_hour_profile as by_quarter
 
     return by_quarter(tables_of(spark, folder).hourly())
+
+
+def annual_average_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual average daily volume per signal and year, balanced over weekdays and months."""
+    return daily.annual_average(daily.observed_days(tables_of(spark, folder).daily()))
+
+
+def gap_filled_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every signal's daily series with the days its counter was out estimated from the same weekday."""
+    return daily.fill_gaps(daily.observed_days(tables_of(spark, folder).daily()))
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
+    """Every signal's daily volumes of ``year`` beside a forecast from the years before."""
+    days = daily.observed_days(tables_of(spark, folder).daily())
+    return daily.forecast(days, _dt.date(year, 1, 1), _dt.date(year, 12, 31))
+
+
+def nearest_counted_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest counted sites of every catalog site without counts."""
+    t = tables_of(spark, folder)
+    addresses = t.hourly_raw.select("address").distinct().unionByName(t.daily_raw.select("address").distinct())
+    counted, silent = nearest.counted_and_silent(t.sites, addresses)
+    return nearest.nearest_sites(silent, counted)
+
+
+def live_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signal, how late its counts arrive and how far they fall behind the feed."""
+    return lateness.feed_lateness(tables_of(spark, folder).live)

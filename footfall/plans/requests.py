@@ -8,19 +8,26 @@ keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number
-from footfall.operators import profiles, series, stats
+from footfall.functions.time import day_end
+from footfall.operators import geo, profiles, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
 from footfall.operators.sizing import join_small
 from footfall.plans.parallel import run_all
-from footfall.schema import HISTORICAL, RECENT
+from footfall.schema import ALL, HISTORICAL, RECENT
 from footfall.sources.storage import reliable_checkpoint
 
 KEY = ["request_id"]
 
+#: Origin of the activity map's hexagon grid (latitude, longitude) and the cells' circumradius.
+MAP_ORIGIN = (39.5, -111.5)
+MAP_CELL_RADIUS_M = 50.0
+
 #: Report sections in order, per dataset.
 RECENT_SECTIONS = (
     "avg_daily_by_site", "hour_of_day_profile", "day_of_week_profile", "month_of_year_profile",
@@ -46,15 +53,34 @@ def materialised_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
     return reliable_checkpoint(request_targets(requests, sites))
 
 
-def both_feeds(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+def both_feeds(hourly: DataFrame, daily: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The two feeds as one table tagged by ``dataset`` (the daily feed has no phase)."""
-    cols = ["signal_id", "address", "ts", "phase", "volume"]
+    cols = ["signal_id", "address", "ts", "phase", "volume", *attributes]
     return (
         hourly.select(F.lit(RECENT).alias("dataset"), *cols)
         .unionByName(daily.select(F.lit(HISTORICAL).alias("dataset"), *cols))
     )
 
 
+def per_day(feed: DataFrame) -> DataFrame:
+    """Both feeds summed per signal, address, phase and day, keeping each day's earliest time as ``ts``.
+
+    Requests cover whole days, so only those that need hours have to meet the raw rows.
+    """
+    keys = ["dataset", "signal_id", "address", "phase"]
+    return (
+        feed.groupBy(*keys, F.to_date("ts").alias("_day"))
+        .agg(F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")).drop("_day")
+    )
+
+
+def rows_at_unit(targets: DataFrame, feed: DataFrame) -> DataFrame:
+    """Request rows as fine as each request's unit needs: raw rows for Hour, daily sums for the others."""
+    hours = request_rows(targets.where(F.col("time_unit") == "Hour"), feed)
+    days = request_rows(targets.where(F.col("time_unit") != "Hour"), per_day(feed))
+    return hours.withColumn("volume", F.col("volume").cast("decimal(38,6)")).unionByName(days)
+
+
 def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows of each request: its addresses, dates and phase.
 
@@ -73,16 +99,76 @@ def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
 
 def request_site_totals(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded total volume per valid request and signal over its sites, dates and phase."""
-    rows = request_rows(materialised_targets(requests, sites), both_feeds(hourly, daily))
+    rows = request_rows(materialised_targets(requests, sites), per_day(both_feeds(hourly, daily)))
     return series.totals_by_site(rows, KEY)
 
 
 def request_time_series(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded volume per valid request, signal, address and bucket of the request's unit."""
-    rows = request_rows(materialised_targets(requests, sites), both_feeds(hourly, daily))
+    rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
     return series.time_series(rows, F.col("time_unit"), KEY)
 
 
+def request_box_plot_stats(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Box-plot figures per valid request and signal, over the request's site table at its own unit."""
+    rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
+    # The table's quartiles and its outliers are two passes over the same small result.
+    site_rows = reliable_checkpoint(series.site_table(rows, F.col("time_unit"), keys=KEY))
+    return stats.box_plot_stats(site_rows, KEY)
+
+
+def map_cells_per_day(feed: DataFrame) -> DataFrame:
+    """Map points counted and summed per address, hexagon cell and day, for every phase choice.
+
+    An hourly row counts under its own phase and, unless that is negative,
+    under All; the daily feed has only All.  ``_last`` marks rows in a day's
+    last microsecond, which a map ending that day leaves out.
+    """
+    recent = F.col("dataset") == RECENT
+    own, every = F.col("phase").cast("string"), F.lit(ALL)
+    choices = F.when(recent, F.array(own, F.when(F.col("phase") >= 0, every))).otherwise(F.array(every))
+    point = ["dataset", "lat", "lon", "address", "city", "signal_id", "ts"]
+    points = (
+        feed.dropna(subset=["lat", "lon", "address", "city"])
+        .select("*", F.explode(choices).alias("phase_choice")).where(F.col("phase_choice").isNotNull())
+        .groupBy(*point, "phase_choice").agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
+    )
+    q, r = geo.hex_cell(F.col("lat"), F.col("lon"), *MAP_ORIGIN, MAP_CELL_RADIUS_M)
+    day = F.to_date("ts")
+    return points.groupBy(
+        "dataset", "address", "phase_choice", q.alias("q"), r.alias("r"), day.alias("day"),
+        (F.col("ts") >= day_end(day)).alias("_last"),
+    ).agg(F.count(F.lit(1)).alias("points"), F.sum("volume").alias("volume"))
+
+
+def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Hexagon cells of every valid request's activity map, with volumes and six colour classes.
+
+    A cell's class counts the sixths of the request's cells, ordered by
+    volume, that lie at or below it; equal volumes share a class.
+    """
+    targets = materialised_targets(requests, sites).select(
+        "request_id", "dataset", "address", "start_date", "end_date",
+        F.coalesce(F.col("phase_n").cast("string"), F.lit(ALL)).alias("phase_choice"),
+    )
+    cells = map_cells_per_day(both_feeds(hourly, daily, ["city", "lat", "lon"]))
+    shown = join_small(cells, targets, ["dataset", "address", "phase_choice"]).where(
+        (F.col("day") >= F.col("start_date"))
+        & ((F.col("day") < F.col("end_date")) | ((F.col("day") == F.col("end_date")) & ~F.col("_last")))
+    )
+    volume = F.coalesce(F.sum("volume"), F.lit(0).cast("decimal(38,6)"))
+    summed = shown.groupBy("request_id", "q", "r").agg(F.sum("points").alias("points"), volume.alias("_exact"))
+    whole = Window.partitionBy("request_id")
+    at_or_below = F.count(F.lit(1)).over(whole.orderBy("_exact").rangeBetween(Window.unboundedPreceding, 0))
+    n = F.count(F.lit(1)).over(whole)
+    # 6 * (m - 1) >= k * (n - 1) for k = 1 to 5; a lone cell meets all five.
+    sixths = F.when(n == 1, F.lit(5)).otherwise(F.least(F.lit(5), F.floor(6 * (at_or_below - 1) / (n - 1))))
+    return summed.select(
+        "request_id", "q", "r", "points", F.col("_exact").cast("double").alias("volume"),
+        (F.col("_exact").cast("double") / F.col("points")).alias("mean_volume"), sixths.cast("int").alias("class"),
+    )
+
+
 def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily_any_text: DataFrame) -> DataFrame:
     """Headline total and number of sites with data per valid request, raw and compact.
 

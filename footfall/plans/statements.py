@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the jobs return, over views named after the tables.
 
 Each ``sql/<name>.sql`` file reads the views ``signal_sites``,
-``ped_hourly``, ``ped_daily``, ``study_areas`` and ``report_requests`` and
+``ped_hourly``, ``ped_daily``, ``ped_live``, ``study_areas`` and ``report_requests`` and
 returns the same columns as the job of the same name.  The tests compare
 each job with its statement on small table folders.
 """
@@ -13,7 +13,7 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 
 #: View names the statements read, one per table file ``<name>.parquet``.
-VIEWS = ("signal_sites", "ped_hourly", "ped_daily", "study_areas", "report_requests")
+VIEWS = ("signal_sites", "ped_hourly", "ped_daily", "ped_live", "study_areas", "report_requests")
 
 
 def load() -> dict[str, str]:

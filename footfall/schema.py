@@ -18,6 +18,9 @@ SITES = T.StructType(
     ]
 )
 
+#: Keys of the site catalog's columns in its JSON form.
+SITE_KEYS = {"address": "ADDRESS", "city": "CITY", "county": "County", "lat": "LAT", "lon": "LON"}
+
 #: Hourly feed as delivered: ``ts`` is a UTC instant, one row per signal, hour and phase.
 HOURLY_RAW = T.StructType(
     [
@@ -32,6 +35,9 @@ HOURLY_RAW = T.StructType(
     ]
 )
 
+#: Live feed: hourly rows with the instant at which each was delivered.
+LIVE_RAW = T.StructType([*HOURLY_RAW.fields, T.StructField("delivered_at", T.TimestampType())])
+
 #: Daily feed as delivered: ``ts`` is day text that still has to be parsed.
 DAILY_RAW = T.StructType(
     [

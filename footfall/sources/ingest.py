@@ -86,7 +86,7 @@ def ingest_site_catalog(spark: SparkSession, source: str, target: str, fmt: str
     de-duplication is stateful, so rows repeated across loads are dropped
     too; the state holds one entry per distinct catalog row.
     """
-    if fmt == "json-columns":
+    if fmt.startswith("json"):
         sites = tables.read_sites(spark, source, fmt).distinct()
         sites.write.mode("errorifexists").parquet(target)
         return spark.read.parquet(target)

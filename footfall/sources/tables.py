@@ -23,6 +23,7 @@ from footfall.functions.time import day_start, parse_day_text, utc_instant_liter
 SITES = "signal_sites"
 HOURLY = "ped_hourly"
 DAILY = "ped_daily"
+LIVE = "ped_live"
 STUDY_AREAS = "study_areas"
 REPORT_REQUESTS = "report_requests"
 
@@ -50,41 +51,32 @@ def read_table(spark: SparkSession, path: str, struct, fmt: str = "parquet") ->
 def read_sites(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The site catalog: ``address, city, county, lat, lon``.
 
-    ``fmt`` may be ``parquet``, ``json`` (one record per line, or an array of
-    records with ``multiLine``) or ``json-columns``, the column-oriented
-    layout ``{"ADDRESS": {"0": "..."}, "CITY": {...}, ...}`` that data-frame
-    libraries write by default.  Upper-case source names are mapped to the
-    catalog's names.
+    ``fmt`` may be ``parquet``, ``json`` (an array of records or a single
+    record, over any number of lines), ``json-lines`` (one record per line)
+    or ``json-columns``, the column-oriented layout
+    ``{"ADDRESS": {"0": "..."}, "CITY": {...}, ...}`` that data-frame
+    libraries write by default.  JSON keys are those of
+    :data:`footfall.schema.SITE_KEYS`, in any case; a missing key reads as null.
     """
     if fmt == "json-columns":
         return _read_column_oriented_sites(spark, path)
-    if fmt == "json":
-        raw = spark.read.option("multiLine", _looks_multiline(path)).json(path)
-        cols = {c.lower(): c for c in raw.columns}
-        lon = cols.get("lon") or cols.get("lng")
-        return raw.select(
-            F.col(cols["address"]).cast("string").alias("address"),
-            F.col(cols["city"]).cast("string").alias("city") if "city" in cols else F.lit(None).cast("string").alias("city"),
-            F.col(cols["county"]).cast("string").alias("county") if "county" in cols else F.lit(None).cast("string").alias("county"),
-            F.col(cols["lat"]).cast("double").alias("lat"),
-            F.col(lon).cast("double").alias("lon"),
+    if fmt in ("json", "json-lines"):
+        text = spark.read.text(path, wholetext=fmt == "json")
+        # A single record parses as an array of one.
+        record = F.from_json("value", "array<map<string,string>>")
+        keyed = text.select(F.explode(record).alias("record")).select(
+            F.map_from_entries(F.transform(F.map_entries("record"), lambda e: F.struct(F.lower(e.key), e.value))).alias("record")
         )
+        return keyed.select(*[
+            F.element_at("record", schema.SITE_KEYS[f.name].lower()).cast(f.dataType).alias(f.name) for f in schema.SITES
+        ])
     return read_table(spark, path, schema.SITES, fmt)
 
 
-def _looks_multiline(path: str) -> bool:
-    try:
-        with open(path, "rb") as fh:
-            head = fh.read(64).lstrip()
-        return head.startswith(b"[")
-    except OSError:
-        return False
-
-
 def _read_column_oriented_sites(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
-    names = {"address": "ADDRESS", "city": "CITY", "county": "County", "lat": "LAT", "lon": "LON"}
+    names = schema.SITE_KEYS
     types = {"address": T.StringType(), "city": T.StringType(), "county": T.StringType(),
              "lat": T.DoubleType(), "lon": T.DoubleType()}
     struct = T.StructType([T.StructField(src, T.MapType(T.StringType(), types[ours]))
@@ -244,6 +236,10 @@ class Tables:
     def daily_raw(self) -> DataFrame:
         return read_daily_raw(self.spark, self.path(DAILY))
 
+    @property
+    def live(self) -> DataFrame:
+        return read_table(self.spark, self.path(LIVE), schema.LIVE_RAW)
+
     @property
     def study_areas(self) -> DataFrame:
         return read_study_areas(self.spark, self.path(STUDY_AREAS))

@@ -34,8 +34,9 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def _start(frame: DataFrame, table: str, checkpoint: str, available_now: bool,
-           processing_time: str | None, partition_by: str | None = None) -> StreamingQuery:
+def start_append(frame: DataFrame, table: str, checkpoint: str, available_now: bool,
+                 processing_time: str | None, partition_by: str | None = None) -> StreamingQuery:
+    """Append a stream to a table through the exactly-once file sink."""
     writer = frame.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -62,7 +63,7 @@ def start_hourly_feed(
     incremental batch); otherwise the query runs on ``processing_time``.
     """
     raw = read_feed(spark, folder, schema.HOURLY_RAW, pattern, max_files_per_trigger)
-    return _start(curated_hourly(raw), table, checkpoint, available_now, processing_time, "day")
+    return start_append(curated_hourly(raw), table, checkpoint, available_now, processing_time, "day")
 
 
 def start_daily_feed(
@@ -84,8 +85,8 @@ def start_daily_feed(
     """
     raw = read_feed(spark, folder, schema.DAILY_RAW, pattern, max_files_per_trigger)
     good, bad = split_daily(raw)
-    q1 = _start(good, table, f"{checkpoint}/curated", available_now, processing_time)
-    q2 = _start(bad, quarantine, f"{checkpoint}/quarantine", available_now, processing_time)
+    q1 = start_append(good, table, f"{checkpoint}/curated", available_now, processing_time)
+    q2 = start_append(bad, quarantine, f"{checkpoint}/quarantine", available_now, processing_time)
     return q1, q2
 
 

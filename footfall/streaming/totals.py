@@ -44,8 +44,9 @@ def _changelog_writer(table: str):
     return write
 
 
-def _start(frame: DataFrame, table: str, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def start_changelog(frame: DataFrame, table: str, checkpoint: str, available_now: bool,
+                    processing_time: str | None) -> StreamingQuery:
+    """Write the groups each micro-batch changes to the changelog ``table``."""
     writer = (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -78,7 +79,7 @@ def start_site_daily_totals(
 ) -> StreamingQuery:
     """Start the running per-signal daily totals over the hourly landing folder."""
     raw = read_feed(spark, folder, schema.HOURLY_RAW, pattern, max_files_per_trigger)
-    return _start(site_daily_totals_stream(raw), table, checkpoint, available_now, processing_time)
+    return start_changelog(site_daily_totals_stream(raw), table, checkpoint, available_now, processing_time)
 
 
 def start_address_totals(
@@ -87,7 +88,7 @@ def start_address_totals(
 ) -> StreamingQuery:
     """Start the running per-address totals behind the network headline."""
     raw = read_feed(spark, folder, schema.HOURLY_RAW, pattern, max_files_per_trigger)
-    return _start(address_totals_stream(raw), table, checkpoint, available_now, processing_time)
+    return start_changelog(address_totals_stream(raw), table, checkpoint, available_now, processing_time)
 
 
 def current_totals(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:

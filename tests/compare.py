@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-VIEWS = ("signal_sites", "ped_hourly", "ped_daily", "study_areas", "report_requests")
+VIEWS = ("signal_sites", "ped_hourly", "ped_daily", "ped_live", "study_areas", "report_requests")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -98,6 +98,13 @@ JOBS = {
     "sites_at_point": catalog.sites_at_point,
     "coerce_numeric": dashboard.coerce_numeric,
     "request_headlines": catalog.request_headlines,
+    "request_box_plot_stats": catalog.request_box_plot_stats,
+    "request_activity_maps": catalog.request_activity_maps,
+    "annual_average_daily_volume": network.annual_average_daily_volume,
+    "gap_filled_daily_volumes": network.gap_filled_daily_volumes,
+    "nearest_counted_sites": network.nearest_counted_sites,
+    "live_feed_lateness": network.live_feed_lateness,
+    "live_daily_totals": loads.live_daily_totals,
     "seasonal_hour_profile": network.seasonal_hour_profile,
 }
 
