@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.sizing import join_aggregate
+
 
 def observed_days(counts: DataFrame) -> DataFrame:
     """Volume per signal and day that has one; exact repeats of a row count once.
@@ -68,34 +70,28 @@ def fill_gaps(days: DataFrame, reach_days: int = 28) -> DataFrame:
 def forecast(days: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Forecast daily volumes from ``start`` to ``end``, beside the actual ones, from the days before ``start``.
 
-    A forecast is the signal's mean over the last year of its own history,
-    times how its weekdays and the network's months compare with the average.
-    Signals without history or without actual days have no rows.
+    A forecast is the signal's median volume, times how the network's days of
+    that month and of that weekday usually compare with their signals'
+    medians.  Medians keep spikes and outages from shifting it.  Signals
+    without history or without actual days have no rows.
     """
     past = days.where(F.col("day") < F.lit(start))
-    last_day = F.max("day").over(Window.partitionBy("signal_id"))
-    recent = past.withColumn("_last", last_day).where(F.col("day") > F.date_sub("_last", 365))
-    by_weekday = recent.groupBy("signal_id", F.weekday("day").alias("weekday")).agg(
-        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n")
-    )
-    shapes = by_weekday.groupBy("signal_id").agg(
-        F.try_divide(F.sum("volume"), F.sum("n")).alias("level"),
-        F.map_from_entries(F.collect_list(F.struct("weekday", (F.col("volume") / F.col("n")).alias("mean")))).alias("weekdays"),
-    )
-    # Twelve ratios for the network: a month's mean against the mean of the same signal and year.
-    monthly = past.groupBy("signal_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.avg("volume").alias("volume")
+    levels = past.groupBy("signal_id").agg(F.median("volume").alias("level"))
+    ratios = join_aggregate(past, levels, "signal_id").select(
+        F.month("day").alias("month"), F.weekday("day").alias("weekday"), F.try_divide("volume", "level").alias("ratio")
     )
-    whole_years = Window.partitionBy("signal_id", "year")
-    seasons = (
-        monthly.withColumn("_months", F.count(F.lit(1)).over(whole_years))
-        .withColumn("_mean", F.avg("volume").over(whole_years))
-        .where(F.col("_months") == 12)
-        .groupBy("month").agg(F.try_divide(F.sum("volume"), F.sum("_mean")).alias("season"))
+
+    def usual(part: str) -> DataFrame:
+        # At most twelve rows; the sketch of each merges across the whole network.
+        return F.broadcast(ratios.groupBy(part).agg(F.percentile_approx("ratio", 0.5).alias(f"usual_{part}")))
+
+    expected = F.col("level")
+    for part in ("month", "weekday"):
+        expected = expected * F.coalesce(f"usual_{part}", F.lit(1.0))
+    actual = days.where(F.col("day").between(F.lit(start), F.lit(end))).select(
+        "*", F.month("day").alias("month"), F.weekday("day").alias("weekday")
     )
-    actual = days.where(F.col("day").between(F.lit(start), F.lit(end)))
-    expected = F.coalesce(F.element_at("weekdays", F.weekday("day")), F.col("level")) * F.coalesce("season", F.lit(1.0))
     return (
-        actual.withColumn("month", F.month("day")).join(shapes, "signal_id").join(F.broadcast(seasons), "month", "left")
+        join_aggregate(actual, levels, "signal_id").join(usual("month"), "month", "left").join(usual("weekday"), "weekday", "left")
         .select("signal_id", "day", "volume", F.greatest(expected, F.lit(0.0)).alias("forecast"))
     )
