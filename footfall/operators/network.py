@@ -77,11 +77,11 @@ def site_year_over_year(counts: DataFrame) -> DataFrame:
         rounded_total().alias("volume"),
         F.count(F.lit(1)).alias("days"),
     )
-    prev = yearly.select(
-        "signal_id", (F.col("year") + 1).alias("year"), F.col("volume").alias("prev_volume")
-    )
+    before = F.lag(F.struct("year", "volume")).over(Window.partitionBy("signal_id").orderBy("year"))
+    # An earlier year counts only if it is the year before.
     return (
-        yearly.join(prev, ["signal_id", "year"], "left")
+        yearly.withColumn("_before", before)
+        .withColumn("prev_volume", F.when(F.col("_before.year") == F.col("year") - 1, F.col("_before.volume")))
         .select(
             "signal_id", F.col("year").cast("int").alias("year"), "volume", "days", "prev_volume",
             F.try_divide(F.col("volume") - F.col("prev_volume"), F.nullif("prev_volume", F.lit(0.0))).alias("change"),

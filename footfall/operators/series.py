@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number, rounded_total, total
@@ -168,17 +168,16 @@ def daily_sums(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def dense_daily_totals(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One total per calendar day from the first to the last day with rows, 0 for empty days.
 
-    The calendar is generated per key from its own first and last day (not a
-    requested range) and left-joined to the daily sums; both sides hold one
-    row per day, so the join is small.
+    Each day with rows also stands for the empty days up to the next one, so
+    the counts are read once.
     """
     keys = list(keys)
-    sums = daily_sums(counts, keys)
-    spans = sums.groupBy(*keys).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("day"))
+    sums = daily_sums(counts, keys).where(F.col("day").isNotNull())
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
     return (
-        calendar.join(sums, [*keys, "day"], "left")
-        .select(*keys, "day", F.coalesce("volume", F.lit(0.0)).alias("volume"))
+        sums.withColumn("_to", F.coalesce(F.date_sub(following, 1), F.col("day"))).withColumnRenamed("day", "_from")
+        .select("*", F.explode(F.sequence("_from", "_to")).alias("day"))
+        .select(*keys, "day", F.when(F.col("day") == F.col("_from"), F.col("volume")).otherwise(F.lit(0.0)).alias("volume"))
     )
 
 

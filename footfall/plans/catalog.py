@@ -9,7 +9,8 @@ from footfall.functions.numbers import round_volume
 from footfall.operators import geo, requests
 from footfall.operators.sizing import join_small
 from footfall.plans import requests as batch
-from footfall.sources.tables import tables_of
+from footfall.schema import HISTORICAL, RECENT
+from footfall.sources.tables import Tables, tables_of
 
 
 def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,28 +47,35 @@ def map_default_picks(spark: SparkSession, folder: str) -> DataFrame:
     return requests.map_default_picks(t.requests, t.sites, t.study_areas)
 
 
+def _requested_feeds(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Both feeds, read only for the days that valid requests ask for."""
+    bounds = batch.date_bounds(t.requests)
+    everything = (None, None)
+    return t.hourly(*bounds.get(RECENT, everything)), t.daily(*bounds.get(HISTORICAL, everything))
+
+
 def request_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded total per valid request and signal."""
     t = tables_of(spark, folder)
-    return batch.request_site_totals(t.requests, t.sites, t.hourly(), t.daily())
+    return batch.request_site_totals(t.requests, t.sites, *_requested_feeds(t))
 
 
 def request_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """Time series per valid request at the request's own unit."""
     t = tables_of(spark, folder)
-    return batch.request_time_series(t.requests, t.sites, t.hourly(), t.daily())
+    return batch.request_time_series(t.requests, t.sites, *_requested_feeds(t))
 
 
 def request_box_plot_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures per valid request and signal at the request's own unit and phase."""
     t = tables_of(spark, folder)
-    return batch.request_box_plot_stats(t.requests, t.sites, t.hourly(), t.daily())
+    return batch.request_box_plot_stats(t.requests, t.sites, *_requested_feeds(t))
 
 
 def request_activity_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Hexagon cells of every valid request's activity map, with volumes and colour classes."""
     t = tables_of(spark, folder)
-    return batch.request_activity_maps(t.requests, t.sites, t.hourly(), t.daily())
+    return batch.request_activity_maps(t.requests, t.sites, *_requested_feeds(t))
 
 
 def request_headlines(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +90,7 @@ def report_request_bundle(spark: SparkSession, folder: str, out: str | None = No
 
     t = tables_of(spark, folder)
     out = out or new_work_dir(spark, "reports")
-    return batch.write_report_bundle(t.requests, t.sites, t.hourly(), t.daily(), out)
+    return batch.write_report_bundle(t.requests, t.sites, *_requested_feeds(t), out)
 
 
 def _area_hourly(spark: SparkSession, folder: str):

@@ -8,6 +8,7 @@ keys.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,6 +44,12 @@ def request_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
     return chosen.join(request_parameters(valid), "request_id")
 
 
+def date_bounds(requests: DataFrame) -> dict[str, tuple[_dt.date, _dt.date]]:
+    """First and last day that the valid requests of each dataset ask for, to bound the scans of the feeds."""
+    spans = valid_requests(requests).groupBy("dataset").agg(F.min("start_date"), F.max("end_date")).collect()
+    return {dataset: (start, end) for dataset, start, end in spans}
+
+
 def materialised_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """:func:`request_targets` computed once into the checkpoint folder.
 

@@ -55,7 +55,8 @@ def ingest_hourly_counts(spark: SparkSession, source: str, target: str, fmt: str
     queries prune whole folders.
     """
     raw = spark.readStream.schema(schema.HOURLY_RAW).format(fmt).load(exact_glob(source))
-    _load(curated_hourly(raw), target, "day")
+    # Placed by day first, so each load writes one file a day, not one per task and day.
+    _load(curated_hourly(raw).repartition("day"), target, "day")
     return read_curated_hourly(spark, target)
 
 

@@ -114,7 +114,7 @@ def read_hourly(
     raw = read_hourly_raw(spark, path, fmt)
     if start is not None:
         raw = raw.where(F.col("ts") >= utc_instant_literal(start))
-    if end is not None:
+    if end is not None and end < _dt.date.max:
         raw = raw.where(F.col("ts") < utc_instant_literal(end + _dt.timedelta(days=1)))
     return hourly_counts(raw)
 

@@ -63,7 +63,7 @@ def start_hourly_feed(
     incremental batch); otherwise the query runs on ``processing_time``.
     """
     raw = read_feed(spark, folder, schema.HOURLY_RAW, pattern, max_files_per_trigger)
-    return start_append(curated_hourly(raw), table, checkpoint, available_now, processing_time, "day")
+    return start_append(curated_hourly(raw).repartition("day"), table, checkpoint, available_now, processing_time, "day")
 
 
 def start_daily_feed(
