@@ -66,7 +66,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(
-    rows: list[np.ndarray], grades: np.ndarray, passes: int = 6, rate: float = 0.3, sparsity: float = 2.0, min_documents: int = 4
+    rows: list[np.ndarray], grades: np.ndarray, passes: int = 12, rate: float = 2.0, sparsity: float = 10.0, min_documents: int = 4
 ) -> Model:
     """Fit by follow-the-regularised-leader steps, whose L1 term leaves chance words without any weight."""
     lengths = np.array([len(r) for r in rows])
