@@ -180,7 +180,8 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 1024, group: int = 20
         number += table.column("part")[0].as_py() << 32
         return table.drop_columns(["part"]).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    # By place in the stored table, so that copies of one row are spread too.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     return cut.withColumn("part", part).groupBy("part").applyInArrow(run, schema)
