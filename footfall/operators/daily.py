@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.sizing import join_aggregate
 
 
 def observed_days(counts: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def forecast(days: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """
     past = days.where(F.col("day") < F.lit(start))
     levels = past.groupBy("signal_id").agg(F.median("volume").alias("level"))
-    ratios = join_aggregate(past, levels, "signal_id").select(
+    ratios = past.join(levels, "signal_id").select(
         F.month("day").alias("month"), F.weekday("day").alias("weekday"), F.try_divide("volume", "level").alias("ratio")
     )
 
@@ -92,6 +91,6 @@ def forecast(days: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
         "*", F.month("day").alias("month"), F.weekday("day").alias("weekday")
     )
     return (
-        join_aggregate(actual, levels, "signal_id").join(usual("month"), "month", "left").join(usual("weekday"), "weekday", "left")
+        actual.join(levels, "signal_id").join(usual("month"), "month", "left").join(usual("weekday"), "weekday", "left")
         .select("signal_id", "day", "volume", F.greatest(expected, F.lit(0.0)).alias("forecast"))
     )

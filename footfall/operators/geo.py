@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import total
 from footfall.functions.time import ntz_literal, ntz_seconds
 from footfall.operators.selection import counts_for_sites, filter_dates
-from footfall.operators.sizing import broadcast_if_bounded
 from footfall.schema import HISTORICAL, RECENT
 
 #: Side of the grid cells, in degrees, used to pair areas with nearby sites.
@@ -80,13 +79,14 @@ def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, grid: float = G
 
     Each area lists the grid cells its bounding box covers and each site its
     own cell; the equi-join on the cell pairs an area only with nearby
-    sites, then the bounding box and the exact ring test decide.  Returns
+    sites, then the bounding box and the exact ring test decide.  The cells
+    carry no rings; each candidate fetches its area's ring once.  Returns
     ``area_id`` plus the catalog columns, one row per area and inside
     catalog row (repeated catalog rows stay repeated).
     """
     outer = areas.select("area_id", F.col("coordinates")[0].alias("ring"))
     boxed = outer.select("area_id", "ring", *_ring_bbox(F.col("ring")))
-    cells = boxed.select(
+    cells = boxed.drop("ring").select(
         "*",
         F.explode(F.sequence(F.floor(F.col("_minx") / grid), F.floor(F.col("_maxx") / grid))).alias("_cx"),
     ).select(
@@ -96,12 +96,11 @@ def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, grid: float = G
     located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "*", F.floor(F.col("lon") / grid).alias("_cx"), F.floor(F.col("lat") / grid).alias("_cy")
     )
-    pairs = located.join(broadcast_if_bounded(cells), ["_cx", "_cy"])
-    inside = pairs.where(
+    candidates = located.join(cells, ["_cx", "_cy"]).where(
         (F.col("lon") > F.col("_minx")) & (F.col("lon") < F.col("_maxx"))
         & (F.col("lat") > F.col("_miny")) & (F.col("lat") < F.col("_maxy"))
-        & point_in_ring(F.col("lon"), F.col("lat"), F.col("ring"))
     )
+    inside = candidates.join(outer, "area_id").where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
     return inside.select("area_id", *sites.columns)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
 from footfall.operators.series import dense_daily_totals, time_series
-from footfall.operators.sizing import join_small
 from footfall.operators.stats import approx_quartiles
 
 
@@ -42,7 +41,7 @@ def member_hour_profile(counts: DataFrame, membership: DataFrame, group: str) ->
     per_address = counts.groupBy(
         "address", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")
     ).agg(F.sum("volume").alias("volume"))
-    joined = join_small(per_address, membership.select(group, "address").distinct(), "address")
+    joined = per_address.join(membership.select(group, "address").distinct(), "address")
     return (
         joined.groupBy(group, "day", "hour").agg(total().alias("volume"))
         .groupBy(group, "hour").agg(round_volume(F.avg("volume")).alias("avg_volume"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.phases import phase_label
 from footfall.functions.time import day_start, ntz_literal
-from footfall.operators.sizing import semi_join
 from footfall.schema import ALL
 
 
@@ -133,7 +132,7 @@ def counts_for_sites(counts: DataFrame, sites: DataFrame) -> DataFrame:
     A left semi join against the distinct addresses: an address listed twice
     in the catalog never multiplies rows, while repeated feed rows stay.
     """
-    return semi_join(counts, sites.select("address"), "address")
+    return counts.join(sites.select("address"), "address", "left_semi").select(*counts.columns)
 
 
 def filter_dates(counts: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:

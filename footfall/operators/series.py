@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import compact_number, rounded_total, total
 from footfall.functions.time import date_label, ntz_text, time_bucket
-from footfall.operators.sizing import join_aggregate
 
 
 def with_bucket(counts: DataFrame, unit: str | Column) -> DataFrame:
@@ -106,7 +105,7 @@ def share_by_site(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return totals.select("signal_id", "volume", F.try_divide("volume", F.nullif(grand, F.lit(0.0))).alias("share"))
     sums = totals.groupBy(*keys).agg(F.sum("volume").alias("_sum"))
     return (
-        join_aggregate(totals, sums, keys)
+        totals.join(sums, keys)
         .select(*keys, "signal_id", "volume", F.try_divide("volume", F.nullif("_sum", F.lit(0.0))).alias("share"))
     )
 
@@ -153,7 +152,7 @@ def trailing_range(series: DataFrame, days: int | None = 7, months: int | None =
         return series.where(F.col("ts") >= cutoff(latest))
     anchors = series.groupBy(*keys).agg(F.max("ts").alias("_latest"))
     return (
-        join_aggregate(series, anchors, keys)
+        series.join(anchors, keys)
         .where(F.col("ts") >= cutoff(F.col("_latest")))
         .drop("_latest")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import round_volume
 from footfall.operators import geo, requests
-from footfall.operators.sizing import join_small
 from footfall.plans import requests as batch
 from footfall.schema import HISTORICAL, RECENT
 from footfall.sources.tables import Tables, tables_of
@@ -93,6 +92,16 @@ def report_request_bundle(spark: SparkSession, folder: str, out: str | None = No
     return batch.write_report_bundle(t.requests, t.sites, *_requested_feeds(t), out)
 
 
+def request_csv_downloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every valid request's CSV downloads and list them with header and number of data lines."""
+    from footfall.plans.request_downloads import write_request_downloads
+    from footfall.sources.storage import new_work_dir
+
+    t = tables_of(spark, folder)
+    out = out or new_work_dir(spark, "request-downloads")
+    return write_request_downloads(t.requests, t.sites, *_requested_feeds(t), out)
+
+
 def _area_hourly(spark: SparkSession, folder: str):
     t = tables_of(spark, folder)
     inside = geo.sites_in_polygon(t.study_areas, t.sites)
@@ -103,7 +112,7 @@ def study_area_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per study area: sites inside it and their rounded total hourly volume."""
     counts, inside = _area_hourly(spark, folder)
     per_address = counts.groupBy("address").agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
-    volumes = join_small(per_address, inside, "address").groupBy("area_id").agg(F.sum("volume").alias("volume"))
+    volumes = per_address.join(inside, "address").groupBy("area_id").agg(F.sum("volume").alias("volume"))
     sites = inside.groupBy("area_id").agg(F.count_distinct("address").alias("sites"))
     return sites.join(volumes, "area_id", "left").select(
         "area_id", "sites", round_volume(F.coalesce("volume", F.lit(0).cast("decimal(28,6)"))).cast("double").alias("volume")

@@ -9,7 +9,8 @@ keys.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +19,9 @@ from footfall.functions.numbers import compact_number
 from footfall.functions.time import day_end
 from footfall.operators import geo, profiles, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
-from footfall.operators.sizing import join_small
 from footfall.plans.parallel import run_all
 from footfall.schema import ALL, HISTORICAL, RECENT
-from footfall.sources.storage import reliable_checkpoint
+from footfall.sources.storage import new_work_dir, reliable_checkpoint
 
 KEY = ["request_id"]
 
@@ -44,6 +44,31 @@ def request_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
     return chosen.join(request_parameters(valid), "request_id")
 
 
+def with_copies(requests: DataFrame) -> DataFrame:
+    """Valid requests with ``answered_as``: the lowest id among those that ask for the same."""
+    content = [c for c in requests.columns if c not in ("request_id", "submitted_at")]
+    return valid_requests(requests).withColumn("answered_as", F.min("request_id").over(Window.partitionBy(*content)))
+
+
+def for_every_copy(answers: DataFrame, asked: DataFrame) -> DataFrame:
+    """Rows answered for distinct requests, given under the id of every equal request in ``asked``."""
+    ids = asked.select(F.col("request_id").alias("_id"), "answered_as")
+    own = [F.col("_id").alias("request_id"), *[c for c in answers.columns if c != "request_id"]]
+    return answers.join(ids, answers["request_id"] == ids["answered_as"]).select(*own)
+
+
+def computed_once(answer: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a batch job on distinct requests only and report its rows under every equal request."""
+
+    @functools.wraps(answer)
+    def run(requests: DataFrame, *tables: DataFrame) -> DataFrame:
+        asked = with_copies(requests)
+        distinct = asked.where(F.col("request_id") == F.col("answered_as")).drop("answered_as")
+        return for_every_copy(answer(distinct, *tables), asked)
+
+    return run
+
+
 def date_bounds(requests: DataFrame) -> dict[str, tuple[_dt.date, _dt.date]]:
     """First and last day that the valid requests of each dataset ask for, to bound the scans of the feeds."""
     spans = valid_requests(requests).groupBy("dataset").agg(F.min("start_date"), F.max("end_date")).collect()
@@ -51,13 +76,14 @@ def date_bounds(requests: DataFrame) -> dict[str, tuple[_dt.date, _dt.date]]:
 
 
 def materialised_targets(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """:func:`request_targets` computed once into the checkpoint folder.
+    """:func:`request_targets` written once under the checkpoint folder and read back.
 
-    The table is small (requests times their addresses); its size check and
-    the join that follows both read the stored rows instead of resolving
-    every selection again.
+    As a stored table it has a known size in bytes, by which Spark decides
+    whether to broadcast it to the feeds.
     """
-    return reliable_checkpoint(request_targets(requests, sites))
+    path = new_work_dir(requests.sparkSession, "targets")
+    request_targets(requests, sites).write.parquet(path)
+    return requests.sparkSession.read.parquet(path)
 
 
 def both_feeds(hourly: DataFrame, daily: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
@@ -91,31 +117,35 @@ def rows_at_unit(targets: DataFrame, feed: DataFrame) -> DataFrame:
 def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows of each request: its addresses, dates and phase.
 
-    The target table (requests times their addresses) is small and is
-    broadcast after a size check, so the feed is read once and never
-    shuffled for the join; aggregates that follow combine map-side before
-    their own shuffle.
+    The target table holds requests times their addresses.  While it is small
+    in bytes Spark broadcasts it, so the feed is read once and not shuffled
+    for the join; aggregates that follow combine map-side before their own
+    shuffle.
     """
-    joined = join_small(feed, targets, ["dataset", "address"])
+    joined = feed.join(targets, ["dataset", "address"])
     return joined.where(
         (F.col("ts") >= F.col("start_ts"))
         & (F.col("ts") < F.col("end_excl"))
         & (F.col("phase_n").isNull() | (F.col("phase") == F.col("phase_n")))
-    ).select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume")
+    ).select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume",
+             *[c for c in ("city", "lat", "lon") if c in feed.columns])
 
 
+@computed_once
 def request_site_totals(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded total volume per valid request and signal over its sites, dates and phase."""
     rows = request_rows(materialised_targets(requests, sites), per_day(both_feeds(hourly, daily)))
     return series.totals_by_site(rows, KEY)
 
 
+@computed_once
 def request_time_series(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded volume per valid request, signal, address and bucket of the request's unit."""
     rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
     return series.time_series(rows, F.col("time_unit"), KEY)
 
 
+@computed_once
 def request_box_plot_stats(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Box-plot figures per valid request and signal, over the request's site table at its own unit."""
     rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
@@ -148,6 +178,7 @@ def map_cells_per_day(feed: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("points"), F.sum("volume").alias("volume"))
 
 
+@computed_once
 def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Hexagon cells of every valid request's activity map, with volumes and six colour classes.
 
@@ -159,7 +190,7 @@ def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFra
         F.coalesce(F.col("phase_n").cast("string"), F.lit(ALL)).alias("phase_choice"),
     )
     cells = map_cells_per_day(both_feeds(hourly, daily, ["city", "lat", "lon"]))
-    shown = join_small(cells, targets, ["dataset", "address", "phase_choice"]).where(
+    shown = cells.join(targets, ["dataset", "address", "phase_choice"]).where(
         (F.col("day") >= F.col("start_date"))
         & ((F.col("day") < F.col("end_date")) | ((F.col("day") == F.col("end_date")) & ~F.col("_last")))
     )
@@ -176,6 +207,7 @@ def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFra
     )
 
 
+@computed_once
 def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily_any_text: DataFrame) -> DataFrame:
     """Headline total and number of sites with data per valid request, raw and compact.
 
@@ -187,7 +219,7 @@ def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame,
     per_address = both_feeds_any(hourly, daily_any_text).groupBy("dataset", "address").agg(
         F.sum("volume").alias("volume")
     )
-    joined = join_small(per_address, targets, ["dataset", "address"])
+    joined = per_address.join(targets, ["dataset", "address"])
     return joined.groupBy("request_id").agg(
         F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total"),
         F.count("address").alias("sites"),
@@ -283,8 +315,11 @@ def write_report_bundle(
     request_targets(requests, sites).write.mode("errorifexists").parquet(f"{out}/sites")
     targets = spark.read.parquet(f"{out}/sites")
     # Request rows feed all seven sections; a reliable checkpoint computes
-    # them once and cuts the lineage back to the feeds.
-    by_hour = reliable_checkpoint(request_rows(targets, both_feeds(hourly, daily)))
+    # them once, for one of each group of equal requests, and cuts the
+    # lineage back to the feeds.
+    asked = with_copies(requests)
+    distinct = asked.where(F.col("request_id") == F.col("answered_as")).select("request_id")
+    by_hour = reliable_checkpoint(request_rows(targets.join(distinct, "request_id", "left_semi"), both_feeds(hourly, daily)))
     by_day = reliable_checkpoint(days_from_hours(by_hour))
     def write_section(name: str, frame: DataFrame) -> DataFrame:
         # Adaptive execution splits the partition of a request with very many rows.
@@ -298,7 +333,7 @@ def write_report_bundle(
 
     # The sections are independent; their writes run side by side.
     counts = run_all([
-        (lambda n=name, f=frame: write_section(n, f))
+        (lambda n=name, f=frame: write_section(n, for_every_copy(f, asked)))
         for name, frame in sections_from_rows(by_hour, by_day).items()
     ])
     tallies = counts[0]
@@ -311,5 +346,3 @@ def write_report_bundle(
     )
     manifest.write.mode("errorifexists").parquet(f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
-
-

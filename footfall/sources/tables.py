@@ -176,7 +176,7 @@ def scan_hourly(
     """Hourly counts of the selected sites' addresses within whole UTC days.
 
     Date bounds reach the scan; the address filter is a semi join against
-    the sites (broadcast after a size check), so a long selection never
+    the sites (broadcast while small), so a long selection never
     becomes a literal list.
     """
     from footfall.operators.selection import counts_for_sites

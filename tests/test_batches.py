@@ -10,6 +10,7 @@ from footfall.functions.phases import parse_phase
 from footfall.operators import network, profiles, requests, selection, series, stats
 from footfall.plans import catalog, dashboard
 from footfall.plans import requests as batch
+from footfall.schema import HISTORICAL, RECENT
 from footfall.sources.tables import Tables
 from tests.test_geo import brute_force_inside
 
@@ -276,3 +277,50 @@ def test_headline_labels(spark, folder_mid):
 
 def test_folders_exist():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+def test_equal_requests_are_answered_once_and_reported_under_each_id(spark, tables):
+    t = tables
+    chosen = t.requests.limit(8)
+    copies = chosen.withColumns({"request_id": F.col("request_id") + 1_000_000, "submitted_at": F.lit(None).cast(chosen.schema["submitted_at"].dataType)})
+    both = chosen.unionByName(copies)
+    asked = batch.with_copies(both)
+    assert asked.where("answered_as >= 1000000").count() == 0 and asked.count() == 2 * batch.with_copies(chosen).count() > 0
+    got = {tuple(r) for r in batch.request_site_totals(both, t.sites, t.hourly(), t.daily()).collect()}
+    first = {r for r in got if r[0] < 1_000_000}
+    assert first and got - first == {(r[0] + 1_000_000, *r[1:]) for r in first}
+
+
+def test_request_downloads_equal_single_downloads(spark, folder_small, tmp_path):
+    from footfall.sources.sinks import write_csv
+
+    def text(path):
+        return "".join(p.read_text() for p in sorted(path.glob("part-*")))
+
+    t, out = Tables(spark, folder_small), tmp_path / "all"
+    listed = {(r["request_id"], r["file"]): r for r in catalog.request_csv_downloads(spark, folder_small, str(out)).collect()}
+    targets = batch.request_targets(t.requests, t.sites)
+    with_sites = {r[0]: r[1] for r in targets.select("request_id", "dataset").distinct().collect()}
+    assert len(listed) == sum(9 if d == RECENT else 8 for d in with_sites.values())
+    for (rid, name), r in listed.items():
+        lines = text(out / f"request_id={rid}" / f"file={name}").splitlines()
+        assert (lines[0], len(lines) - 1) == (r["header"], r["rows"])
+    filled = sorted(r["request_id"] for r in listed.values() if r["file"] == "raw_data.csv" and r["rows"])
+    reqs = {r["request_id"]: r for r in t.requests.collect()}
+    one_phase = next(i for i in filled if reqs[i]["phase"] != "All")
+    historical = next(i for i in filled if with_sites[i] == HISTORICAL)
+    for rid in (one_phase, historical):
+        q = reqs[rid]
+        phase = None if q["phase"] == "All" else int(q["phase"].split()[1])
+        feed = t.hourly() if q["dataset"] == RECENT else t.daily()
+        rows = selection.filter_counts(feed, targets.where(F.col("request_id") == rid), q["start_date"], q["end_date"], phase)
+        table = series.site_table(rows, q["time_unit"], phase)
+        for name, frame, order in [
+            ("raw_data.csv", series.display_table(table), ["ts", "signal_id"]),
+            ("time_series.csv", series.pivot_time_series(table), ["ts"]),
+            ("descriptive_stats.csv", stats.describe_by_site(table), ["signal_id"]),
+            ("totals_by_site.csv", series.totals_by_site(rows), ["signal_id"]),
+        ]:
+            write_csv(frame, str(tmp_path / f"{rid}-{name}"), order)
+            got, want = text(out / f"request_id={rid}" / f"file={name}"), text(tmp_path / f"{rid}-{name}")
+            assert sorted(got.splitlines()) == sorted(want.splitlines()) and got.split("\n")[0] == want.split("\n")[0]

@@ -2,7 +2,6 @@
 
 import pytest
 
-from footfall.operators import sizing
 from footfall.plans import catalog, dashboard, network
 
 JOBS = [
@@ -18,14 +17,13 @@ def collected(df):
 
 
 @pytest.fixture()
-def no_broadcasts(spark, monkeypatch):
+def no_broadcasts(spark):
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "spark.sql.adaptive.skewJoin.enabled"]
     saved = {k: spark.conf.get(k, None) for k in keys}
 
     def apply():
-        monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
         # Treat any partition over 1 KB and twice the median as skewed, so splitting is exercised.
@@ -34,7 +32,6 @@ def no_broadcasts(spark, monkeypatch):
         spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
 
     yield apply
-    monkeypatch.undo()
     for k, v in saved.items():
         if v is None:
             spark.conf.unset(k)
