@@ -114,6 +114,20 @@ def test_language_model(docs, empty, rows, monkeypatch):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_language_model_learns_from_every_word():
+    group = language_model.GROUP
+    symbols = np.tile([0, group, 2 * group], 8)  # eight rows of three words, each of a class of its own
+    weights = language_model.new_weights()
+    language_model.train(weights, symbols, np.arange(0, len(symbols), 3))
+    assert (weights["class_bias"][:3] > 0).all() and (weights["class_bias"][3:] < 0).all()
+
+
+def test_language_model_beats_word_counts_on_held_out_documents(spark, folder_small):
+    scored = language_model.score_documents(spark.read.parquet(f"{folder_small}/documents.parquet")).where("held_out")
+    n, better, score, base = scored.agg(F.count("*"), F.count_if(F.col("score") > F.col("base_score")), F.sum("score"), F.sum("base_score")).first()
+    assert score > base and better > 0.8 * n
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
