@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, tole
     spread = members.withColumn("block", block).withColumn("other", other).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    tasks = max(1, members.count() // 1000)
+    # A member is copied once for each block of its group, so a task holds a few block pairs whatever the group's size.
+    tasks = max(1, (members.agg(F.sum("blocks")).first()[0] or 0) // 1000)
     dealt = sets.dropDuplicates(["own"]).join(spread, "own").withColumn("task", F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks)))
     found = reliable_checkpoint(dealt.groupBy("task").applyInArrow(
         _verify(threshold, matches_needed(threshold, tolerance)), "node bigint, lowest bigint, links bigint"

@@ -90,6 +90,25 @@ def test_near_duplicates(docs, empty, rows):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_large_group_of_near_duplicates_is_compared_in_small_parts(spark, monkeypatch):
+    verify = near_duplicates._verify
+
+    def bounded(*settings):
+        run = verify(*settings)
+
+        def check(table):
+            assert table.num_rows < 5000, "one task holds too many sets"
+            return run(table)
+
+        return check
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    monkeypatch.setattr(near_duplicates, "_verify", bounded)
+    text = " ".join(map(str, range(100)))
+    copies = spark.createDataFrame([(i, f"{text} end{i}") for i in range(600)], "doc_id long, text string")
+    assert {(r.class_id, r.n_links) for r in near_duplicates.near_duplicates(copies).collect()} == {(0, 599)}
+
+
 def test_repeated_lines(spark, empty):
     notice = "all rights reserved by nobody\nno\nwarranty"  # made up for the test
     texts = [(1, f"one\n{notice}"), (2, f"{notice}\ntwo"), (3, "no"), (4, notice), (5, None), (6, "no\nwarranty of any kind at all")]
