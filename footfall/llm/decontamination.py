@@ -29,7 +29,7 @@ class Items(NamedTuple):
     vocabulary: np.ndarray
     numbers: np.ndarray
     bounds: np.ndarray
-    names: list[str]
+    names: list[str | None]
     window: int
 
 
@@ -46,10 +46,10 @@ class Matches(NamedTuple):
 def index_items(benchmark: DataFrame, window: int = 10, max_bytes: int = 256 << 20) -> Items:
     """The benchmark (item_id, text) as numbers, for every task to search with.
 
-    Items without words or without an id can't be reported and are left out.
+    Items without an id are searched too, but have no name to report.
     A benchmark over ``max_bytes`` of text is refused; split it and search with each part.
     """
-    plain = benchmark.where("item_id is not null and text is not null").select(
+    plain = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")
     )
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -142,7 +142,8 @@ def search(column: pa.Array, items: Items) -> Matches:
                 spots, own = array[at][exact] - own[exact], own[exact]
                 hit |= words.covered(len(hit), np.unique(spots), depth)
                 for d, i in np.unique(np.stack([own, item[full][of][exact]]), axis=1).T.tolist():
-                    found[d].add(items.names[i])
+                    if items.names[i] is not None:
+                        found[d].add(items.names[i])
             more = rest > depth
             start, rest, wanted, item, low, high = (x[more] for x in (start, rest, wanted, item, low, high))
     return Matches(split.counts, words.per_document(hit, split.bounds), [sorted(f) for f in found], longest, longest_at)
@@ -156,7 +157,8 @@ def find(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     n_items, items_sha256 (of the sorted, comma-joined item ids),
     contaminated, items, and the longest match with the word it starts at.
     A null text has no words; repeated rows are judged alike; an item id on
-    several items is listed once; without items nothing is contaminated.
+    several items is listed once, and an item without an id counts as a hit
+    but isn't listed; without items nothing is contaminated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index_items(benchmark, window))
 

@@ -175,12 +175,12 @@ def test_decontamination(spark, docs, empty, rows):
     items = [(1, "a b the é a b the x a b the é"), (2, "Snow ☃"), (2, "a A"), (3, None), (None, "b"), (4, "...")]
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     lower = lambda t: re.findall(word, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-    windows = {(str(i), tuple(w[a : a + 4])) for i, t in items if i and (w := lower(t)) for a in range(max(1, len(w) - 3))}
+    windows = {(i and str(i), tuple(w[a : a + 4])) for i, t in items if (w := lower(t)) for a in range(max(1, len(w) - 3))}
     want = Counter()
     for row in rows:
         words = lower(row[1])
         found = [(i, a, len(w)) for i, w in windows for a in range(len(words) - len(w) + 1) if tuple(words[a : a + len(w)]) == w]
-        hit, names = {a + k for _, a, n in found for k in range(n)}, sorted({i for i, _, _ in found})
+        hit, names = {a + k for _, a, n in found for k in range(n)}, sorted({i for i, _, _ in found if i})
         want[row[0], len(words), len(hit), len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), bool(hit)] += 1
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert Counter(tuple(r)[:6] for r in decontamination.find(docs, benchmark, 4).collect()) == want
