@@ -24,7 +24,10 @@ SCHEMA = (
     "payload_digest string, block_digest string, content_length bigint, problem string, record binary"
 )
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<head\b.*?(?=<body\b|</head\s*>|\Z)", re.S | re.I)
+_UNSEEN = r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\%d\s*>|\Z)"
+#: The end tag of a head may be missing; the first text or tag that can't stand in a head then ends it.
+_HEAD = rf"<head\b[^>]*>(?:\s|{_UNSEEN % 2}|<title\b.*?(?:</title\s*>|(?=<body\b|</head\s*>)|\Z)|</?(?:meta|link|base)\b[^>]*>|<[!?][^>]*>)*+"
+_HIDDEN = re.compile(rf"{_UNSEEN % 1}|{_HEAD}", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|blockquote|pre|hr|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)

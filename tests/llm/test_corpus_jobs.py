@@ -223,3 +223,9 @@ def test_web_derivatives(spark):
     headers, text = warc.read_record(bytes(conversion.record))
     assert text == b"Hi you\nc" and headers["warc-block-digest"] == warc.digest(text)
     assert b"outlink: http://e.test/c\r\n" in warc.read_record(bytes(metadata.record))[1]
+
+
+@pytest.mark.parametrize("start", ["<p>Hello", "Hello", "</head>Hello", "<body>Hello", "</head><body><p>Hello"])
+def test_a_head_ends_where_the_text_begins(start):
+    head = "<head lang=en>\n<meta charset=utf-8><!-- x --><title>T <b></title><script>'<body>'</script><style>p {}</style><link href=x>"
+    assert warc.plain_text(f"<html>{head}{start}</html>") == "Hello"
