@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import (
     decontamination, language_model, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, token_counts,
+    whitening,
 )
 
 
@@ -66,3 +67,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without later copies of repeated line runs."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four leading whitened components."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
