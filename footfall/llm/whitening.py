@@ -49,30 +49,45 @@ class Whitening(NamedTuple):
 
 
 def secular_roots(d: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Roots of ``1 + sum(z**2 / (d - x))`` for rising, distinct ``d``: the pole nearest to each, and the distance from it."""
-    square = z * z
+    """Roots of ``1 + sum(z**2 / (d - x))`` for rising, distinct ``d``: the pole nearest to each, and the distance from it.
+
+    All roots are sought at once.  A step solves the function's two-pole
+    model around each root, or halves the root's bracket where the model
+    leaves it.
+    """
+    square, n = z * z, len(d)
     right = np.append(d[1:], d[-1] + square.sum())
     half = (right - d) / 2
     nearer_left = 1 + (square / (d - (d + half)[:, None])).sum(1) >= 0
     nearer_left[-1] = True
-    pole = np.where(nearer_left, np.arange(len(d)), np.minimum(np.arange(len(d)) + 1, len(d) - 1))
+    pole = np.where(nearer_left, np.arange(n), np.minimum(np.arange(n) + 1, n - 1))
     low, high = np.where(nearer_left, 0, -half), np.where(nearer_left, half, 0)
     high[-1] = 2 * half[-1]
-    gaps = d - d[pole][:, None]
+    gaps, lower = d - d[pole][:, None], np.tri(n)
+    to_left, to_right = d - d[pole], right - d[pole]
     at = (low + high) / 2
     for _ in range(100):
-        parts = square / (gaps - at[:, None])
+        near = 1 / (gaps - at[:, None])
+        parts = square * near
         value = 1 + parts.sum(1)
+        slopes = parts * near
+        below = np.einsum("ij,ij->i", slopes, lower)
+        above = slopes.sum(1) - below
+        found = np.abs(value) <= EPS * n * (1 + np.abs(parts).sum(1))
         low, high = np.where(value < 0, at, low), np.where(value < 0, high, at)
-        # Times the distance from its pole, the function is smooth enough for Newton's steps.
-        slope = value + at * (parts / (gaps - at[:, None])).sum(1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            after = at - at * value / slope
+        left, beyond = to_left - at, to_right - at
+        with np.errstate(all="ignore"):
+            a, b, c = (left + beyond) * value - left * beyond * (below + above), left * beyond * value, value - left * below - beyond * above
+            root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
+            step = np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
+            # Beyond the last value there is one pole only.
+            step[-1] = left[-1] + below[-1] * left[-1] ** 2 / (value[-1] - left[-1] * below[-1])
+        after = at + step
         after = np.where((after > low) & (after < high), after, (low + high) / 2)
-        done = np.abs(after - at) <= 4 * EPS * np.abs(after)
-        at = after
-        if done.all():
+        found |= np.abs(after - at) <= 4 * EPS * np.abs(at)
+        if found.all():
             break
+        at = np.where(found, at, after)
     return pole, at
 
 
