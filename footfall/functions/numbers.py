@@ -15,15 +15,32 @@ def total(volume: Column | str = "volume") -> Column:
     return F.coalesce(F.sum(_col(volume)), F.lit(0.0))
 
 
+def _infinite(volume: Column) -> Column:
+    return F.abs(volume.cast("double")) == float("inf")
+
+
+def exact_volume(volume: Column | str = "volume") -> Column:
+    """A volume as an exact decimal (six places), for sums that are stored and added up again.
+
+    Decimals have no infinity, so an infinite volume raises an error rather
+    than vanish from the sums.
+    """
+    v = _col(volume)
+    return F.when(_infinite(v), F.raise_error(F.lit("infinite volume"))).otherwise(v.cast("decimal(28,6)"))
+
+
 def rounded_total(volume: Column | str = "volume") -> Column:
     """Sum of volumes rounded half to even to a whole number; all-null gives 0.
 
     Volumes are summed as exact decimals (six places), so the rounding does
     not depend on the order in which partitions are added up: a sum that is
-    exactly a half always goes to the even neighbour.
+    exactly a half always goes to the even neighbour.  With an infinite
+    volume the sum is infinite, and NaN if both signs occur.
     """
-    exact = F.sum(_col(volume).cast("decimal(28,6)"))
-    return F.bround(F.coalesce(exact, F.lit(0).cast("decimal(28,6)")), 0).cast("double")
+    v = _col(volume)
+    exact = F.sum(F.when(~_infinite(v), v.cast("decimal(28,6)")))
+    infinite = F.sum(F.when(_infinite(v), v.cast("double")))
+    return F.coalesce(infinite, F.bround(F.coalesce(exact, F.lit(0).cast("decimal(28,6)")), 0).cast("double"))
 
 
 def round_volume(x: Column | str) -> Column:

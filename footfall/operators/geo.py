@@ -11,16 +11,18 @@ import datetime as _dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total
+from footfall.functions.numbers import exact_volume, total
 from footfall.functions.time import ntz_literal, ntz_seconds
 from footfall.operators.selection import counts_for_sites, filter_dates
+from footfall.operators.stats import quantile_points
 from footfall.schema import HISTORICAL, RECENT
+from footfall.sources.storage import reliable_checkpoint
 
-#: Side of the grid cells, in degrees, used to pair areas with nearby sites.
-GRID_DEGREES = 0.05
+#: How often the cells along an area's border are quartered.
+COVER_DEPTH = 4
 
 
 def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
@@ -67,46 +69,87 @@ def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
     ) & lon.isNotNull() & lat.isNotNull()
 
 
-def _ring_bbox(ring: Column) -> list[Column]:
-    xs = F.transform(ring, lambda p: p[0])
-    ys = F.transform(ring, lambda p: p[1])
-    return [F.array_min(xs).alias("_minx"), F.array_max(xs).alias("_maxx"),
-            F.array_min(ys).alias("_miny"), F.array_max(ys).alias("_maxy")]
+def _touches(ring: Column, west: Column, south: Column, side: Column) -> Column:
+    """False when no edge of the ring meets the square; near misses count as meeting it."""
+
+    def meets(i: Column) -> Column:
+        (ax, ay), (bx, by) = ((ring[k][0], ring[k][1]) for k in (i, i + 1))
+        near = (
+            (F.least(ax, bx) <= west + side) & (F.greatest(ax, bx) >= west)
+            & (F.least(ay, by) <= south + side) & (F.greatest(ay, by) >= south)
+        )
+        # The square is clear of the edge's line when all four corners lie well on one side of it.
+        corners = [(bx - ax) * (south + dy - ay) - (west + dx - ax) * (by - ay) for dx in (F.lit(0.0), side) for dy in (F.lit(0.0), side)]
+        slack = F.lit(1e-9) * (F.abs(bx - ax) + F.abs(by - ay))
+        return near & (F.least(*corners) <= slack) & (F.greatest(*corners) >= -slack)
+
+    return F.exists(F.sequence(F.lit(0), F.size(ring) - 2), meets)
 
 
-def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, grid: float = GRID_DEGREES) -> DataFrame:
+def area_cells(areas: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
+    """Square cells that cover each area's outer ring: large ones inside it and small ones along its border.
+
+    A cell is ``2**scale`` degrees wide and numbered ``x``, ``y`` from 0
+    degrees.  An area starts with at most nine cells of about half its size;
+    those on the border are quartered ``depth`` times.  So the number of
+    cells depends on the shape of an area, not on its size.  Every point of
+    an ``inner`` cell lies inside the ring.
+    """
+    ring = F.col("ring")
+    cells = areas.select("area_id", F.col("coordinates")[0].alias("ring")).where(F.size("ring") >= 4)
+    bounds = {name: pick(F.transform(ring, lambda p: p[axis])) for name, pick, axis in
+              (("west", F.array_min, 0), ("east", F.array_max, 0), ("south", F.array_min, 1), ("north", F.array_max, 1))}
+    cells = cells.withColumns(bounds).where("east > west and north > south")
+    cells = cells.withColumn("scale", F.ceil(F.log2(F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")))).cast("int") - 1)
+    side = F.pow(F.lit(2.0), F.col("scale"))
+    span = lambda low, high: F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side))
+    square = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    cells = cells.withColumn("open", F.flatten(F.transform(span("west", "east"), lambda x: F.transform(span("south", "north"), lambda y: square(x, y)))))
+    for k in range(depth + 1):
+        width = F.pow(F.lit(2.0), F.col("scale") - k)
+
+        def seen(c: Column) -> Column:
+            west, south = c["x"] * width, c["y"] * width
+            border = _touches(ring, west, south, width)
+            inner = ~border & point_in_ring(west + width / 2, south + width / 2, ring)
+            return F.struct(c["x"].alias("x"), c["y"].alias("y"), border.alias("border"), inner.alias("inner"))
+
+        cells = cells.withColumn(f"seen{k}", F.transform("open", seen))
+        quarters = lambda c: F.array(*[square(2 * c["x"] + dx, 2 * c["y"] + dy) for dx in (0, 1) for dy in (0, 1)])
+        cells = cells.withColumn("open", F.flatten(F.transform(F.filter(f"seen{k}", lambda c: c["border"]), quarters)))
+    levels = [
+        F.transform(F.filter(f"seen{k}", lambda c: c["inner"] | (c["border"] if k == depth else F.lit(False))),
+                    lambda c: F.struct((F.col("scale") - k).alias("scale"), c["x"].alias("x"), c["y"].alias("y"), c["inner"].alias("inner")))
+        for k in range(depth + 1)
+    ]
+    return cells.select("area_id", F.inline(F.concat(*levels)))
+
+
+def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
     """Catalog rows strictly inside each area's outer ring (holes ignored).
 
-    Each area lists the grid cells its bounding box covers and each site its
-    own cell; the equi-join on the cell pairs an area only with nearby
-    sites, then the bounding box and the exact ring test decide.  The cells
-    carry no rings; each candidate fetches its area's ring once.  Returns
-    ``area_id`` plus the catalog columns, one row per area and inside
-    catalog row (repeated catalog rows stay repeated).
+    An equi-join pairs each site with the areas that have a cell around it
+    (see :func:`area_cells`).  In an inner cell that settles it; along the
+    border the exact ring test decides.  The cells carry no rings; each
+    candidate fetches its area's ring once.  Returns ``area_id`` plus the
+    catalog columns, one row per area and inside catalog row (repeated
+    catalog rows stay repeated).
     """
-    outer = areas.select("area_id", F.col("coordinates")[0].alias("ring"))
-    boxed = outer.select("area_id", "ring", *_ring_bbox(F.col("ring")))
-    cells = boxed.drop("ring").select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_minx") / grid), F.floor(F.col("_maxx") / grid))).alias("_cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("_miny") / grid), F.floor(F.col("_maxy") / grid))).alias("_cy"),
-    )
-    located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "*", F.floor(F.col("lon") / grid).alias("_cx"), F.floor(F.col("lat") / grid).alias("_cy")
-    )
-    candidates = located.join(cells, ["_cx", "_cy"]).where(
-        (F.col("lon") > F.col("_minx")) & (F.col("lon") < F.col("_maxx"))
-        & (F.col("lat") > F.col("_miny")) & (F.col("lat") < F.col("_maxy"))
-    )
-    inside = candidates.join(outer, "area_id").where(point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
+    cells = area_cells(areas, depth)
+    # A few dozen cell sizes at most, from metres to the whole globe.
+    scales = sorted(r[0] for r in cells.select("scale").distinct().collect())
+    located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("scale", F.explode(F.array(*map(F.lit, scales)).cast("array<int>")))
+    width = F.pow(F.lit(2.0), F.col("scale"))
+    located = located.withColumns({"x": F.floor(F.col("lon") / width), "y": F.floor(F.col("lat") / width)})
+    rings = areas.select("area_id", F.col("coordinates")[0].alias("ring"))
+    near = located.join(cells, ["scale", "x", "y"]).join(rings, "area_id")
+    inside = near.where(F.col("inner") | point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
     return inside.select("area_id", *sites.columns)
 
 
-def sites_in_polygon(areas: DataFrame, sites: DataFrame, grid: float = GRID_DEGREES) -> DataFrame:
+def sites_in_polygon(areas: DataFrame, sites: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
     """Distinct ``(area_id, address)`` pairs of catalog addresses strictly inside each area."""
-    return catalog_rows_in_polygons(areas, sites, grid).select("area_id", "address").distinct()
+    return catalog_rows_in_polygons(areas, sites, depth).select("area_id", "address").distinct()
 
 
 def filter_map_rows(
@@ -189,7 +232,7 @@ def hex_bins(points: DataFrame, lat0: float = 39.5, lon0: float = -111.5, radius
         .agg(
             F.count(F.lit(1)).alias("points"),
             # An exact sum: a cell keeps its colour class whatever order its points arrive in.
-            F.sum(F.col("volume").cast("decimal(28,6)")).cast("double").alias("volume"),
+            F.sum(exact_volume("volume")).cast("double").alias("volume"),
             F.avg("volume").alias("mean_volume"),
         )
     )
@@ -216,7 +259,9 @@ def quantile_classes(cells: DataFrame, measure: str = "volume", probs: Sequence[
     number of cut points at or below its value, so equal values share a
     class.  The cut points are one scalar subquery, never a join.
     """
-    cuts = cells.select(F.percentile(F.col(measure), F.array(*[F.lit(p) for p in probs]))).scalar()
+    # The cut points and the classes are two passes over the same cells.
+    cells = reliable_checkpoint(cells)
+    cuts = quantile_points(cells, measure, probs).scalar()
     return cells.select("q", "r", measure, _classify(cuts, len(probs), measure).alias("class"))
 
 
@@ -236,35 +281,39 @@ def approx_quantile_classes(
 def map_time_frames(
     points: DataFrame,
     start: _dt.datetime | _dt.date,
-    step_hours: int = 6,
-    window_hours: int = 24,
+    step_hours: float = 6,
+    window_hours: float = 24,
 ) -> DataFrame:
     """Totals per signal in sliding frames ``[start + k * step, + window)``, k = 0, 1, ...
 
-    Points are first summed per signal and step slot, then each slot is
-    copied to the ``window / step`` frames that contain it, so the copies
-    are of aggregates, not of rows.
+    Points are first summed per signal and slot, the longest time that
+    divides both step and window.  A frame's total is the running total at
+    its end less the one at its start, so any step and window cost the same.
     """
-    if window_hours % step_hours:
-        raise ValueError("window_hours must be a multiple of step_hours")
-    per_frame = window_hours // step_hours
+    step, window = round(step_hours * 3600), round(window_hours * 3600)
+    if step <= 0 or window <= 0:
+        raise ValueError("step and window must be at least a second")
+    width = math.gcd(step, window)
+    step, window = step // width, window // width
     origin = ntz_literal(start)
-    step_s = step_hours * 3_600
-    offset = ntz_seconds("ts") - ntz_seconds(origin)
+    slot = F.floor((ntz_seconds("ts") - ntz_seconds(origin)) / F.lit(width))
     slots = (
         points.where(F.col("ts") >= origin)
-        .groupBy("signal_id", F.floor(offset / F.lit(step_s)).alias("_slot"))
-        .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("points"))
-    )
-    frames = slots.select(
-        "signal_id", "volume", "points",
-        F.explode(F.sequence(F.greatest(F.col("_slot") - (per_frame - 1), F.lit(0)), F.col("_slot"))).alias("_k"),
+        .groupBy("signal_id", slot.alias("at"))
+        .agg(F.sum(exact_volume("volume")).alias("volume"), F.count(F.lit(1)).alias("points"))
     )
+    # The frames that may hold points: from the first that reaches a signal's first slot to the last before its end.
+    first = F.greatest(F.floor((F.min("at") - window) / F.lit(step)) + 1, F.lit(0))
+    frames = slots.groupBy("signal_id").agg(first.alias("first"), F.floor(F.max("at") / F.lit(step)).alias("last"))
+    frames = frames.where("first <= last").select("signal_id", F.explode(F.sequence("first", "last")).alias("k"))
+    rows = slots.unionByName(frames.withColumn("at", F.col("k") * step), allowMissingColumns=True)
+    timeline = Window.partitionBy("signal_id").orderBy("at")
+    before, until = (timeline.rangeBetween(Window.unboundedPreceding, end) for end in (-1, window - 1))
+    within = lambda c: F.coalesce(F.sum(c).over(until), F.lit(0)) - F.coalesce(F.sum(c).over(before), F.lit(0))
+    # Sums skip missing volumes; a frame without any has none itself.
+    counted = F.count("volume").over(until) - F.count("volume").over(before)
     return (
-        frames.groupBy("_k", "signal_id")
-        .agg(F.sum("volume").alias("volume"), F.sum("points").alias("points"))
-        .select(
-            F.timestamp_add("HOUR", F.col("_k") * step_hours, origin).alias("frame_start"),
-            "signal_id", "volume", "points",
-        )
+        rows.select("signal_id", "k", F.when(counted > 0, within("volume").cast("double")).alias("volume"), within("points").alias("points"))
+        .where("k is not null and points > 0")
+        .select(F.timestamp_add("SECOND", F.col("k") * step * width, origin).alias("frame_start"), "signal_id", "volume", "points")
     )

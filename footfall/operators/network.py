@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, round_volume, rounded_total, total
+from footfall.functions.numbers import compact_number, exact_volume, round_volume, rounded_total, total
 from footfall.operators.series import dense_daily_totals, time_series
 from footfall.operators.stats import approx_quartiles
 
@@ -17,7 +17,7 @@ def city_daily_totals(counts: DataFrame) -> DataFrame:
     per_signal = (
         counts.where(F.col("city").isNotNull())
         .groupBy("city", F.to_date("ts").alias("day"), "signal_id")
-        .agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
+        .agg(F.sum(exact_volume("volume")).alias("volume"))
     )
     return per_signal.groupBy("city", "day").agg(
         rounded_total().alias("volume"),
@@ -70,7 +70,7 @@ def site_year_over_year(counts: DataFrame) -> DataFrame:
     """Rounded yearly volume and days with data per signal, with the change on the previous year."""
     # Summing per day first makes the day count a plain count and keeps sums exact.
     per_day = counts.groupBy("signal_id", F.to_date("ts").alias("day")).agg(
-        F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")
+        F.sum(exact_volume("volume")).alias("volume")
     )
     yearly = per_day.groupBy("signal_id", F.year("day").alias("year")).agg(
         rounded_total().alias("volume"),

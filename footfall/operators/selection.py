@@ -176,9 +176,9 @@ def phase_options(counts: DataFrame) -> DataFrame:
     return first.unionByName(ranked)
 
 
-def time_extent(counts: DataFrame) -> DataFrame:
-    """First and last ``ts`` and their dates: the default date range."""
-    return counts.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).select(
+def time_extent(spans: DataFrame) -> DataFrame:
+    """Earliest ``first_ts``, latest ``last_ts`` and their dates: the default date range."""
+    return spans.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")).select(
         "first_ts", "last_ts",
         F.to_date("first_ts").alias("first_day"), F.to_date("last_ts").alias("last_day"),
     )

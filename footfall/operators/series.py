@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number, rounded_total, total
+from footfall.functions.numbers import compact_number, exact_volume, rounded_total, total
 from footfall.functions.time import date_label, ntz_text, time_bucket
 
 
@@ -62,7 +62,7 @@ def site_table(
     # Raw rows are hashed down to one per signal and bucket first; picking
     # attributes needs a sort, which then only sees that small result.
     by_signal = with_bucket(counts, unit).groupBy(*keys, "address", "bucket", "signal_id", *attributes).agg(
-        F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")
+        F.min("ts").alias("ts"), F.sum(exact_volume("volume")).alias("volume")
     )
     grouped = (
         by_signal.groupBy(*keys, "address", "bucket")
@@ -128,6 +128,12 @@ def pivot_time_series(site_rows: DataFrame, signal_ids: Sequence[int] | None = N
     )
 
 
+def _cutoff(latest: Column, days: int | None, months: int | None) -> Column:
+    if months is not None:
+        return F.timestamp_add("MONTH", F.lit(-months), latest)
+    return F.timestamp_add("HOUR", F.lit(-24 * days), latest)
+
+
 def trailing_range(series: DataFrame, days: int | None = 7, months: int | None = None,
                    keys: Sequence[str] = ()) -> DataFrame:
     """Series rows within a trailing span of the latest bucket present (inclusive).
@@ -141,23 +147,30 @@ def trailing_range(series: DataFrame, days: int | None = 7, months: int | None =
     keys = list(keys)
     if days is None and months is None:
         return series
-
-    def cutoff(latest: Column) -> Column:
-        if months is not None:
-            return F.timestamp_add("MONTH", F.lit(-months), latest)
-        return F.timestamp_add("HOUR", F.lit(-24 * days), latest)
-
     if not keys:
         latest = series.select(F.max("ts")).scalar()
-        return series.where(F.col("ts") >= cutoff(latest))
+        return series.where(F.col("ts") >= _cutoff(latest, days, months))
     anchors = series.groupBy(*keys).agg(F.max("ts").alias("_latest"))
     return (
         series.join(anchors, keys)
-        .where(F.col("ts") >= cutoff(F.col("_latest")))
+        .where(F.col("ts") >= _cutoff(F.col("_latest"), days, months))
         .drop("_latest")
     )
 
 
+def trailing_rows(counts: DataFrame, spans: DataFrame, days: int | None = 7, months: int | None = None) -> DataFrame:
+    """Count rows that an hourly series shows in its trailing span (see :func:`trailing_range`).
+
+    ``spans`` tells when the same selection has rows (``last_ts``).  The
+    latest hour comes from there, so only rows from the cut-off on are
+    summed into a series afterwards.
+    """
+    if days is None and months is None:
+        return counts
+    latest = time_bucket(spans.select(F.max("last_ts")).scalar(), "Hour")
+    return counts.where(F.col("ts") >= _cutoff(latest, days, months))
+
+
 def daily_sums(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Sum per key and UTC date of the rows present (nulls skipped, all-null gives 0)."""
     keys = list(keys)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import round_volume
+from footfall.functions.numbers import exact_volume, round_volume
 from footfall.operators import geo, requests
 from footfall.plans import requests as batch
 from footfall.schema import HISTORICAL, RECENT
-from footfall.sources.tables import Tables, tables_of
+from footfall.sources.tables import CuratedTables, Tables, tables_of
 
 
 def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,8 @@ def _requested_feeds(t: Tables) -> tuple[DataFrame, DataFrame]:
 def request_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded total per valid request and signal."""
     t = tables_of(spark, folder)
+    if isinstance(t, CuratedTables) and t.summarised:
+        return batch.request_site_totals_from_days(t.requests, t.sites, t.hourly_days(), t.daily())
     return batch.request_site_totals(t.requests, t.sites, *_requested_feeds(t))
 
 
@@ -111,7 +113,7 @@ def _area_hourly(spark: SparkSession, folder: str):
 def study_area_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per study area: sites inside it and their rounded total hourly volume."""
     counts, inside = _area_hourly(spark, folder)
-    per_address = counts.groupBy("address").agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
+    per_address = counts.groupBy("address").agg(F.sum(exact_volume("volume")).alias("volume"))
     volumes = per_address.join(inside, "address").groupBy("area_id").agg(F.sum("volume").alias("volume"))
     sites = inside.groupBy("area_id").agg(F.count_distinct("address").alias("sites"))
     return sites.join(volumes, "area_id", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import coerce_numeric as coerce_numeric_col
 from footfall.functions.numbers import decimal_text, integer_text
+from footfall.functions.time import day_end, ntz_literal
 from footfall.operators import geo, profiles, selection, series, stats
 from footfall.schema import RECENT, REPORT_REQUESTS, Selection
 from footfall.sources.storage import reliable_checkpoint
@@ -46,8 +47,14 @@ def selected_rows(
 ) -> DataFrame:
     """Hourly rows of the selected county's sites, dates (both included) and phase."""
     t = tables_of(spark, folder)
-    rows = t.hourly(start, end)
-    return selection.filter_counts(rows, selection.sites_in_county(t.sites, county), start, end, phase)
+    rows = t.hourly_at(selection.sites_in_county(t.sites, county), start, end)
+    return selection.filter_counts(rows, None, start, end, phase)
+
+
+def selected_spans(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
+    """When the county's sites have hourly rows, by signal and phase, from the day summary where one is kept."""
+    t = tables_of(spark, folder)
+    return selection.counts_for_sites(t.hourly_spans(), selection.sites_in_county(t.sites, county))
 
 
 def historical_rows(
@@ -72,8 +79,11 @@ def rows_for(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
     sel.validate()
     t = tables_of(spark, folder)
     sites = selection.resolve_selection(t.sites, sel.areas, sel.addresses)
-    feed = t.hourly(sel.start, sel.end) if sel.dataset == RECENT else t.daily(sel.start, sel.end)
-    return selection.filter_counts(feed, sites, sel.start, sel.end, sel.phase_number)
+    if sel.dataset == RECENT:
+        rows = t.hourly_at(sites, sel.start, sel.end)
+    else:
+        rows = selection.counts_for_sites(t.daily(sel.start, sel.end), sites)
+    return selection.filter_counts(rows, None, sel.start, sel.end, sel.phase_number)
 
 
 # Selection and filters ---------------------------------------------------------------
@@ -93,17 +103,17 @@ def filter_counts(spark: SparkSession, folder: str, county: str = COUNTY,
 
 def time_extent(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
     """First and last hour of the county's sites, at any time and phase."""
-    return selection.time_extent(selected_rows(spark, folder, county, None, None))
+    return selection.time_extent(selected_spans(spark, folder, county))
 
 
 def distinct_signals(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
     """Signal ids with hourly rows at the county's sites."""
-    return selection.distinct_signals(selected_rows(spark, folder, county, None, None))
+    return selection.distinct_signals(selected_spans(spark, folder, county))
 
 
 def phase_options(spark: SparkSession, folder: str, county: str = COUNTY) -> DataFrame:
     """Phase choices for the county's sites: All, then each phase present in numeric order."""
-    return selection.phase_options(selected_rows(spark, folder, county, None, None))
+    return selection.phase_options(selected_spans(spark, folder, county))
 
 
 def sites_in_areas(spark: SparkSession, folder: str, areas: Sequence[str] = ("Juniper", "Copper Flats")) -> DataFrame:
@@ -173,7 +183,8 @@ def pivot_time_series(spark: SparkSession, folder: str, unit: str = "Day") -> Da
 
 def trailing_range(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """The hourly series of the selection cut to its last seven days."""
-    return series.trailing_range(series.time_series(selected_rows(spark, folder), "Hour"), days)
+    spans = selected_spans(spark, folder).where((F.col("first_ts") >= ntz_literal(START)) & (F.col("last_ts") <= day_end(F.lit(END))))
+    return series.time_series(series.trailing_rows(selected_rows(spark, folder), spans, days), "Hour")
 
 
 def dense_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import ingest, sinks
 from footfall.sources.storage import new_work_dir
-from footfall.sources.tables import DAILY, HOURLY, LIVE, SITES, table_stream_path, tables_of
-from footfall.streaming import feeds, live, totals
+from footfall.sources.tables import DAILY, HOURLY, HOURLY_DAYS, LIVE, SITES, table_stream_path, tables_of
+from footfall.streaming import feeds, live, summaries, totals
 
 
 def _stream_source(spark: SparkSession, folder, name: str) -> str:
@@ -47,6 +47,14 @@ def hourly_feed_stream(spark: SparkSession, folder: str, out: str | None = None)
     return ingest.read_curated_hourly(spark, table)
 
 
+def summarise_hourly_days(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows, volume and first and last time of every site and day of the hourly feed, kept current as files arrive."""
+    out = out or new_work_dir(spark, "hourly-days")
+    table = f"{out}/{HOURLY_DAYS}"
+    summaries.start_day_summary(spark, _stream_source(spark, folder, HOURLY), table, f"{out}/_{HOURLY_DAYS}_checkpoint").awaitTermination()
+    return summaries.read_day_summary(spark, table)
+
+
 def daily_feed_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the daily feed into the curated table and quarantine until caught up; return the table."""
     out = out or new_work_dir(spark, "daily-stream")

@@ -15,9 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import compact_number
+from footfall.functions.numbers import compact_number, exact_volume
 from footfall.functions.time import day_end
-from footfall.operators import geo, profiles, series, stats
+from footfall.operators import geo, profiles, running, series, stats
 from footfall.operators.requests import request_parameters, resolve_selection, valid_requests
 from footfall.plans.parallel import run_all
 from footfall.schema import ALL, HISTORICAL, RECENT
@@ -95,23 +95,33 @@ def both_feeds(hourly: DataFrame, daily: DataFrame, attributes: Sequence[str] =
     )
 
 
+def requested(feed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Feed rows at addresses that any request selects."""
+    return feed.join(targets.select("dataset", "address").distinct(), ["dataset", "address"], "left_semi")
+
+
 def per_day(feed: DataFrame) -> DataFrame:
     """Both feeds summed per signal, address, phase and day, keeping each day's earliest time as ``ts``.
 
-    Requests cover whole days, so only those that need hours have to meet the raw rows.
+    Requests cover whole days, so only those that need hours have to meet the
+    raw rows.  City and position, where the feed has them, stay apart.
     """
-    keys = ["dataset", "signal_id", "address", "phase"]
+    keys = [c for c in feed.columns if c not in ("ts", "volume")]
     return (
         feed.groupBy(*keys, F.to_date("ts").alias("_day"))
-        .agg(F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume")).drop("_day")
+        .agg(F.min("ts").alias("ts"), F.sum(exact_volume("volume")).alias("volume")).drop("_day")
     )
 
 
-def rows_at_unit(targets: DataFrame, feed: DataFrame) -> DataFrame:
-    """Request rows as fine as each request's unit needs: raw rows for Hour, daily sums for the others."""
+def rows_at_unit(targets: DataFrame, feed: DataFrame, by_day: DataFrame | None = None) -> DataFrame:
+    """Request rows as fine as each request's unit needs: raw rows for Hour, daily sums for the others.
+
+    ``by_day`` holds the daily sums of every request when they are already at hand.
+    """
+    by_day = request_rows(targets, per_day(feed)) if by_day is None else by_day
     hours = request_rows(targets.where(F.col("time_unit") == "Hour"), feed)
-    days = request_rows(targets.where(F.col("time_unit") != "Hour"), per_day(feed))
-    return hours.withColumn("volume", F.col("volume").cast("decimal(38,6)")).unionByName(days)
+    days = by_day.where(F.col("time_unit") != "Hour")
+    return hours.withColumn("volume", exact_volume("volume").cast("decimal(38,6)")).unionByName(days)
 
 
 def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
@@ -126,29 +136,46 @@ def request_rows(targets: DataFrame, feed: DataFrame) -> DataFrame:
     return joined.where(
         (F.col("ts") >= F.col("start_ts"))
         & (F.col("ts") < F.col("end_excl"))
-        & (F.col("phase_n").isNull() | (F.col("phase") == F.col("phase_n")))
+        & (F.col("all_phases") | (F.col("phase") == F.col("phase_n")))
     ).select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume",
              *[c for c in ("city", "lat", "lon") if c in feed.columns])
 
 
+def totals_within(targets: DataFrame, totals: DataFrame) -> DataFrame:
+    """Rounded total per request and signal, each the difference of two lookups in running totals per ``dataset``."""
+    asked = targets.select("request_id", "dataset", "address", "start_date", "end_date", "all_phases", "phase_n")
+    chosen = totals.join(asked, ["dataset", "address"]).where(F.col("all_phases") | (F.col("phase") == F.col("phase_n")))
+    return series.totals_by_site(running.within(chosen, F.col("start_date"), F.col("end_date")), KEY)
+
+
 @computed_once
 def request_site_totals(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded total volume per valid request and signal over its sites, dates and phase."""
-    rows = request_rows(materialised_targets(requests, sites), per_day(both_feeds(hourly, daily)))
-    return series.totals_by_site(rows, KEY)
+    targets = materialised_targets(requests, sites)
+    summary = running.day_summary(requested(both_feeds(hourly, daily), targets), ["dataset"])
+    return totals_within(targets, running.running_totals(summary, ["dataset"]))
+
+
+@computed_once
+def request_site_totals_from_days(requests: DataFrame, sites: DataFrame, hourly_days: DataFrame, daily: DataFrame) -> DataFrame:
+    """:func:`request_site_totals` from the hourly feed's day summary instead of the feed."""
+    targets = materialised_targets(requests, sites)
+    summary = hourly_days.withColumn("dataset", F.lit(RECENT)).unionByName(running.day_summary(daily.withColumn("dataset", F.lit(HISTORICAL)), ["dataset"]))
+    return totals_within(targets, running.running_totals(requested(summary, targets), ["dataset"]))
 
 
 @computed_once
 def request_time_series(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Rounded volume per valid request, signal, address and bucket of the request's unit."""
-    rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
-    return series.time_series(rows, F.col("time_unit"), KEY)
+    targets = materialised_targets(requests, sites)
+    return series.time_series(rows_at_unit(targets, requested(both_feeds(hourly, daily), targets)), F.col("time_unit"), KEY)
 
 
 @computed_once
 def request_box_plot_stats(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Box-plot figures per valid request and signal, over the request's site table at its own unit."""
-    rows = rows_at_unit(materialised_targets(requests, sites), both_feeds(hourly, daily))
+    targets = materialised_targets(requests, sites)
+    rows = rows_at_unit(targets, requested(both_feeds(hourly, daily), targets))
     # The table's quartiles and its outliers are two passes over the same small result.
     site_rows = reliable_checkpoint(series.site_table(rows, F.col("time_unit"), keys=KEY))
     return stats.box_plot_stats(site_rows, KEY)
@@ -168,7 +195,7 @@ def map_cells_per_day(feed: DataFrame) -> DataFrame:
     points = (
         feed.dropna(subset=["lat", "lon", "address", "city"])
         .select("*", F.explode(choices).alias("phase_choice")).where(F.col("phase_choice").isNotNull())
-        .groupBy(*point, "phase_choice").agg(F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
+        .groupBy(*point, "phase_choice").agg(F.sum(exact_volume("volume")).alias("volume"))
     )
     q, r = geo.hex_cell(F.col("lat"), F.col("lon"), *MAP_ORIGIN, MAP_CELL_RADIUS_M)
     day = F.to_date("ts")
@@ -187,9 +214,9 @@ def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFra
     """
     targets = materialised_targets(requests, sites).select(
         "request_id", "dataset", "address", "start_date", "end_date",
-        F.coalesce(F.col("phase_n").cast("string"), F.lit(ALL)).alias("phase_choice"),
+        F.when(F.col("all_phases"), ALL).otherwise(F.col("phase_n").cast("string")).alias("phase_choice"),
     )
-    cells = map_cells_per_day(both_feeds(hourly, daily, ["city", "lat", "lon"]))
+    cells = map_cells_per_day(requested(both_feeds(hourly, daily, ["city", "lat", "lon"]), targets))
     shown = cells.join(targets, ["dataset", "address", "phase_choice"]).where(
         (F.col("day") >= F.col("start_date"))
         & ((F.col("day") < F.col("end_date")) | ((F.col("day") == F.col("end_date")) & ~F.col("_last")))
@@ -239,34 +266,22 @@ def both_feeds_any(hourly: DataFrame, daily_raw: DataFrame) -> DataFrame:
     )
 
 
-def report_sections(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> dict[str, DataFrame]:
-    """Every report section for every valid request, each keyed by ``request_id``."""
-    return sections_from_rows(request_rows(request_targets(requests, sites), both_feeds(hourly, daily)))
-
-
-def days_from_hours(by_hour: DataFrame) -> DataFrame:
-    """Request rows summed per day, keeping each day's earliest time as ``ts``."""
-    return (
-        by_hour.groupBy("request_id", "dataset", "time_unit", "signal_id", "address", "phase",
-                        F.to_date("ts").alias("_day"))
-        .agg(F.min("ts").alias("ts"), F.sum(F.col("volume").cast("decimal(28,6)")).alias("volume"))
-        .select("request_id", "dataset", "time_unit", "signal_id", "address", "ts", "phase", "volume")
-    )
-
-
-def sections_from_rows(by_hour: DataFrame, by_day: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Report sections from request rows (see :func:`request_rows`).
+def report_sections(targets: DataFrame, hourly: DataFrame, daily: DataFrame) -> dict[str, DataFrame]:
+    """Every report section for every request in ``targets`` (see :func:`request_targets`), keyed by ``request_id``.
 
-    Day-based sections read the rows summed per day (exact decimal sums, the
-    day's earliest time kept as ``ts`` so "first row" choices stay exact);
-    pass ``by_day`` when it is already materialised.
+    A request's daily sums are stored and, if its unit is Hour, its hours;
+    the hour-of-day profile reads the feed itself, so no other raw row is
+    copied for a request.  Daily sums are exact and keep the day's earliest
+    time as ``ts``, so "first row" choices stay exact.
     """
-    by_day = days_from_hours(by_hour) if by_day is None else by_day
-    by_unit = by_hour.where(F.col("time_unit") == "Hour").unionByName(by_day.where(F.col("time_unit") != "Hour"))
+    feed = requested(both_feeds(hourly, daily), targets)
+    by_day = reliable_checkpoint(request_rows(targets, per_day(feed)))
+    by_unit = reliable_checkpoint(rows_at_unit(targets, feed, by_day))
+    by_hour = request_rows(targets.where(F.col("dataset") == RECENT), feed)
     site_rows = series.site_table(by_unit, F.col("time_unit"), keys=KEY)
     return {
         "avg_daily_by_site": profiles.avg_daily_by_site(by_day, KEY),
-        "hour_of_day_profile": profiles.hour_of_day_profile(by_hour.where(F.col("dataset") == RECENT), KEY),
+        "hour_of_day_profile": profiles.hour_of_day_profile(by_hour, KEY),
         "day_of_week_profile": profiles.day_of_week_profile(by_day, KEY),
         "month_of_year_profile": profiles.month_of_year_profile(by_day, KEY),
         "totals_by_site": series.totals_by_site(by_day, KEY),
@@ -314,13 +329,11 @@ def write_report_bundle(
     # section and the manifest reuse them without resolving selections again.
     request_targets(requests, sites).write.mode("errorifexists").parquet(f"{out}/sites")
     targets = spark.read.parquet(f"{out}/sites")
-    # Request rows feed all seven sections; a reliable checkpoint computes
-    # them once, for one of each group of equal requests, and cuts the
-    # lineage back to the feeds.
+    # One of each group of equal requests is computed.
     asked = with_copies(requests)
     distinct = asked.where(F.col("request_id") == F.col("answered_as")).select("request_id")
-    by_hour = reliable_checkpoint(request_rows(targets.join(distinct, "request_id", "left_semi"), both_feeds(hourly, daily)))
-    by_day = reliable_checkpoint(days_from_hours(by_hour))
+    sections = report_sections(targets.join(distinct, "request_id", "left_semi"), hourly, daily)
+
     def write_section(name: str, frame: DataFrame) -> DataFrame:
         # Adaptive execution splits the partition of a request with very many rows.
         (frame.hint("rebalance", "request_id")
@@ -334,7 +347,7 @@ def write_report_bundle(
     # The sections are independent; their writes run side by side.
     counts = run_all([
         (lambda n=name, f=frame: write_section(n, for_every_copy(f, asked)))
-        for name, frame in sections_from_rows(by_hour, by_day).items()
+        for name, frame in sections.items()
     ])
     tallies = counts[0]
     for c in counts[1:]:

@@ -23,10 +23,34 @@ from footfall import schema
 from footfall.sources import tables
 
 
-def curated_hourly(raw: DataFrame) -> DataFrame:
-    """Hourly rows as curated: UTC wall-clock ``ts``, NaN volume as null, plus ``day``."""
-    counts = tables.hourly_counts(raw)
-    return counts.withColumn("day", F.to_date("ts"))
+#: Input that one batch of a load takes, so that a stop repeats no more than that.
+BATCH_BYTES = 500 << 30
+
+#: Name of the partition column that holds an address's group, before the number of groups.
+SITE_GROUP = "site_group_of_"
+
+
+def site_group(address: Column | str, groups: int) -> Column:
+    """The group (from 0) that an address belongs to."""
+    return F.pmod(F.xxhash64(address), F.lit(groups)).cast("int")
+
+
+def hourly_partitions(site_groups: int) -> list[str]:
+    """Partition columns of the curated hourly table; with one group of sites, only the day."""
+    return ["day", *([f"{SITE_GROUP}{site_groups}"] if site_groups > 1 else [])]
+
+
+def curated_hourly(raw: DataFrame, site_groups: int = 1) -> DataFrame:
+    """Hourly rows as curated: UTC wall-clock ``ts``, NaN volume as null, plus the partition columns.
+
+    Rows of a partition are placed together, in as many files as its size
+    asks for, so no task has to hold a whole day of a large feed.
+    """
+    counts = tables.hourly_counts(raw).withColumn("day", F.to_date("ts"))
+    partitions = hourly_partitions(site_groups)
+    for name in partitions[1:]:
+        counts = counts.withColumn(name, site_group("address", site_groups))
+    return counts.hint("rebalance", *partitions)
 
 
 def exact_glob(path: str) -> str:
@@ -35,7 +59,12 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _load(frame: DataFrame, target: str, partition_by: str | None = None) -> None:
+def _source(spark: SparkSession, struct, fmt: str, source: str, batch_bytes: int) -> DataFrame:
+    """A stream of the files at ``source``, taken in batches of about ``batch_bytes``."""
+    return spark.readStream.schema(struct).format(fmt).option("maxBytesPerTrigger", batch_bytes).load(exact_glob(source))
+
+
+def _load(frame: DataFrame, target: str, *partition_by: str) -> None:
     writer = (
         frame.writeStream.format("parquet")
         .option("checkpointLocation", f"{target}/_checkpoint")
@@ -43,23 +72,35 @@ def _load(frame: DataFrame, target: str, partition_by: str | None = None) -> Non
         .trigger(availableNow=True)
     )
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.start(target).awaitTermination()
 
 
-def ingest_hourly_counts(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
-    """Load the hourly feed into a curated table partitioned by ``day``.
+def ingest_hourly_counts(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", site_groups: int = 1, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Load the hourly feed into a curated table partitioned by ``day`` and, for large feeds, by groups of sites.
 
     Nothing is trimmed, recased or deduplicated: repeated deliveries stay, as
     every downstream sum counts them.  ``day`` partitions let date-bounded
-    queries prune whole folders.
+    queries prune whole folders; ``site_groups`` lets a selection of sites
+    skip the others' files too (see :func:`curated_counts_at`).  Choose it so
+    that a group's share of a day is some hundred megabytes, and keep it for
+    the life of the table.
     """
-    raw = spark.readStream.schema(schema.HOURLY_RAW).format(fmt).load(exact_glob(source))
-    # Placed by day first, so each load writes one file a day, not one per task and day.
-    _load(curated_hourly(raw).repartition("day"), target, "day")
+    raw = _source(spark, schema.HOURLY_RAW, fmt, source, batch_bytes)
+    _load(curated_hourly(raw, site_groups), target, *hourly_partitions(site_groups))
     return read_curated_hourly(spark, target)
 
 
+def _bounded(df: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
+    if start is not None:
+        df = df.where((F.col("day") >= F.lit(start)) & (F.col("ts") >= ntz_literal(start)))
+    if end is not None:
+        df = df.where((F.col("day") <= F.lit(end)) & (F.col("ts") < ntz_literal(end + _dt.timedelta(days=1))))
+    return df
+
+
 def read_curated_hourly(
     spark: SparkSession,
     path: str,
@@ -71,12 +112,24 @@ def read_curated_hourly(
     Bounds on ``day`` prune partition folders before any file is opened; the
     same bounds on ``ts`` are pushed into the Parquet reader.
     """
-    df = spark.read.parquet(path)
-    if start is not None:
-        df = df.where((F.col("day") >= F.lit(start)) & (F.col("ts") >= ntz_literal(start)))
-    if end is not None:
-        df = df.where((F.col("day") <= F.lit(end)) & (F.col("ts") < ntz_literal(end + _dt.timedelta(days=1))))
-    return df.select("signal_id", "address", "city", "lat", "lon", "ts", "phase", "volume", "day")
+    return _bounded(spark.read.parquet(path), start, end).select(*schema.COUNT_COLUMNS, "day")
+
+
+def curated_counts_at(
+    spark: SparkSession, path: str, sites: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
+    """Curated hourly rows at the sites' addresses, optionally bounded to whole days.
+
+    In a table with groups of sites, Spark finds the selected sites' groups
+    first and opens only their folders (dynamic partition pruning).
+    """
+    rows = _bounded(spark.read.parquet(path), start, end)
+    wanted, keys = sites.select("address"), ["address"]
+    for name in rows.columns:
+        if name.startswith(SITE_GROUP):
+            wanted = wanted.withColumn(name, site_group("address", int(name.removeprefix(SITE_GROUP))))
+            keys.append(name)
+    return rows.join(wanted, keys, "left_semi").select(*schema.COUNT_COLUMNS, "day")
 
 
 def ingest_site_catalog(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
@@ -91,7 +144,7 @@ def ingest_site_catalog(spark: SparkSession, source: str, target: str, fmt: str
         sites = tables.read_sites(spark, source, fmt).distinct()
         sites.write.mode("errorifexists").parquet(target)
         return spark.read.parquet(target)
-    raw = spark.readStream.schema(schema.SITES).format(fmt).load(exact_glob(source))
+    raw = _source(spark, schema.SITES, fmt, source, BATCH_BYTES)
     _load(raw.dropDuplicates(), target)
     return spark.read.parquet(target)
 
@@ -136,7 +189,7 @@ def ingest_daily_counts(
     feed prune folders.  Curated rows and quarantined rows are two loads of
     the same files, each with its own checkpoint.
     """
-    raw = spark.readStream.schema(schema.DAILY_RAW).format(fmt).load(exact_glob(source))
+    raw = _source(spark, schema.DAILY_RAW, fmt, source, BATCH_BYTES)
     good, bad = split_daily(raw)
     _load(good.withColumn("year", F.year("ts")), target, "year")
     _load(bad, quarantine)

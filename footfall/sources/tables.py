@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall import schema
 from footfall.functions.numbers import nan_to_null
@@ -22,6 +23,7 @@ from footfall.functions.time import day_start, parse_day_text, utc_instant_liter
 
 SITES = "signal_sites"
 HOURLY = "ped_hourly"
+HOURLY_DAYS = "hourly_days"
 DAILY = "ped_daily"
 LIVE = "ped_live"
 STUDY_AREAS = "study_areas"
@@ -56,32 +58,33 @@ def read_sites(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     or ``json-columns``, the column-oriented layout
     ``{"ADDRESS": {"0": "..."}, "CITY": {...}, ...}`` that data-frame
     libraries write by default.  JSON keys are those of
-    :data:`footfall.schema.SITE_KEYS`, in any case; a missing key reads as null.
+    :data:`footfall.schema.SITE_KEYS`, in any case as long as a file keeps to
+    it; a missing key reads as null.  Text that is not JSON, such as a file
+    that was cut off, raises an error.
     """
     if fmt == "json-columns":
         return _read_column_oriented_sites(spark, path)
     if fmt in ("json", "json-lines"):
-        text = spark.read.text(path, wholetext=fmt == "json")
-        # A single record parses as an array of one.
-        record = F.from_json("value", "array<map<string,string>>")
-        keyed = text.select(F.explode(record).alias("record")).select(
-            F.map_from_entries(F.transform(F.map_entries("record"), lambda e: F.struct(F.lower(e.key), e.value))).alias("record")
-        )
-        return keyed.select(*[
-            F.element_at("record", schema.SITE_KEYS[f.name].lower()).cast(f.dataType).alias(f.name) for f in schema.SITES
-        ])
+        return _read_site_records(spark, path, fmt == "json")
     return read_table(spark, path, schema.SITES, fmt)
 
 
-def _read_column_oriented_sites(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
+def _read_site_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    reader = spark.read.option("multiLine", multi_line).option("mode", "FAILFAST")
+    # Which spelling of the keys the file uses; values are read as text and then take their declared type.
+    spelt = {name.lower(): name for name in reader.option("primitivesAsString", True).json(path).columns}
+    keys = {f: spelt.get(schema.SITE_KEYS[f.name].lower(), schema.SITE_KEYS[f.name]) for f in schema.SITES}
+    records = reader.schema(T.StructType([T.StructField(key, T.StringType()) for key in keys.values()])).json(path)
+    return records.select(*[F.col(key).cast(f.dataType).alias(f.name) for f, key in keys.items()])
+
 
+def _read_column_oriented_sites(spark: SparkSession, path: str) -> DataFrame:
     names = schema.SITE_KEYS
     types = {"address": T.StringType(), "city": T.StringType(), "county": T.StringType(),
              "lat": T.DoubleType(), "lon": T.DoubleType()}
     struct = T.StructType([T.StructField(src, T.MapType(T.StringType(), types[ours]))
                            for ours, src in names.items()])
-    raw = spark.read.schema(struct).option("multiLine", True).json(path)
+    raw = spark.read.schema(struct).option("multiLine", True).option("mode", "FAILFAST").json(path)
     rows = raw.select(F.explode(F.map_keys(F.col(names["address"]))).alias("row_key"), "*")
     return rows.select(
         *[F.element_at(F.col(src), F.col("row_key")).alias(ours) for ours, src in names.items()]
@@ -225,6 +228,16 @@ class Tables:
     def hourly(self, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
         return read_hourly(self.spark, self.path(HOURLY), start, end)
 
+    def hourly_at(self, sites: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+        """Hourly rows at the sites' addresses, optionally bounded to whole days."""
+        from footfall.operators.selection import counts_for_sites
+
+        return counts_for_sites(self.hourly(start, end), sites)
+
+    def hourly_spans(self) -> DataFrame:
+        """Address, signal, phase and ``first_ts`` and ``last_ts`` of hourly rows, each span within one day."""
+        return self.hourly().select("address", "signal_id", "phase", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
+
     @property
     def hourly_raw(self) -> DataFrame:
         return read_hourly_raw(self.spark, self.path(HOURLY))
@@ -257,10 +270,14 @@ class CuratedTables(Tables):
     day) and ``ped_daily/`` (partitioned by year) as written by
     :mod:`footfall.sources.ingest` or :mod:`footfall.streaming.feeds`;
     study areas and saved requests are still read from ``folder``.  Date
-    bounds prune partition folders.
+    bounds and, in a table with groups of sites, the selected sites prune
+    partition folders.  With ``summarised``, ``hourly_days/`` holds the day
+    summary, as kept by :mod:`footfall.streaming.summaries`, and questions
+    that it answers leave the feed alone.
     """
 
     curated: str = ""
+    summarised: bool = False
 
     def curated_path(self, name: str) -> str:
         return f"{self.curated.rstrip('/')}/{name}"
@@ -274,6 +291,20 @@ class CuratedTables(Tables):
 
         return read_curated_hourly(self.spark, self.curated_path(HOURLY), start, end).drop("day")
 
+    def hourly_at(self, sites: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+        from footfall.sources.ingest import curated_counts_at
+
+        return curated_counts_at(self.spark, self.curated_path(HOURLY), sites, start, end).drop("day")
+
+    def hourly_days(self) -> DataFrame:
+        """The day summary (see :func:`footfall.operators.running.day_summary`)."""
+        from footfall.streaming.summaries import read_day_summary
+
+        return read_day_summary(self.spark, self.curated_path(HOURLY_DAYS))
+
+    def hourly_spans(self) -> DataFrame:
+        return self.hourly_days() if self.summarised else super().hourly_spans()
+
     def daily(self, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
         from footfall.sources.ingest import read_curated_daily
 

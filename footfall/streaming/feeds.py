@@ -11,11 +11,13 @@ is set, so rows that arrive late are never dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schema
-from footfall.sources.ingest import curated_hourly, split_daily
+from footfall.sources.ingest import curated_hourly, hourly_partitions, split_daily
 
 
 def read_feed(
@@ -35,11 +37,11 @@ def read_feed(
 
 
 def start_append(frame: DataFrame, table: str, checkpoint: str, available_now: bool,
-                 processing_time: str | None, partition_by: str | None = None) -> StreamingQuery:
+                 processing_time: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append a stream to a table through the exactly-once file sink."""
     writer = frame.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -56,14 +58,15 @@ def start_hourly_feed(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    site_groups: int = 1,
 ) -> StreamingQuery:
-    """Keep the curated hourly table (partitioned by ``day``) current with the landing folder.
+    """Keep the curated hourly table (see :func:`footfall.sources.ingest.ingest_hourly_counts`) current with the landing folder.
 
     ``available_now`` processes what has landed and stops (a restartable
     incremental batch); otherwise the query runs on ``processing_time``.
     """
     raw = read_feed(spark, folder, schema.HOURLY_RAW, pattern, max_files_per_trigger)
-    return start_append(curated_hourly(raw).repartition("day"), table, checkpoint, available_now, processing_time, "day")
+    return start_append(curated_hourly(raw, site_groups), table, checkpoint, available_now, processing_time, hourly_partitions(site_groups))
 
 
 def start_daily_feed(

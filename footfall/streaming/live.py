@@ -43,7 +43,7 @@ def start_live_totals(spark: SparkSession, folder: str, table: str, late_table:
     live = feeds.read_feed(spark, folder, schema.LIVE_RAW, max_files_per_trigger=max_files_per_trigger)
     when = dict(available_now=available_now, processing_time=processing_time)
     return [
-        totals.start_changelog(applied_deliveries(live, grace_days), table, f"{checkpoint}/totals", **when),
+        totals.start_changelog(applied_deliveries(live, grace_days), COUNT, table, f"{checkpoint}/totals", **when),
         feeds.start_append(live.where(too_late(grace_days)), late_table, f"{checkpoint}/too_late", **when),
     ]
 

@@ -58,7 +58,7 @@ def test_batched_sections_equal_single_runs(spark, tables):
     chosen = sorted(by_request, key=lambda i: (reqs[i]["dataset"], reqs[i]["time_unit"], i))
     sample = [chosen[i] for i in range(0, len(chosen), max(1, len(chosen) // 6))][:7]
     assert {reqs[i]["dataset"] for i in sample} == {"recent", "historical"}
-    sections = batch.report_sections(t.requests, t.sites, t.hourly(), t.daily())
+    sections = batch.report_sections(batch.request_targets(t.requests, t.sites), t.hourly(), t.daily())
     for rid in sample:
         single = single_request_sections(t, reqs[rid], by_request[rid])
         for name, frame in single.items():

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import geo
@@ -68,13 +69,24 @@ def test_polygon_join_matches_brute_force(spark):
         "area_id bigint, name string, kind string, coordinates array<array<array<double>>>, created_at timestamp",
     )
     catalog = spark.createDataFrame(sites, "address string, city string, county string, lat double, lon double")
-    got = {(r[0], r[1]) for r in geo.sites_in_polygon(areas, catalog, grid=0.07).collect()}
+    got = {(r[0], r[1]) for r in geo.sites_in_polygon(areas, catalog).collect()}
     want = {(a, s[0]) for a, ring in rings for s in sites
             if s[3] is not None and brute_force_inside(s[4], s[3], ring)}
     assert got == want
     assert (0, "ON_VERTEX") not in got
 
 
+def test_cells_of_an_area_do_not_grow_with_its_size(spark):
+    ring = [[x / 4, y / 4] for x, y in CONCAVE]
+    rings = [(k, [[[x * 8**k - 90, y * 8**k - 45] for x, y in ring]]) for k in range(-4, 3)]
+    areas = spark.createDataFrame(rings, "area_id long, coordinates array<array<array<double>>>")
+    cells = geo.area_cells(areas).groupBy("area_id").agg(F.count("*").alias("n"), F.count_if("inner").alias("inner"), F.sum(F.when(F.col("inner"), F.pow(F.lit(4.0), "scale"))).alias("covered")).collect()
+    assert len(cells) == 7
+    for r in cells:
+        area = 0.75 * 64.0**r.area_id  # of the unit ring times its scale squared
+        assert r.n < 600 and r.inner > 10 and 0.6 * area < r.covered < area
+
+
 def test_hex_cell_rounding_keeps_cube_sum(spark):
     df = spark.range(2000).select(
         (F.lit(39.5) + (F.col("id") % 50) * 0.00031).alias("lat"),
@@ -107,18 +119,30 @@ def test_quantile_classes_share_ties(spark):
     assert all(list(r["cuts"]) == sorted(r["cuts"]) and len(r["cuts"]) == 5 for r in approx)
 
 
-def test_time_frames_match_brute_force(spark):
+@pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0] * 40 + [1.0, 9.0], [float(i * i % 97) for i in range(500)], []])
+def test_quantile_points_are_exact(spark, values):
+    import numpy as np
+
+    from footfall.operators.stats import quantile_points
+
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "volume double").repartition(4)
+    got = quantile_points(rows, "volume", geo.SIX_CLASSES).first()[0]
+    assert got == ([None] * 5 if not values else pytest.approx(np.quantile(values, geo.SIX_CLASSES).tolist()))
+
+
+@pytest.mark.parametrize("step, window", [(6, 24), (5, 24), (24, 6), (1, 1), (7, 0.5), (1.5, 10)])
+def test_time_frames_match_brute_force(spark, step, window):
     import datetime as dt
 
     start = dt.datetime(2022, 3, 1)
     pts = [(1, start + dt.timedelta(hours=h), float(h % 7)) for h in range(0, 60, 5)] + \
           [(2, start + dt.timedelta(hours=30), 2.0)]
     points = spark.createDataFrame(pts, "signal_id bigint, ts timestamp_ntz, volume double")
-    got = {(r[0], r[1]): (r[2], r[3]) for r in geo.map_time_frames(points, start.date()).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in geo.map_time_frames(points, start.date(), step, window).collect()}
     want = {}
-    for k in range(0, 20):
-        lo = start + dt.timedelta(hours=6 * k)
-        hi = lo + dt.timedelta(hours=24)
+    for k in range(0, 70):
+        lo = start + dt.timedelta(hours=step * k)
+        hi = lo + dt.timedelta(hours=window)
         for sid, t, v in pts:
             if lo <= t < hi:
                 vol, n = want.get((lo, sid), (0.0, 0))

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.running import day_summary
 from footfall.sources import ingest, sinks
 from footfall.sources.tables import hourly_counts, read_daily_raw, read_hourly_raw, read_sites
-from footfall.streaming import feeds, totals
+from footfall.streaming import feeds, log, summaries, totals
 
 
 def land(df, folder, parts):
@@ -160,16 +161,75 @@ def test_split_downloads_join_to_one_text(spark, tmp_path):
     assert sinks.read_csv_download(spark, str(tmp_path / "n.csv"), ["id", "name"]).count() == 500
 
 
+def test_snapshots_replace_the_batches_before_them(spark, tmp_path, hourly_raw):
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ck")
+    parts = hourly_raw.randomSplit([1.0] * 5, seed=1)
+    for part in parts[:3]:
+        land(part, landing, 1)
+    start = lambda: totals.start_site_daily_totals(spark, landing, table, ck, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    start()
+    assert [os.path.basename(f).rsplit("-", 1)[0] for f in log.current_folders(spark, table)] == ["snapshot-1", "batch-2"]
+    forget_last_commit(ck)
+    for part in parts[3:]:
+        land(part, landing, 1)
+    start()
+    assert [os.path.basename(f).rsplit("-", 1)[0] for f in log.current_folders(spark, table)] == ["snapshot-3", "batch-4"]
+    want = hourly_counts(hourly_raw).groupBy("signal_id", "address", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    assert multiset(totals.site_daily_totals(spark, table).drop("volume")) == multiset(want)
+
+
+def test_day_summary_is_kept_current(spark, tmp_path, hourly_raw):
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "days"), str(tmp_path / "ck")
+    first, second = hourly_raw.randomSplit([0.5, 0.5], seed=2)
+    start = lambda: summaries.start_day_summary(spark, landing, table, ck, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    land(first, landing, 2)
+    start()
+    forget_last_commit(ck)
+    land(second, landing, 2)
+    start()
+    want = day_summary(hourly_counts(hourly_raw))
+    assert multiset(summaries.read_day_summary(spark, table).select(*want.columns)) == multiset(want.withColumn("volume", F.col("volume").cast("decimal(38,6)")))
+
+
+def test_a_large_day_is_written_as_several_files(spark, tmp_path, hourly_raw):
+    landing, table = str(tmp_path / "in"), tmp_path / "out"
+    one_day = hourly_raw.withColumn("ts", F.lit("2022-05-01 12:00:00 UTC").cast("timestamp"))
+    one_day.repartition(8).write.parquet(landing)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        assert ingest.ingest_hourly_counts(spark, landing, str(table)).count() == hourly_raw.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((table / "day=2022-05-01").glob("part-*"))) > 1
+
+
+def test_selected_sites_prune_the_curated_table(spark, tmp_path, folder_small):
+    from footfall.operators import selection
+    from tests.test_plans import plan_text
+
+    source = os.path.join(folder_small, "ped_hourly.parquet")
+    ingest.ingest_hourly_counts(spark, source, str(tmp_path / "plain"))
+    ingest.ingest_hourly_counts(spark, source, str(tmp_path / "grouped"), site_groups=8)
+    sites = read_sites(spark, os.path.join(folder_small, "signal_sites.parquet"))
+    one = sites.select("address").join(hourly_counts(read_hourly_raw(spark, source)), "address", "left_semi").first().address
+    chosen = sites.where(F.col("address") == one)
+    rows = ingest.curated_counts_at(spark, str(tmp_path / "grouped"), chosen)
+    assert "dynamicpruningexpression(site_group_of_8" in plan_text(rows)
+    want = selection.counts_for_sites(ingest.read_curated_hourly(spark, str(tmp_path / "plain")), chosen)
+    assert multiset(rows) == multiset(want) != []
+
+
 def test_jobs_run_on_curated_tables(spark, tmp_path, folder_small):
-    from footfall.plans import dashboard, network
-    from footfall.plans import loads
+    from footfall.plans import catalog, dashboard, loads, network
     from footfall.sources.tables import CuratedTables
 
     out = str(tmp_path / "curated")
     loads.ingest_site_catalog(spark, folder_small, out)
     loads.ingest_hourly_counts(spark, folder_small, out)
     loads.ingest_daily_counts(spark, folder_small, out)
-    curated = CuratedTables(spark, folder_small, curated=out)
+    loads.summarise_hourly_days(spark, folder_small, out)
+    curated = CuratedTables(spark, folder_small, curated=out, summarised=True)
     for job in (dashboard.hour_of_day_profile, dashboard.time_series, dashboard.time_series_historical,
-                dashboard.site_table, network.site_year_over_year, network.county_hour_profile):
+                dashboard.site_table, network.site_year_over_year, network.county_hour_profile, dashboard.time_extent,
+                dashboard.distinct_signals, dashboard.phase_options, dashboard.trailing_range, catalog.request_site_totals):
         assert multiset(job(spark, curated)) == multiset(job(spark, folder_small)), job.__name__

@@ -119,3 +119,21 @@ def test_single_selection_report(spark, folder_small, tmp_path):
     assert manifest["hour_of_day_profile"] == dashboard.hour_of_day_profile(spark, folder_small).count()
     assert manifest["time_series"] == dashboard.time_series(spark, folder_small).count()
     assert len(manifest) == 7
+
+
+@pytest.mark.parametrize("fmt, text", [
+    ("json", '[{"ADDRESS": "A"},\n {"ADDRESS": "B"'), ("json", '[{"ADDRESS": "A"}'), ("json-lines", '{"ADDRESS": "A"}\n{"ADDR'), ("json-columns", '{"ADDRESS": {"0": "A"'),
+])
+def test_a_cut_off_json_catalog_is_an_error(spark, tmp_path, fmt, text):
+    path = tmp_path / "cut.json"
+    path.write_text(text)
+    with pytest.raises(Exception, match="(?i)malformed|cannot be parsed|FAILED_READ_FILE|JSON"):
+        read_sites(spark, str(path), fmt).collect()
+
+
+def test_json_keys_in_any_case_and_numbers_as_text(spark, tmp_path):
+    path = tmp_path / "sites.json"
+    path.write_text('[{"address": "A é", "COUNTY": "K", "Lat": "40.5", "lon": -111},\n{"COUNTY": null}]')
+    assert [tuple(r) for r in read_sites(spark, str(path), "json").collect()] == [("A é", None, "K", 40.5, -111.0), (None,) * 5]
+    path.write_text("[]")
+    assert read_sites(spark, str(path), "json").count() == 0
