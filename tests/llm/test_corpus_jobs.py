@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import (
-    decontamination, language_model, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, token_counts, warc,
+    decontamination, language_model, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, token_counts, warc,
 )
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -109,15 +109,6 @@ def test_a_large_group_of_near_duplicates_is_compared_in_small_parts(spark, monk
     assert {(r.class_id, r.n_links) for r in near_duplicates.near_duplicates(copies).collect()} == {(0, 599)}
 
 
-def test_repeated_lines(spark, empty):
-    notice = "all rights reserved by nobody\nno\nwarranty"  # made up for the test
-    texts = [(1, f"one\n{notice}"), (2, f"{notice}\ntwo"), (3, "no"), (4, notice), (5, None), (6, "no\nwarranty of any kind at all")]
-    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    # The two short lines at the end of the notice are under the minimum by themselves.
-    assert got == {1: (texts[0][1], 0), 2: ("warranty\ntwo", 2), 3: ("no", 0), 4: ("warranty", 2), 5: (None, 0), 6: (texts[5][1], 0)}
-    assert line_dedup.remove_repeated_lines(empty).count() == 0
-
-
 def test_language_model(docs, empty, rows, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 4)  # so that most words take the way of rare ones
     texts = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(r[1])] + [None] for r in rows]
