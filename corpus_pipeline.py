@@ -7,7 +7,6 @@ stopped run repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.llm import decontamination, line_dedup, near_duplicates, packing, quality_classifier
 from footfall.llm.jobs import tokenizer_file
@@ -22,9 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut later copies of repeated line runs; a document made of nothing else goes."""
-    cut = line_dedup.remove_repeated_lines(docs).where("n_removed < n_lines or n_lines = 0")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
+    return line_dedup.keep_new_lines(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
