@@ -21,8 +21,8 @@ from footfall.operators.stats import quantile_points
 from footfall.schema import HISTORICAL, RECENT
 from footfall.sources.storage import reliable_checkpoint
 
-#: How often the cells along an area's border are quartered.
-COVER_DEPTH = 4
+#: How often the cells along an area's border are halved in width.
+SPLIT = 2
 
 
 def point_in_ring(lon: Column, lat: Column, ring: Column) -> Column:
@@ -86,46 +86,45 @@ def _touches(ring: Column, west: Column, south: Column, side: Column) -> Column:
     return F.exists(F.sequence(F.lit(0), F.size(ring) - 2), meets)
 
 
-def area_cells(areas: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
+def _sized(areas: DataFrame) -> DataFrame:
+    """Outer rings with their bounds and the ``scale`` of the largest cells that cover them; rings without an area are left out."""
+    rings = areas.select("area_id", F.col("coordinates")[0].alias("ring")).where(F.size("ring") >= 4)
+    bounds = {name: pick(F.transform("ring", lambda p: p[axis])) for name, pick, axis in
+              (("west", F.array_min, 0), ("east", F.array_max, 0), ("south", F.array_min, 1), ("north", F.array_max, 1))}
+    rings = rings.withColumns(bounds).where("east > west and north > south")
+    return rings.withColumn("scale", F.ceil(F.log2(F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")))).cast("int") - 1)
+
+
+def area_cells(areas: DataFrame) -> DataFrame:
     """Square cells that cover each area's outer ring: large ones inside it and small ones along its border.
 
     A cell is ``2**scale`` degrees wide and numbered ``x``, ``y`` from 0
     degrees.  An area starts with at most nine cells of about half its size;
-    those on the border are quartered ``depth`` times.  So the number of
-    cells depends on the shape of an area, not on its size.  Every point of
-    an ``inner`` cell lies inside the ring.
+    those on the border are split into 16.  So the number of cells depends
+    on the shape of an area, not on its size.  Every point of an ``inner``
+    cell lies inside the ring.
     """
-    ring = F.col("ring")
-    cells = areas.select("area_id", F.col("coordinates")[0].alias("ring")).where(F.size("ring") >= 4)
-    bounds = {name: pick(F.transform(ring, lambda p: p[axis])) for name, pick, axis in
-              (("west", F.array_min, 0), ("east", F.array_max, 0), ("south", F.array_min, 1), ("north", F.array_max, 1))}
-    cells = cells.withColumns(bounds).where("east > west and north > south")
-    cells = cells.withColumn("scale", F.ceil(F.log2(F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")))).cast("int") - 1)
-    side = F.pow(F.lit(2.0), F.col("scale"))
+    ring, side = F.col("ring"), F.pow(F.lit(2.0), F.col("scale"))
     span = lambda low, high: F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side))
-    square = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
-    cells = cells.withColumn("open", F.flatten(F.transform(span("west", "east"), lambda x: F.transform(span("south", "north"), lambda y: square(x, y)))))
-    for k in range(depth + 1):
-        width = F.pow(F.lit(2.0), F.col("scale") - k)
-
-        def seen(c: Column) -> Column:
-            west, south = c["x"] * width, c["y"] * width
-            border = _touches(ring, west, south, width)
-            inner = ~border & point_in_ring(west + width / 2, south + width / 2, ring)
-            return F.struct(c["x"].alias("x"), c["y"].alias("y"), border.alias("border"), inner.alias("inner"))
-
-        cells = cells.withColumn(f"seen{k}", F.transform("open", seen))
-        quarters = lambda c: F.array(*[square(2 * c["x"] + dx, 2 * c["y"] + dy) for dx in (0, 1) for dy in (0, 1)])
-        cells = cells.withColumn("open", F.flatten(F.transform(F.filter(f"seen{k}", lambda c: c["border"]), quarters)))
-    levels = [
-        F.transform(F.filter(f"seen{k}", lambda c: c["inner"] | (c["border"] if k == depth else F.lit(False))),
-                    lambda c: F.struct((F.col("scale") - k).alias("scale"), c["x"].alias("x"), c["y"].alias("y"), c["inner"].alias("inner")))
-        for k in range(depth + 1)
-    ]
-    return cells.select("area_id", F.inline(F.concat(*levels)))
-
-
-def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
+    cell = lambda scale, x, y: F.struct(scale.alias("scale"), x.alias("x"), y.alias("y"))
+    clear = lambda c: ~_touches(ring, c["x"] * F.pow(F.lit(2.0), c["scale"]), c["y"] * F.pow(F.lit(2.0), c["scale"]), F.pow(F.lit(2.0), c["scale"]))
+    marked = lambda cells: F.transform(cells, lambda c: F.struct(c["scale"].alias("scale"), c["x"].alias("x"), c["y"].alias("y"), clear(c).alias("clear")))
+    large = F.flatten(F.transform(span("west", "east"), lambda x: F.transform(span("south", "north"), lambda y: cell(F.col("scale"), x, y))))
+    cells = _sized(areas).withColumn("large", marked(large))
+    parts = F.sequence(F.lit(0), F.lit(2 ** (2 * SPLIT) - 1))
+    split = lambda c: F.transform(parts, lambda i: cell(
+        c["scale"] - SPLIT, c["x"] * 2**SPLIT + i % 2**SPLIT, c["y"] * 2**SPLIT + F.floor(i / 2**SPLIT)
+    ))
+    cells = cells.withColumn("small", marked(F.flatten(F.transform(F.filter("large", lambda c: ~c["clear"]), split))))
+    cells = cells.select("area_id", "ring", F.inline(F.concat(F.filter("large", lambda c: c["clear"]), "small")))
+    half, width = F.pow(F.lit(2.0), F.col("scale") - 1), F.pow(F.lit(2.0), F.col("scale"))
+    inside = point_in_ring(F.col("x") * width + half, F.col("y") * width + half, ring)
+    return cells.withColumn("inner", F.when(F.col("clear"), inside)).where("inner or not clear").select(
+        "area_id", "scale", "x", "y", F.col("clear").alias("inner")
+    )
+
+
+def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Catalog rows strictly inside each area's outer ring (holes ignored).
 
     An equi-join pairs each site with the areas that have a cell around it
@@ -135,9 +134,9 @@ def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, depth: int = CO
     catalog columns, one row per area and inside catalog row (repeated
     catalog rows stay repeated).
     """
-    cells = area_cells(areas, depth)
+    cells = area_cells(areas)
     # A few dozen cell sizes at most, from metres to the whole globe.
-    scales = sorted(r[0] for r in cells.select("scale").distinct().collect())
+    scales = sorted({r[0] - k for r in _sized(areas).select("scale").distinct().collect() for k in (0, SPLIT)})
     located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("scale", F.explode(F.array(*map(F.lit, scales)).cast("array<int>")))
     width = F.pow(F.lit(2.0), F.col("scale"))
     located = located.withColumns({"x": F.floor(F.col("lon") / width), "y": F.floor(F.col("lat") / width)})
@@ -147,9 +146,9 @@ def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame, depth: int = CO
     return inside.select("area_id", *sites.columns)
 
 
-def sites_in_polygon(areas: DataFrame, sites: DataFrame, depth: int = COVER_DEPTH) -> DataFrame:
+def sites_in_polygon(areas: DataFrame, sites: DataFrame) -> DataFrame:
     """Distinct ``(area_id, address)`` pairs of catalog addresses strictly inside each area."""
-    return catalog_rows_in_polygons(areas, sites, depth).select("area_id", "address").distinct()
+    return catalog_rows_in_polygons(areas, sites).select("area_id", "address").distinct()
 
 
 def filter_map_rows(

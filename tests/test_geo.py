@@ -84,7 +84,7 @@ def test_cells_of_an_area_do_not_grow_with_its_size(spark):
     assert len(cells) == 7
     for r in cells:
         area = 0.75 * 64.0**r.area_id  # of the unit ring times its scale squared
-        assert r.n < 600 and r.inner > 10 and 0.6 * area < r.covered < area
+        assert r.n < 200 and r.inner > 10 and 0.3 * area < r.covered < area
 
 
 def test_hex_cell_rounding_keeps_cube_sum(spark):
