@@ -239,5 +239,8 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     Rows of equal id and text are one document and leave one row.
     """
     leaders = near_duplicates(docs, size, threshold).where("leads").select(F.col("own").alias("leader"))
-    keyed = docs.withColumn("own", F.xxhash64("doc_id", F.col("text").cast("string")))
-    return keyed.join(leaders, F.col("own") == F.col("leader"), "left_semi").dropDuplicates(["own"]).select(*docs.columns)
+    # The caller's columns stay inside ``row``, where no name can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("own", F.xxhash64("row.doc_id", F.col("row.text").cast("string")))
+    kept = rows.join(leaders, F.col("own") == F.col("leader"), "left_semi").dropDuplicates(["own"])
+    return kept.select(*[F.col(f"row.`{c}`") for c in docs.columns])

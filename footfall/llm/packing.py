@@ -13,6 +13,7 @@ import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -107,31 +108,42 @@ class _Bins:
         self.fill[source] -= length
         self.fill[target] += length
 
+    def _offers(self, source: int) -> list[tuple[int, tuple[int, ...]]]:
+        """Every total length that one or two pieces of a bin have, with pieces of that length."""
+        by_length: dict[int, list[int]] = {}
+        for item in self.bins[source]:
+            by_length.setdefault(int(self.lengths[item]), []).append(item)
+        offers = {length: (items[0],) for length, items in by_length.items()}
+        for one, other in combinations_with_replacement(by_length, 2):
+            if one != other or len(by_length[one]) > 1:
+                offers.setdefault(one + other, (by_length[one][0], by_length[other][-1]))
+        return list(offers.items())
+
     def step(self, source: int) -> bool:
         """Take the step from ``source`` that moves most length; false if there is none."""
-        own, fill = self.bins[source], self.fill
+        fill = self.fill
         room = np.where(fill > 0, self.size - fill, 0)
         room[source] = 0
         # The bin that gains must end up fuller than the source was.
         least = fill[source] - fill
-        longest = max(own, key=lambda i: self.lengths[i])
-        for item in {longest, min(own, key=lambda i: self.lengths[i])}:
-            length = self.lengths[item]
+        offers = self._offers(source)
+        for length, items in sorted(offers, reverse=True):
             target = int(np.argmin(np.where((room >= length) & (length > least), room, self.size + 1)))
             if room[target] >= length > least[target]:
-                self._put(item, target)
+                for item in items:
+                    self._put(item, target)
                 return True
-        offers = [(self.lengths[i], (i,)) for i in own]
-        offers += [(self.lengths[i] + self.lengths[j], (i, j)) for n, i in enumerate(own[:12]) for j in own[n + 1 : 12]]
         at = self.place[self.loose]
         room, least, lengths = room[at], np.maximum(least[at], 0), self.lengths[self.loose]
+        some = room > least
+        room, least, lengths, loose = room[some], least[some], lengths[some], self.loose[some]
         most, given, taken = 0, (), 0
-        for total, items in offers:
+        for total, items in offers if len(loose) else ():
             gain = total - lengths
             gain[(gain > room) | (gain <= least)] = 0
             top = int(np.argmax(gain))
             if gain[top] > most:
-                most, given, taken = int(gain[top]), items, int(self.loose[top])
+                most, given, taken = int(gain[top]), items, int(loose[top])
         if given:
             target = int(self.place[taken])
             self._put(taken, source)
@@ -139,23 +151,19 @@ class _Bins:
                 self._put(item, target)
         return bool(given)
 
-    def search(self, patience: int) -> list[list[int]]:
-        """Step from the emptiest bin that allows it until the total length needs every bin left.
-
-        Gives up when none of the ``patience`` emptiest bins has a step.
-        """
+    def search(self) -> list[list[int]]:
+        """Step from the emptiest bin that allows it until the total length needs every bin left, or no bin has a step."""
         least = -(-int(self.fill.sum()) // self.size)
         while np.count_nonzero(self.fill) > least:
             partly = np.flatnonzero((self.fill > 0) & (self.fill < self.size))
-            emptiest = partly[np.argsort(self.fill[partly], kind="stable")[:patience]]
-            if not any(self.step(int(b)) for b in emptiest):
+            if not any(self.step(int(b)) for b in partly[np.argsort(self.fill[partly], kind="stable")]):
                 break
         return [b for b in self.bins if b]
 
 
-def pack_lengths(lengths: np.ndarray, size: int = 1024, patience: int = 40) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, size: int = 1024) -> tuple[np.ndarray, np.ndarray]:
     """Bin number and offset of every piece, in as few bins of ``size`` as the search finds."""
-    bins = _Bins(lengths, _best_fit(lengths, size), size).search(patience)
+    bins = _Bins(lengths, _best_fit(lengths, size), size).search()
     number, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     for own, items in enumerate(bins):
         number[items] = own

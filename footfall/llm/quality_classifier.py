@@ -69,6 +69,8 @@ def train(
     rows: list[np.ndarray], grades: np.ndarray, passes: int = 12, rate: float = 2.0, sparsity: float = 10.0, min_documents: int = 4
 ) -> Model:
     """Fit by follow-the-regularised-leader steps, whose L1 term leaves chance words without any weight."""
+    if not grades.max():
+        return Model(np.zeros(0, np.uint32), np.zeros(0), np.zeros(0))
     lengths = np.array([len(r) for r in rows])
     features, places, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
     common = seen >= min_documents
@@ -136,7 +138,8 @@ def score(column: pa.Array, model: Model | None) -> tuple[np.ndarray, np.ndarray
         pairs = np.unique(documents[found] * len(model.features) + place[found])
         level = np.bincount(pairs // len(model.features), model.weights[pairs % len(model.features)], len(column))
     above = 1 - _sigmoid(model.cuts[None, :] - level[:, None])
-    return above.sum(axis=1), above[:, -1]
+    # With one grade only, there is nothing above it to fall short of.
+    return above.sum(axis=1), above[:, -1] if len(model.cuts) else np.ones(len(column))
 
 
 def grade(docs: DataFrame, ratings: DataFrame, least: float = 0.5, sample: int = 16_000) -> DataFrame:
@@ -144,7 +147,8 @@ def grade(docs: DataFrame, ratings: DataFrame, least: float = 0.5, sample: int =
 
     Whole texts count.  A null or empty text has no features and gets the
     corpus's usual grade; repeated rows are scored alike; without any rating
-    every row is kept with a null grade.
+    every row is kept with a null grade, and with ratings of grade 0 alone
+    every row is kept with that grade.  An empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, ratings, sample))
 

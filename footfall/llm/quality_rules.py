@@ -3,9 +3,9 @@
 Text measures are taken once per document and summarised by mergeable
 quantile sketches per language and source.  A document fails when a measure
 lies far outside the middle half of its own group, so a source that uses
-many symbols by nature isn't held to the habits of another.  Sketches of
-small groups are replaced by the merged sketch of their language, then of
-the whole corpus; the bounds are joined to the measures for the verdict.
+many symbols by nature isn't held to the habits of another.  The sketches
+merge into those of languages and of the corpus, which steady the bounds of
+small groups; the bounds are joined to the measures for the verdict.
 """
 
 from __future__ import annotations
@@ -87,34 +87,43 @@ def _shares(table: DataFrame) -> DataFrame:
     })
 
 
-def _bounds(sketch: Column, spread: float, reach: float) -> Column:
-    """Lowest and highest accepted value: the quartiles, moved out by ``reach`` times their distance."""
-    low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-    high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-    room = F.greatest(high - low, F.lit(spread)) * reach
-    return F.struct((low - room).alias("low"), (high + room).alias("high"))
+def _quartiles(measure: str) -> Column:
+    return F.struct(*[F.kll_sketch_get_quantile_double(measure, F.lit(p)).alias(name) for name, p in (("low", 0.25), ("high", 0.75))])
 
 
-def thresholds(table: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
+def _blend(own: Column, wider: Column, weight: Column) -> Column:
+    return F.struct(*[(weight * own[q] + (1 - weight) * wider[q]).alias(q) for q in ("low", "high")])
+
+
+def thresholds(table: DataFrame, reach: float = 3.0, backing: int = 50) -> DataFrame:
     """Accepted range of every measure for each language and source.
 
-    A group of fewer than ``min_documents`` takes the range of its language,
-    and a language of fewer takes that of the corpus.
+    The range is the middle half of the values, moved out on both sides by
+    ``reach`` times its width.  A group's quartiles are blended with those of
+    its language, which count like ``backing`` documents, and a language's
+    likewise with the corpus's.  So the more documents a group has, the more
+    it follows its own.
     """
     groups = table.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    ranges = lambda name: F.struct(*[_bounds(F.col(m), s, reach).alias(m) for m, s in MEASURES.items()]).alias(name)
-    by_language = groups.groupBy("lang").agg(*merged).select("lang", F.col("n").alias("n_lang"), ranges("of_lang"))
-    overall = groups.agg(*merged).select(ranges("of_all"))
-    own = groups.select("lang", "source", "n", ranges("own")).alias("g")
+    quartiles = lambda name: F.struct(*[_quartiles(m).alias(m) for m in MEASURES]).alias(name)
+    by_language = groups.groupBy("lang").agg(*merged).select("lang", F.col("n").alias("n_lang"), quartiles("of_lang"))
+    overall = groups.agg(*merged).select(quartiles("of_all"))
+    own = groups.select("lang", "source", "n", quartiles("own")).alias("g")
     joined = own.join(by_language.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(overall))
-    chosen = F.when(F.col("n") >= min_documents, F.col("own")).when(F.col("n_lang") >= min_documents, F.col("of_lang"))
-    return joined.select("g.lang", "g.source", chosen.otherwise(F.col("of_all")).alias("accepted"))
+
+    def accepted(measure: str, spread: float) -> Column:
+        of_lang = _blend(F.col("of_lang")[measure], F.col("of_all")[measure], F.col("n_lang") / (F.col("n_lang") + backing))
+        middle = _blend(F.col("own")[measure], of_lang, F.col("n") / (F.col("n") + backing))
+        room = F.greatest(middle["high"] - middle["low"], F.lit(spread)) * reach
+        return F.struct((middle["low"] - room).alias("low"), (middle["high"] + room).alias("high"))
+
+    return joined.select("g.lang", "g.source", F.struct(*[accepted(m, s).alias(m) for m, s in MEASURES.items()]).alias("accepted"))
 
 
-def apply_rules(docs: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
+def apply_rules(docs: DataFrame, reach: float = 3.0, backing: int = 50) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (doc_id, text, lang, source; more columns are ignored).
 
     ``base_failed`` marks texts under 50 words or with over half of their
@@ -126,7 +135,7 @@ def apply_rules(docs: DataFrame, reach: float = 3.0, min_documents: int = 100) -
     """
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     table = reliable_checkpoint(_shares(measures(docs)).withColumn("base_failed", base))
-    ranges = thresholds(table.where("not base_failed"), reach, min_documents).alias("t")
+    ranges = thresholds(table.where("not base_failed"), reach, backing).alias("t")
     inside = F.lit(True)
     for m in MEASURES:
         inside = inside & F.col(f"d.{m}").between(F.col(f"t.accepted.{m}.low"), F.col(f"t.accepted.{m}.high"))

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -32,6 +33,7 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|na
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -64,6 +66,49 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(length)]
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The body of a chunked message; a body without chunk sizes was put together when it was archived."""
+    out, at = [], 0
+    while size := _CHUNK.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        out.append(data[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(out) if out or size else data
+
+
+def _inflated(data: bytes) -> bytes:
+    """Decompressed gzip or deflate data; of a body that was cut off, what can be read."""
+    out = []
+    while data:
+        # 47 tells gzip and zlib headers apart; some servers send deflate without either.
+        bare = not data.startswith(b"\x1f\x8b") and (data[0] & 15 != 8 or int.from_bytes(data[:2]) % 31)
+        stream = zlib.decompressobj(-15 if bare else 47)
+        out.append(stream.decompress(data))
+        data = stream.unused_data if stream.unused_data.startswith(b"\x1f\x8b") else b""
+    return b"".join(out)
+
+
+def decoded(payload: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """A response's body without its transfer and content encodings; ValueError for one that isn't known or is damaged."""
+    codings = {"transfer-encoding": [], "content-encoding": []}
+    for name, value in headers:
+        if name.lower() in codings:
+            codings[name.lower()] += [c.strip().lower() for c in value.split(",") if c.strip()]
+    for coding in [*reversed(codings["transfer-encoding"]), *reversed(codings["content-encoding"])]:
+        if coding == "chunked":
+            payload = _unchunked(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            try:
+                payload = _inflated(payload)
+            except zlib.error as problem:
+                raise ValueError(f"damaged {coding} payload: {problem}") from None
+        elif coding != "identity":
+            raise ValueError(f"unknown encoding {coding}")
+    return payload
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page: a line per block, spaces collapsed, character references resolved."""
     text = html.unescape(_TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _HIDDEN.sub(" ", page)))))
@@ -80,16 +125,17 @@ def derivatives(record: bytes | None) -> list[dict]:
         head, blank, payload = block.partition(b"\r\n\r\n")
         if not blank:
             raise ValueError("the response has no end of headers")
+        http = _headers(head.partition(b"\r\n")[2])
+        given = headers.get("warc-payload-digest") or digest(payload)
+        payload = decoded(payload, http)
     except (ValueError, KeyError) as problem:
         return [{"problem": str(problem)}]
-    http = _headers(head.partition(b"\r\n")[2])
     kind = next((v for k, v in http if k.lower() == "content-type"), "")
     named = _CHARSET.search(kind) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
         page = payload.decode(named[1] if named else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    given = headers.get("warc-payload-digest") or digest(payload)
     title = _TITLE.search(page)
     links = dict.fromkeys(html.unescape(a or b or c).strip() for a, b, c in _LINK.findall(_HIDDEN.sub(" ", page)))
     fields = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
@@ -119,8 +165,10 @@ def derivatives(record: bytes | None) -> list[dict]:
 def build_derivatives(records: DataFrame) -> DataFrame:
     """Derivative records of a table with one WARC record a row in the binary column ``record``.
 
-    Rows that aren't responses yield nothing.  A null or damaged record
-    yields one row that only states the problem.  Equal records yield equal
+    Chunked, gzip and deflate bodies are decoded.  Rows that aren't responses
+    yield nothing.  A null or damaged record, or one in another encoding,
+    yields one row that only states the problem.  An empty table gives no
+    rows.  Equal records yield equal
     derivatives with equal ids, so a repeated run or row can be told.  Media
     that isn't text gets no conversion record.
     """

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts with nulls, copies, ties and odd white space."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -162,6 +163,45 @@ def test_packing(docs, empty):
     assert number.max() == 1
 
 
+def fewest_bins(lengths, size):
+    """The best number of bins: for every set of pieces, the fewest bins and the least fill of the last."""
+    best = {0: (1, 0)}
+    for chosen in range(1, 1 << len(lengths)):
+        options = []
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                bins, fill = best[chosen ^ 1 << i]
+                options.append((bins, fill + length) if fill + length <= size else (bins + 1, length))
+        best[chosen] = min(options)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_packing_takes_the_fewest_sequences_in_nearly_all_small_cases():
+    random = np.random.default_rng(1)
+    more = Counter()
+    for _ in range(200):
+        lengths = random.integers(1, random.integers(4, 21), size=random.integers(1, 11))
+        more[int(packing.pack_lengths(lengths, 20)[0].max()) + 1 - fewest_bins(lengths.tolist(), 20)] += 1
+    # A local search can end one short where several pieces would have to change places at once.
+    assert more[0] >= 198 and more[0] + more[1] == 200
+
+
+def test_thresholds_follow_a_group_with_many_documents(spark):
+    words = lambda i, symbols: " ".join(f"word{(i * 31 + j * j) % 9973}{'#' * symbols}" for j in range(60))
+    rows = [(i, words(i, i % 2), "en", "code") for i in range(300)] + [(1000 + i, words(i, 0), "en", "news") for i in range(300)]
+    # The same text with one symbol a word is usual in one source and far out in the other.
+    rows += [(5000, words(7, 1), "en", "code"), (5001, words(7, 1), "en", "news"), (5002, words(7, 0), "en", "news")]
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert (kept[5000], kept[5001], kept[5002]) == (True, False, True) and sum(kept.values()) == 602
+
+
+def test_one_of_each_class_keeps_its_own_columns(spark):
+    text = " ".join(map(str, range(40)))
+    rows = [(1, text, "a", 1, "x"), (2, text + " end", "b", 2, "y"), (3, "other", "c", 3, "z")]
+    got = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, own string, leader int, row string")).collect()
+    assert sorted(tuple(r) for r in got) == [rows[0], rows[2]]
+
+
 def test_decontamination(spark, docs, empty, rows):
     items = [(1, "a b the é a b the x a b the é"), (2, "Snow ☃"), (2, "a A"), (3, None), (None, "b"), (4, "...")]
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -198,6 +238,8 @@ def test_classifier_finds_grades(spark, empty):
     graded = quality_classifier.grade(table, table.where("doc_id < 400").select("doc_id", "grade"))
     held = graded.join(table.select("doc_id", "grade"), "doc_id").where("doc_id >= 400")
     assert held.where(F.col("kept") == (F.col("grade") == 2)).count() >= 0.97 * held.count()
+    lowest = quality_classifier.grade(table, table.select("doc_id", F.lit(0).alias("grade"))).agg(F.count_if("kept"), F.max("expected_grade")).first()
+    assert tuple(lowest) == (600, 0)
     nothing = table.where("false").select("doc_id", "grade")
     assert quality_classifier.grade(table, nothing).where("kept").count() == 600
     assert quality_classifier.keep_good(empty, nothing).count() == 0
@@ -220,3 +262,33 @@ def test_web_derivatives(spark):
 def test_a_head_ends_where_the_text_begins(start):
     head = "<head lang=en>\n<meta charset=utf-8><!-- x --><title>T <b></title><script>'<body>'</script><style>p {}</style><link href=x>"
     assert warc.plain_text(f"<html>{head}{start}</html>") == "Hello"
+
+
+def chunked(data, size=7):
+    return b"".join(b"%x\r\n%s\r\n" % (len(data[i : i + size]), data[i : i + size]) for i in range(0, len(data), size)) + b"0\r\n\r\n"
+
+
+@pytest.mark.parametrize("headers, encode", [
+    ("Transfer-Encoding: chunked", chunked),
+    ("Content-Encoding: gzip", gzip.compress),
+    ("Content-Encoding: deflate", zlib.compress),
+    ("Content-Encoding: deflate", lambda data: zlib.compress(data)[2:-4]),
+    ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", lambda data: chunked(gzip.compress(data[:20]) + gzip.compress(data[20:]))),
+    ("Content-Encoding: gzip, identity\r\nTransfer-Encoding: chunked", gzip.compress),
+    ("Transfer-Encoding: chunked", bytes),
+])
+def test_encoded_pages_are_decoded(headers, encode):
+    page = "<html><body><p>Grüße <b>you</b></p></body></html>".encode()
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + encode(page)
+    record = warc.write_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:x>")], block)
+    metadata, conversion = warc.derivatives(record)
+    assert warc.read_record(conversion["record"])[1].decode() == "Grüße you" and metadata["payload_digest"] == warc.digest(encode(page))
+
+
+@pytest.mark.parametrize("coding, body", [("br", b"x"), ("gzip", b"\x1f\x8bnot really gzip")])
+def test_other_encodings_are_a_problem(spark, coding, body):
+    block = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\n\r\n".encode() + body
+    record = warc.write_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:x>")], block)
+    rows = warc.build_derivatives(spark.createDataFrame([(record, 1), (record, 2)], "record binary, problem int"))
+    assert [coding in r.problem and r.record is None for r in rows.collect()] == [True, True]
+    assert warc.build_derivatives(rows.select("record").where("false")).count() == 0
