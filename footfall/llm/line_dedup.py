@@ -73,7 +73,8 @@ def repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
     """Maximal runs of lines (``start`` to ``stop``) that repeat earlier ones, for rows of doc_id, own and text."""
     stretches = reliable_checkpoint(common_prefixes(docs, min_chars))
     place = F.struct(*_DOCUMENT, "start")
-    intervals = stretches.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    # As a table of its own, so that the join below can split the places of a very common stretch.
+    intervals = reliable_checkpoint(stretches.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n"))
     later = stretches.join(intervals, "name").where(~place.eqNullSafe(F.col("first")))
     by_start = Window.partitionBy(*_DOCUMENT).orderBy("start", "stop")
     reach = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
