@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def observed_days(counts: DataFrame) -> DataFrame:
     """Volume per signal and day that has one; exact repeats of a row count once.
 
@@ -94,3 +93,43 @@ def forecast(days: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
         actual.join(levels, "signal_id").join(usual("month"), "month", "left").join(usual("weekday"), "weekday", "left")
         .select("signal_id", "day", "volume", F.greatest(expected, F.lit(0.0)).alias("forecast"))
     )
+
+
+def expand_short_counts(days: DataFrame) -> DataFrame:
+    """Annual average daily volume of signals counted for part of a year, from those counted throughout.
+
+    Signals with every month and weekday of a year show how a weekday of a
+    month usually compares with the year's average.  A short count's volumes
+    are divided by that factor and averaged; days without a factor don't count.
+    """
+    years = annual_average(days).withColumn("full", (F.col("months") == 12) & (F.col("weekdays") == 7) & (F.col("annual_average") > 0))
+    part = ["year", "month", "weekday"]
+    dated = days.withColumns({"year": F.year("day"), "month": F.month("day"), "weekday": F.weekday("day")})
+    counted = dated.join(years.select("signal_id", "year", "full", "annual_average"), ["signal_id", "year"])
+    ratios = counted.where("full").groupBy("signal_id", *part).agg((F.avg("volume") / F.first("annual_average")).alias("ratio"))
+    # At most 84 rows a year.
+    factors = ratios.groupBy(*part).agg(F.avg("ratio").alias("factor")).where("factor > 0")
+    usable = F.when(F.col("factor").isNotNull(), F.col("volume") / F.col("factor"))
+    return counted.where("not full").join(factors, part, "left").groupBy("signal_id", "year").agg(
+        F.count(F.lit(1)).alias("days"), F.count("factor").alias("used_days"), F.avg(usable).alias("estimate")
+    )
+
+
+def unusual_days(counts: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each city's volume per day beside what its signals' same weekdays in the weeks around it lead one to expect.
+
+    A signal's expected volume is the median of its volumes on that weekday
+    up to ``weeks`` weeks before and after.  A day compares only signals that
+    have both figures, so a counter's outage doesn't make its city look
+    quiet.  Exact repeats of a row count once.
+    """
+    once = counts.where(F.col("volume").isNotNull() & F.col("city").isNotNull()).distinct()
+    volumes = once.groupBy("city", "signal_id", F.to_date("ts").alias("day")).agg(F.sum("volume").alias("volume"))
+    weekday = Window.partitionBy("city", "signal_id", F.weekday("day")).orderBy(F.unix_date("day"))
+    around = F.concat(*[F.collect_list("volume").over(weekday.rangeBetween(*span)) for span in ((-7 * weeks, -1), (1, 7 * weeks))])
+    near = volumes.withColumn("near", F.array_sort(around)).where(F.size("near") > 0)
+    n = F.size("near")
+    median = (F.get("near", F.floor((n - 1) / 2).cast("int")) + F.get("near", F.floor(n / 2).cast("int"))) / 2
+    return near.withColumn("expected", median).groupBy("city", "day").agg(
+        F.count(F.lit(1)).alias("signals"), F.sum("volume").alias("volume"), F.sum("expected").alias("expected")
+    ).withColumn("ratio", F.try_divide("volume", "expected"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.stats import outlier_rows
@@ -184,3 +186,20 @@ def site_quality_scores(counts: DataFrame, raw: DataFrame) -> DataFrame:
         * (1 - F.col("outlier_share")) * (1 - F.col("missing_day_share"))
     )
     return shares.withColumn("score", score)
+
+
+def counter_outages(*feeds: DataFrame) -> DataFrame:
+    """Every longest run of days on which a signal that had begun to count gave no volume, over all feeds together.
+
+    ``ongoing`` marks outages that last until the latest day of any feed.
+    """
+    seen = [f.groupBy("signal_id", F.to_date("ts").alias("day")).agg(F.count("volume").alias("volumes")) for f in feeds]
+    days = reduce(DataFrame.unionByName, seen).where(F.col("day").isNotNull()).groupBy("signal_id", "day").agg(F.sum("volumes").alias("volumes"))
+    latest = days.select(F.max("day")).scalar()
+    following = F.lead("day").over(Window.partitionBy("signal_id").orderBy("day"))
+    runs = days.where("volumes > 0").withColumn("next", following).select(
+        "signal_id", F.date_add("day", 1).alias("first_day"), F.coalesce(F.date_sub("next", 1), latest).alias("last_day"), F.col("next").isNull().alias("ongoing")
+    )
+    return runs.where("first_day <= last_day").select(
+        "signal_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).cast("long").alias("days"), "ongoing"
+    )

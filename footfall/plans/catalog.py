@@ -79,6 +79,12 @@ def request_activity_maps(spark: SparkSession, folder: str) -> DataFrame:
     return batch.request_activity_maps(t.requests, t.sites, *_requested_feeds(t))
 
 
+def request_map_animations(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per hexagon cell in each frame that every valid request's activity map plays through."""
+    t = tables_of(spark, folder)
+    return batch.request_map_animations(t.requests, t.sites, *_requested_feeds(t))
+
+
 def request_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Headline total and sites with data per valid request."""
     t = tables_of(spark, folder)

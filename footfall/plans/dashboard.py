@@ -69,23 +69,6 @@ def historical_rows(
     return selection.counts_for_sites(t.daily(start, end), selection.sites_in_areas(t.sites, areas))
 
 
-def rows_for(spark: SparkSession, folder: str, sel: Selection) -> DataFrame:
-    """Count rows of a validated :class:`~footfall.schema.Selection`.
-
-    Areas and picked addresses resolve against the catalog; the dataset
-    picks the hourly or the daily feed; dates bound the scan; the phase
-    filters hourly rows.
-    """
-    sel.validate()
-    t = tables_of(spark, folder)
-    sites = selection.resolve_selection(t.sites, sel.areas, sel.addresses)
-    if sel.dataset == RECENT:
-        rows = t.hourly_at(sites, sel.start, sel.end)
-    else:
-        rows = selection.counts_for_sites(t.daily(sel.start, sel.end), sites)
-    return selection.filter_counts(rows, None, sel.start, sel.end, sel.phase_number)
-
-
 # Selection and filters ---------------------------------------------------------------
 
 
@@ -374,5 +357,8 @@ def report(spark: SparkSession, folder: str, sel: Selection, out: str | None = N
           start, end, sel.phase, sel.unit)],
         schema=REPORT_REQUESTS,
     )
+    if sel.click or sel.ring:
+        chosen = selection.resolve_selection(t.sites, sel.areas, None, sel.click, sel.ring)
+        requests = requests.withColumn("addresses", chosen.select(F.collect_list("address")).scalar())
     out = out or new_work_dir(spark, "report")
     return write_report_bundle(requests, t.sites, t.hourly(), t.daily(), out)

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources import ingest, sinks
+from footfall.operators.catalog import completed_catalog
+from footfall.sources import ingest, recent, sinks
 from footfall.sources.storage import new_work_dir
-from footfall.sources.tables import DAILY, HOURLY, HOURLY_DAYS, LIVE, SITES, table_stream_path, tables_of
+from footfall.sources.tables import DAILY, HOURLY, HOURLY_DAYS, LIVE, SITES, hourly_counts, table_stream_path, tables_of
 from footfall.streaming import feeds, live, summaries, totals
 
 
@@ -102,3 +103,20 @@ def sites_geojson(spark: SparkSession, folder: str, out: str | None = None) -> D
     features = sinks.site_features(tables_of(spark, folder).sites)
     sinks.write_feature_collection(features, f"{out}/sites.geojson")
     return features
+
+
+def complete_site_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The catalog completed with the counted addresses it lacks, written as a table."""
+    t = tables_of(spark, folder)
+    feeds = [feed.select("address", "city", "lat", "lon") for feed in (t.hourly_raw, t.daily_raw)]
+    target = f"{out or new_work_dir(spark, 'completed-catalog')}/completed_sites"
+    completed_catalog(t.sites, feeds[0].unionByName(feeds[1])).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def refresh_recent_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The last year of hourly counts with all live deliveries merged in; the table at ``out`` is made or brought up to date."""
+    t = tables_of(spark, folder)
+    table = f"{out or new_work_dir(spark, 'recent')}/recent_counts"
+    live = hourly_counts(t.live, "delivered_at")
+    return recent.refresh_recent(spark, table, None if recent.exists(spark, table) else t.hourly(), live)

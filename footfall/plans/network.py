@@ -24,7 +24,7 @@ from footfall.functions.time import (
     utc_wall_clock,
 )
 from footfall.operators import daily, lateness, nearest, network, quality
-from footfall.sources.tables import tables_of
+from footfall.sources.tables import hourly_counts, tables_of
 
 def _distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
     return tables_of(spark, folder).hourly().select("ts").distinct()
@@ -235,3 +235,19 @@ def nearest_counted_sites(spark: SparkSession, folder: str) -> DataFrame:
 def live_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per signal, how late its counts arrive and how far they fall behind the feed."""
     return lateness.feed_lateness(tables_of(spark, folder).live)
+
+
+def expanded_short_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual average daily volumes estimated for signals counted for only part of a year."""
+    return daily.expand_short_counts(daily.observed_days(tables_of(spark, folder).daily()))
+
+
+def unusual_city_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's daily volume beside what its season and weekday lead one to expect."""
+    return daily.unusual_days(tables_of(spark, folder).daily())
+
+
+def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of days without counts of a signal, across the hourly and the live feed."""
+    t = tables_of(spark, folder)
+    return quality.counter_outages(t.hourly(), hourly_counts(t.live))

@@ -181,9 +181,12 @@ def request_box_plot_stats(requests: DataFrame, sites: DataFrame, hourly: DataFr
     return stats.box_plot_stats(site_rows, KEY)
 
 
-def map_cells_per_day(feed: DataFrame) -> DataFrame:
+def map_cells_per_day(feed: DataFrame, parts: int = 1) -> DataFrame:
     """Map points counted and summed per address, hexagon cell and day, for every phase choice.
 
+    With ``parts``, a day of hourly rows is told apart by equal parts,
+    numbered from 0 in ``part``; daily rows are in part 0.
+
     An hourly row counts under its own phase and, unless that is negative,
     under All; the daily feed has only All.  ``_last`` marks rows in a day's
     last microsecond, which a map ending that day leaves out.
@@ -201,28 +204,32 @@ def map_cells_per_day(feed: DataFrame) -> DataFrame:
     day = F.to_date("ts")
     return points.groupBy(
         "dataset", "address", "phase_choice", q.alias("q"), r.alias("r"), day.alias("day"),
-        (F.col("ts") >= day_end(day)).alias("_last"),
+        F.when(recent, F.floor(F.hour("ts") * parts / 24)).otherwise(0).alias("part"), (F.col("ts") >= day_end(day)).alias("_last"),
     ).agg(F.count(F.lit(1)).alias("points"), F.sum("volume").alias("volume"))
 
 
-@computed_once
-def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Hexagon cells of every valid request's activity map, with volumes and six colour classes.
-
-    A cell's class counts the sixths of the request's cells, ordered by
-    volume, that lie at or below it; equal volumes share a class.
-    """
+def _shown_on_maps(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame, parts: int = 1) -> DataFrame:
+    """What each request's activity map shows: sums per hexagon cell and day, or part of a day."""
     targets = materialised_targets(requests, sites).select(
         "request_id", "dataset", "address", "start_date", "end_date",
         F.when(F.col("all_phases"), ALL).otherwise(F.col("phase_n").cast("string")).alias("phase_choice"),
     )
-    cells = map_cells_per_day(requested(both_feeds(hourly, daily, ["city", "lat", "lon"]), targets))
-    shown = cells.join(targets, ["dataset", "address", "phase_choice"]).where(
+    cells = map_cells_per_day(requested(both_feeds(hourly, daily, ["city", "lat", "lon"]), targets), parts)
+    return cells.join(targets, ["dataset", "address", "phase_choice"]).where(
         (F.col("day") >= F.col("start_date"))
         & ((F.col("day") < F.col("end_date")) | ((F.col("day") == F.col("end_date")) & ~F.col("_last")))
     )
+
+
+@computed_once
+def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Hexagon cells of every valid request's activity map, with volumes and six colour classes.
+
+    A cell's class counts the sixths of the request's cells, ordered by
+    volume, that lie at or below it; equal volumes share a class.
+    """
     volume = F.coalesce(F.sum("volume"), F.lit(0).cast("decimal(38,6)"))
-    summed = shown.groupBy("request_id", "q", "r").agg(F.sum("points").alias("points"), volume.alias("_exact"))
+    summed = _shown_on_maps(requests, sites, hourly, daily).groupBy("request_id", "q", "r").agg(F.sum("points").alias("points"), volume.alias("_exact"))
     whole = Window.partitionBy("request_id")
     at_or_below = F.count(F.lit(1)).over(whole.orderBy("_exact").rangeBetween(Window.unboundedPreceding, 0))
     n = F.count(F.lit(1)).over(whole)
@@ -234,6 +241,30 @@ def request_activity_maps(requests: DataFrame, sites: DataFrame, hourly: DataFra
     )
 
 
+@computed_once
+def request_map_animations(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Volume per hexagon cell in each frame that a valid request's activity map plays through.
+
+    A frame covers a day.  The next one starts six hours later on recent
+    data, so a point shows in up to four frames, and a day later on
+    historical data.
+    """
+    steps = 4
+    shown = _shown_on_maps(requests, sites, hourly, daily, steps)
+    recent = F.col("dataset") == RECENT
+    passed = F.datediff("day", "start_date")
+    latest = F.when(recent, passed * steps + F.col("part")).otherwise(passed)
+    first = F.when(recent, F.greatest(latest - (steps - 1), F.lit(0))).otherwise(latest)
+    per_slot = shown.groupBy("request_id", "dataset", "start_date", first.alias("first"), latest.alias("latest"), "q", "r").agg(
+        F.sum("points").alias("points"), F.sum("volume").alias("volume")
+    )
+    frames = per_slot.withColumn("k", F.explode(F.sequence("first", "latest")))
+    start = F.timestamp_add("HOUR", F.col("k") * F.when(recent, 24 // steps).otherwise(24), F.col("start_date").cast("timestamp_ntz"))
+    return frames.groupBy("request_id", start.alias("frame_start"), "q", "r").agg(
+        F.sum("points").alias("points"), F.coalesce(F.sum("volume"), F.lit(0)).cast("double").alias("volume")
+    )
+
+
 @computed_once
 def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame, daily_any_text: DataFrame) -> DataFrame:
     """Headline total and number of sites with data per valid request, raw and compact.

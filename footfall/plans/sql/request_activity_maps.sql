@@ -28,7 +28,7 @@ valid AS (
 ),
 targets AS (
   SELECT s.request_id, s.address, v.dataset, v.start_date, v.end_date, v.time_unit,
-         CASE WHEN v.phase = 'All' THEN NULL ELSE TRY_CAST(substr(v.phase, 7) AS INTEGER) END AS phase_n
+         CASE WHEN v.phase = 'All' THEN NULL ELSE TRY_CAST(substr(v.phase, 7) AS DOUBLE) END AS phase_n
   FROM selection s JOIN valid v USING (request_id)
 ),
 feeds AS (

@@ -112,8 +112,9 @@ HISTORICAL = "historical"
 class Selection:
     """One dashboard selection: which feed, sites, dates, phase and time unit.
 
-    ``areas`` and ``addresses`` may hold ``All``.  ``phase`` is ``All`` or
-    ``Phase n``.  :meth:`validate` rejects what the daily feed cannot
+    ``areas`` and ``addresses`` may hold ``All``.  A ``click`` (latitude and
+    longitude) or a drawn ``ring`` of ``[lon, lat]`` points takes the place
+    of ``addresses``.  ``phase`` is ``All`` or ``Phase n``.  :meth:`validate` rejects what the daily feed cannot
     answer (a phase or the Hour unit) and reversed dates.
     """
 
@@ -124,6 +125,8 @@ class Selection:
     end: _dt.date | None = None
     phase: str = ALL
     unit: str = "Day"
+    click: tuple[float, float] | None = None
+    ring: list[list[float]] | None = None
     extra: dict = field(default_factory=dict, compare=False)
 
     def validate(self) -> "Selection":

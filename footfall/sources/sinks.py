@@ -23,7 +23,8 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> int:
     ``path`` must not exist yet: nothing already there is replaced.
     Timestamps without a zone are written ``yyyy-MM-dd HH:mm:ss``.
     """
-    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(order_by)]
+    # Without an order, rows keep the one they have, which still deals them out over many tasks.
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(order_by)] or [F.monotonically_increasing_id().alias("_key0")]
     lines = df.select(F.lit(1).alias("_part"), F.to_csv(F.struct(*df.columns), _CSV_FORMATS).alias("value"), *keys)
     header = df.sparkSession.range(1).select(F.lit(0).alias("_part"), F.to_csv(F.struct(*[F.lit(c) for c in df.columns])).alias("value"))
     written = Observation()

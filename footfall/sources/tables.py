@@ -91,13 +91,14 @@ def _read_column_oriented_sites(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def hourly_counts(raw: DataFrame) -> DataFrame:
-    """Hourly feed rows with ``ts`` as UTC wall clock and NaN volumes as null."""
+def hourly_counts(raw: DataFrame, *more: str) -> DataFrame:
+    """Hourly feed rows with ``ts`` as UTC wall clock and NaN volumes as null; ``more`` names further columns to keep."""
     return raw.select(
         "signal_id", "address", "city", "lat", "lon",
         utc_wall_clock("ts").alias("ts"),
         "phase",
         nan_to_null("volume").alias("volume"),
+        *more,
     )
 
 

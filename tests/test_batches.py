@@ -324,3 +324,28 @@ def test_request_downloads_equal_single_downloads(spark, folder_small, tmp_path)
             write_csv(frame, str(tmp_path / f"{rid}-{name}"), order)
             got, want = text(out / f"request_id={rid}" / f"file={name}"), text(tmp_path / f"{rid}-{name}")
             assert sorted(got.splitlines()) == sorted(want.splitlines()) and got.split("\n")[0] == want.split("\n")[0]
+
+
+def test_drawn_area_reports_equal_single_runs(spark, folder_small):
+    from footfall.plans import selections
+    from footfall.operators.geo import sites_in_polygon
+
+    t = Tables(spark, folder_small)
+    report = selections.drawn_area_reports(spark, folder_small).cache()
+    counted = t.hourly().select("address").distinct()
+    inside = sites_in_polygon(t.study_areas, t.sites).join(counted, "address").groupBy("area_id").count().orderBy("count", "area_id").collect()
+    for area_id in (inside[0].area_id, inside[-1].area_id):
+        sites = sites_in_polygon(t.study_areas.where(F.col("area_id") == area_id), t.sites)
+        for dataset, feed in ((RECENT, t.hourly()), (HISTORICAL, t.daily())):
+            rows = selection.counts_for_sites(feed, sites)
+            want = {
+                "avg_daily_by_site": profiles.avg_daily_by_site(rows), "day_of_week_profile": profiles.day_of_week_profile(rows),
+                "month_of_year_profile": profiles.month_of_year_profile(rows), "totals_by_site": series.totals_by_site(rows),
+                "time_series": series.time_series(rows, "Month"),
+            } | ({"hour_of_day_profile": profiles.hour_of_day_profile(rows)} if dataset == RECENT else {})
+            own = report.where((F.col("area_id") == area_id) & (F.col("dataset") == dataset))
+            assert {r.section for r in own.select("section").distinct().collect()} == {n for n, f in want.items() if not f.isEmpty()}
+            for name, frame in want.items():
+                keys = [c for c in frame.columns if c not in ("volume", "avg_volume")]
+                got = own.where(F.col("section") == name).select(*keys, F.col("value").alias(frame.columns[-1]))
+                assert rows_set(got, 4) == rows_set(frame, 4), (area_id, dataset, name)

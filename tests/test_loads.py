@@ -233,3 +233,36 @@ def test_jobs_run_on_curated_tables(spark, tmp_path, folder_small):
                 dashboard.site_table, network.site_year_over_year, network.county_hour_profile, dashboard.time_extent,
                 dashboard.distinct_signals, dashboard.phase_options, dashboard.trailing_range, catalog.request_site_totals):
         assert multiset(job(spark, curated)) == multiset(job(spark, folder_small)), job.__name__
+
+
+def test_recent_table_is_the_same_in_one_run_or_several(spark, tmp_path, folder_small):
+    from footfall.plans import loads
+    from footfall.sources import recent
+    from footfall.sources.tables import Tables
+
+    t = Tables(spark, folder_small)
+    live = hourly_counts(t.live, "delivered_at")
+    want = multiset(loads.refresh_recent_counts(spark, folder_small, str(tmp_path / "once")))
+    table = str(tmp_path / "parts")
+    recent.refresh_recent(spark, table, t.hourly())
+    parts = live.randomSplit([0.4, 0.3, 0.3], seed=5)
+    for part in (parts[2], parts[0], parts[1], parts[0]):
+        got = recent.refresh_recent(spark, table, deliveries=part)
+    assert multiset(got) == want
+    assert multiset(loads.refresh_recent_counts(spark, folder_small, str(tmp_path / "once"))) == want
+    days = {r[-1] for r in want}
+    assert (max(days) - min(days)).days == 364 and min(days) > t.hourly().agg(F.min("ts")).first()[0].date()
+
+
+def test_latest_delivery_replaces_a_count(spark):
+    from footfall.sources.recent import merge_deliveries
+
+    noon = "timestamp_ntz'2023-01-01 12:00:00'"
+    row = lambda signal, phase, volume, at: f"({signal}, 'P', 'C', 1D, 1D, {noon}, {phase}, {volume}, {at})"
+    table = lambda *rows: spark.sql(f"select * from values {', '.join(rows)} as t(signal_id, address, city, lat, lon, ts, phase, volume, delivered_at)")
+    at = lambda minute: f"timestamp'2023-01-01 13:{minute:02}:00'"
+    none = "cast(null as timestamp)"
+    stored = table(row(1, 2, 5.0, none), row(1, 2, 5.0, none), row(1, "null", 6.0, none), row(2, 2, 7.0, none), row(2, 2, 7.0, none), row(3, 2, 8.0, at(9)))
+    news = table(row(1, 2, 1.0, at(1)), row(1, 2, "null", at(2)), row(1, "null", 2.0, at(1)), row(1, "null", 3.0, at(1)), row(3, 2, 9.0, at(8)))
+    got = merge_deliveries(stored, news).select("signal_id", "phase", "volume")
+    assert multiset(got) == multiset(spark.sql("select * from values (1, 2, null), (1, null, 3.0), (2, 2, 7.0), (2, 2, 7.0), (3, 2, 8.0)"))

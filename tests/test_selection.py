@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import selection, series
-from footfall.plans import dashboard
+from footfall.plans import dashboard, selections
 from footfall.schema import SITES, Selection
-from footfall.sources.tables import read_sites
+from footfall.sources.tables import Tables, read_sites
 
 
 @pytest.fixture(scope="module")
@@ -88,10 +88,10 @@ def test_selection_checks():
             bad.validate()
 
 
-def test_rows_for_selection(spark, folder_mid):
+def test_rows_of_a_selection(spark, folder_mid):
     sel = Selection(dataset="recent", areas=("Bristlecone",), addresses=("All",),
                     start=dt.date(2022, 3, 1), end=dt.date(2022, 3, 31), phase="Phase 4", unit="Day")
-    got = dashboard.rows_for(spark, folder_mid, sel)
+    got = selections.selected_rows(spark, folder_mid, sel)
     assert got.where(F.col("phase") != 4).count() == 0
     assert got.agg(F.min("ts")).first()[0] >= dt.datetime(2022, 3, 1)
     assert got.agg(F.max("ts")).first()[0] < dt.datetime(2022, 4, 1)
@@ -137,3 +137,21 @@ def test_json_keys_in_any_case_and_numbers_as_text(spark, tmp_path):
     assert [tuple(r) for r in read_sites(spark, str(path), "json").collect()] == [("A é", None, "K", 40.5, -111.0), (None,) * 5]
     path.write_text("[]")
     assert read_sites(spark, str(path), "json").count() == 0
+
+
+def test_results_of_an_own_selection_equal_the_fixed_jobs(spark, folder_small):
+    own = Selection(areas=(dashboard.COUNTY,), start=dashboard.START, end=dashboard.END, unit="Day")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    got = selections.results(spark, folder_small, own)
+    for name in ("totals_by_site", "hour_of_day_profile", "describe_by_site", "map_time_frames"):
+        assert rows(got[name]) == rows(getattr(dashboard, name)(spark, folder_small)) != [], name
+
+
+def test_a_click_or_a_ring_takes_the_place_of_picks(spark, folder_small):
+    tables = Tables(spark, folder_small)
+    site = selection.counts_for_sites(tables.sites, tables.hourly().select("address")).where("lat is not null and lon is not null").first()
+    d = 1e-4
+    ring = [[site.lon - d, site.lat - d], [site.lon + d, site.lat - d], [site.lon + d, site.lat + d], [site.lon - d, site.lat + d], [site.lon - d, site.lat - d]]
+    want = tables.hourly().join(tables.sites.where((F.col("lat") == site.lat) & (F.col("lon") == site.lon)).select("address"), "address", "left_semi").count()
+    for sel in (Selection(click=(site.lat, site.lon)), Selection(ring=ring)):
+        assert selections.selected_rows(spark, folder_small, sel).count() == want > 0

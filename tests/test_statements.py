@@ -106,6 +106,12 @@ JOBS = {
     "live_feed_lateness": network.live_feed_lateness,
     "live_daily_totals": loads.live_daily_totals,
     "seasonal_hour_profile": network.seasonal_hour_profile,
+    "request_map_animations": catalog.request_map_animations,
+    "counter_outages": network.counter_outages,
+    "unusual_city_days": network.unusual_city_days,
+    "expanded_short_counts": network.expanded_short_counts,
+    "complete_site_catalog": loads.complete_site_catalog,
+    "refresh_recent_counts": loads.refresh_recent_counts,
 }
 
 #: Result columns rounded half to even from a float sum, where a sum that
