@@ -26,6 +26,8 @@ from footfall.sources.storage import reliable_checkpoint
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 2
+#: Bins that the search tries first after every step.
+EMPTIEST = 4
 
 
 def byte_encoder(tokenizer_json: str):
@@ -152,12 +154,29 @@ class _Bins:
         return bool(given)
 
     def search(self) -> list[list[int]]:
-        """Step from the emptiest bin that allows it until the total length needs every bin left, or no bin has a step."""
+        """Step from the emptiest bin that allows it until the total length needs every bin left, or no bin has a step.
+
+        After every step the emptiest bins are tried again.  Others without a
+        step are passed over until no bin has one, and then all are tried
+        once more.
+        """
         least = -(-int(self.fill.sum()) // self.size)
+        stuck = np.zeros(len(self.bins), bool)
         while np.count_nonzero(self.fill) > least:
+            before = self.fill.copy()
             partly = np.flatnonzero((self.fill > 0) & (self.fill < self.size))
-            if not any(self.step(int(b)) for b in partly[np.argsort(self.fill[partly], kind="stable")]):
-                break
+            partly = partly[np.argsort(self.fill[partly], kind="stable")]
+            stuck[partly[:EMPTIEST]] = False
+            again = stuck[partly].any()
+            for source in partly[~stuck[partly]].tolist():
+                if self.step(source):
+                    stuck[self.fill != before] = False
+                    break
+                stuck[source] = True
+            else:
+                if not again:
+                    break
+                stuck[:] = False
         return [b for b in self.bins if b]
 
 
