@@ -25,10 +25,10 @@ def ingest_site_catalog(spark: SparkSession, folder: str, out: str | None = None
     return ingest.ingest_site_catalog(spark, tables_of(spark, folder).path(SITES), f"{out}/signal_sites")
 
 
-def ingest_hourly_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The hourly feed as a curated table of UTC wall-clock hours partitioned by day."""
+def ingest_hourly_counts(spark: SparkSession, folder: str, out: str | None = None, site_groups: int = 1) -> DataFrame:
+    """The hourly feed as a curated table of UTC wall-clock hours partitioned by day and, on request, by groups of sites."""
     out = out or new_work_dir(spark, "hourly")
-    return ingest.ingest_hourly_counts(spark, tables_of(spark, folder).path(HOURLY), f"{out}/ped_hourly")
+    return ingest.ingest_hourly_counts(spark, tables_of(spark, folder).path(HOURLY), f"{out}/ped_hourly", site_groups=site_groups)
 
 
 def ingest_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
