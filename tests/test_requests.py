@@ -1,10 +1,11 @@
 """Batch answers to saved requests on a feed made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from footfall.operators import running
+from footfall.operators import requests, running
 from footfall.plans import requests as batch
 from footfall.schema import COUNTS, REPORT_REQUESTS, SITES
 
@@ -73,3 +74,18 @@ def test_infinite_volumes_never_vanish(spark):
     assert (got[1], got[2], got[3]) == (float("inf"), 2.0, 0.0) and got[4] != got[4]
     with pytest.raises(Exception, match="infinite volume"):
         rows.agg(F.sum(exact_volume())).collect()
+
+
+def groupings(frame):
+    """The columns that each aggregate of a query groups by."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Aggregate \[(.*?)\], \[", plan)]
+
+
+def test_selected_pairs_are_never_gathered_to_drop_repeats(spark, sites):
+    asked = ask(spark, (["All"], 0, 9, "All", "Day"), (["P", "P", None], 0, 9, "All", "Day"))
+    # P is listed twice, in two cities; it still counts once.
+    listed = sites.unionByName(spark.createDataFrame([("P", "D", "N", 1.0, 1.0)], SITES))
+    chosen = requests.resolve_selection(asked, listed)
+    assert sorted(map(tuple, chosen.collect())) == [(0, "P"), (0, "Q"), (1, "P")]
+    assert not any({"request_id", "address"} <= keys for keys in groupings(chosen))
