@@ -89,3 +89,14 @@ def test_selected_pairs_are_never_gathered_to_drop_repeats(spark, sites):
     chosen = requests.resolve_selection(asked, listed)
     assert sorted(map(tuple, chosen.collect())) == [(0, "P"), (0, "Q"), (1, "P")]
     assert not any({"request_id", "address"} <= keys for keys in groupings(chosen))
+
+
+def test_picks_that_select_nothing_are_looked_up_by_address(spark, sites):
+    asked = ask(spark, (["P", "p", "far", "All", None], 0, 9, "All", "Day"))
+    elsewhere = asked.selectExpr("request_id + 1 as request_id", "array('D', null) as areas", "addresses")
+    both = asked.select("request_id", "areas", "addresses").unionByName(elsewhere)
+    listed = sites.unionByName(spark.createDataFrame([("far", None, "M", 1.0, 1.0)], SITES))
+    found = requests.unmatched_picks(both, listed)
+    outside, unknown = "outside_areas", "not_in_catalog"
+    assert sorted(map(tuple, found.collect())) == [(0, "p", unknown), (1, "P", outside), (1, "far", outside), (1, "p", unknown)]
+    assert not any("request_id" in keys for keys in groupings(found))
