@@ -100,3 +100,9 @@ def test_picks_that_select_nothing_are_looked_up_by_address(spark, sites):
     outside, unknown = "outside_areas", "not_in_catalog"
     assert sorted(map(tuple, found.collect())) == [(0, "p", unknown), (1, "P", outside), (1, "far", outside), (1, "p", unknown)]
     assert not any("request_id" in keys for keys in groupings(found))
+
+
+def test_sites_of_a_batch_are_found_without_gathering_pairs(spark, sites):
+    targets = batch.request_targets(ask(spark, (["All"], 0, 9, "All", "Day"), (["Q", "Q"], 0, 9, "All", "Day")), sites)
+    assert sorted((r.request_id, r.address) for r in targets.collect()) == [(0, "P"), (0, "Q"), (1, "Q")]
+    assert not any({"request_id", "address"} <= keys for keys in groupings(targets))
