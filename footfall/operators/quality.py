@@ -35,16 +35,16 @@ def site_attribute_conflicts(counts: DataFrame) -> DataFrame:
 def site_coverage(counts: DataFrame) -> DataFrame:
     """Per signal: first and last hour, hours and days with data, missing days, null estimates, rows.
 
-    Counted in three shrinking steps (per hour, per day, per signal), so no
-    step needs a distinct count over raw rows.
+    The hours of a day are bits of one number, kept apart by minute and
+    second, so distinct times are counted exactly in one row a day.
     """
-    per_hour = counts.groupBy("signal_id", "ts").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("volume").isNull()).alias("nulls"),
-    )
-    per_day = per_hour.groupBy("signal_id", F.to_date("ts").alias("day")).agg(
+    per_day = counts.groupBy("signal_id", F.to_date("ts").alias("day"), F.minute("ts"), F.date_part(F.lit("SECOND"), "ts")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("hours"), F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"),
+        F.bit_or(F.expr("shiftleft(1, hour(ts))")).alias("hours"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("volume").isNull()).alias("nulls"),
+    ).groupBy("signal_id", "day").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum(F.bit_count("hours")).alias("hours"), F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"),
     )
     per_signal = per_day.groupBy("signal_id").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
