@@ -86,6 +86,11 @@ def _touches(ring: Column, west: Column, south: Column, side: Column) -> Column:
     return F.exists(F.sequence(F.lit(0), F.size(ring) - 2), meets)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows dealt out over all cores, for small tables whose rows each take long."""
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _sized(areas: DataFrame) -> DataFrame:
     """Outer rings with their bounds and the ``scale`` of the largest cells that cover them; rings without an area are left out."""
     rings = areas.select("area_id", F.col("coordinates")[0].alias("ring")).where(F.size("ring") >= 4)
@@ -110,7 +115,7 @@ def area_cells(areas: DataFrame) -> DataFrame:
     clear = lambda c: ~_touches(ring, c["x"] * F.pow(F.lit(2.0), c["scale"]), c["y"] * F.pow(F.lit(2.0), c["scale"]), F.pow(F.lit(2.0), c["scale"]))
     marked = lambda cells: F.transform(cells, lambda c: F.struct(c["scale"].alias("scale"), c["x"].alias("x"), c["y"].alias("y"), clear(c).alias("clear")))
     large = F.flatten(F.transform(span("west", "east"), lambda x: F.transform(span("south", "north"), lambda y: cell(F.col("scale"), x, y))))
-    cells = _sized(areas).withColumn("large", marked(large))
+    cells = _sized(_spread(areas)).withColumn("large", marked(large))
     parts = F.sequence(F.lit(0), F.lit(2 ** (2 * SPLIT) - 1))
     split = lambda c: F.transform(parts, lambda i: cell(
         c["scale"] - SPLIT, c["x"] * 2**SPLIT + i % 2**SPLIT, c["y"] * 2**SPLIT + F.floor(i / 2**SPLIT)
@@ -137,7 +142,7 @@ def catalog_rows_in_polygons(areas: DataFrame, sites: DataFrame) -> DataFrame:
     cells = area_cells(areas)
     # A few dozen cell sizes at most, from metres to the whole globe.
     scales = sorted({r[0] - k for r in _sized(areas).select("scale").distinct().collect() for k in (0, SPLIT)})
-    located = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("scale", F.explode(F.array(*map(F.lit, scales)).cast("array<int>")))
+    located = _spread(sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())).withColumn("scale", F.explode(F.array(*map(F.lit, scales)).cast("array<int>")))
     width = F.pow(F.lit(2.0), F.col("scale"))
     located = located.withColumns({"x": F.floor(F.col("lon") / width), "y": F.floor(F.col("lat") / width)})
     rings = areas.select("area_id", F.col("coordinates")[0].alias("ring"))

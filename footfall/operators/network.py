@@ -34,17 +34,19 @@ def member_hour_profile(counts: DataFrame, membership: DataFrame, group: str) ->
     """Per group, the mean network volume per hour of day over date-hour pairs with rows.
 
     ``membership`` pairs each group with its addresses; a row counts for
-    every group listing its address.  Rows are summed per address, date and
-    hour before the (small) membership join, so the join sees one row per
-    address-hour instead of one per reading.
+    every group listing its address.  Per address and hour of day, 64 days
+    are one row with their volume and a bit for each day that has rows, so
+    the membership join copies a few such rows instead of every hour.
     """
-    per_address = counts.groupBy(
-        "address", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")
-    ).agg(F.sum("volume").alias("volume"))
+    number = F.unix_date(F.to_date("ts"))
+    present = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))
+    per_address = counts.groupBy("address", F.hour("ts").alias("hour"), F.floor(number / 64).alias("span")).agg(
+        F.sum("volume").alias("volume"), F.bit_or(present).alias("days")
+    )
     joined = per_address.join(membership.select(group, "address").distinct(), "address")
     return (
-        joined.groupBy(group, "day", "hour").agg(total().alias("volume"))
-        .groupBy(group, "hour").agg(round_volume(F.avg("volume")).alias("avg_volume"))
+        joined.groupBy(group, "hour", "span").agg(total().alias("volume"), F.bit_count(F.bit_or("days")).alias("days"))
+        .groupBy(group, "hour").agg(round_volume(F.sum("volume") / F.sum("days")).alias("avg_volume"))
         .select(group, F.col("hour").cast("int").alias("hour"), "avg_volume")
     )
 
