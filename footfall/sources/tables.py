@@ -71,10 +71,14 @@ def read_sites(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 def _read_site_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     reader = spark.read.option("multiLine", multi_line).option("mode", "FAILFAST")
-    # Which spelling of the keys the file uses; values are read as text and then take their declared type.
-    spelt = {name.lower(): name for name in reader.option("primitivesAsString", True).json(path).columns}
-    keys = {f: spelt.get(schema.SITE_KEYS[f.name].lower(), schema.SITE_KEYS[f.name]) for f in schema.SITES}
-    records = reader.schema(T.StructType([T.StructField(key, T.StringType()) for key in keys.values()])).json(path)
+    # Which spelling of the keys the file uses, and which values are numbers throughout.
+    found = {f.name.lower(): f for f in reader.json(path).schema}
+    columns = {f: found.get(schema.SITE_KEYS[f.name].lower(), T.StructField(schema.SITE_KEYS[f.name], T.StringType())) for f in schema.SITES}
+    keys = {f: column.name for f, column in columns.items()}
+    # Spark goes back to the file for every number that it reads as text, so only other values are read
+    # as text before they take their declared type.
+    plain = {f: isinstance(f.dataType, T.DoubleType) and isinstance(column.dataType, T.NumericType) for f, column in columns.items()}
+    records = reader.schema(T.StructType([T.StructField(key, f.dataType if plain[f] else T.StringType()) for f, key in keys.items()])).json(path)
     return records.select(*[F.col(key).cast(f.dataType).alias(f.name) for f, key in keys.items()])
 
 

@@ -155,3 +155,12 @@ def test_a_click_or_a_ring_takes_the_place_of_picks(spark, folder_small):
     want = tables.hourly().join(tables.sites.where((F.col("lat") == site.lat) & (F.col("lon") == site.lon)).select("address"), "address", "left_semi").count()
     for sel in (Selection(click=(site.lat, site.lon)), Selection(ring=ring)):
         assert selections.selected_rows(spark, folder_small, sel).count() == want > 0
+
+
+def test_numbers_of_a_json_catalog_are_read_in_one_go(spark, tmp_path):
+    path = tmp_path / "sites.json"
+    path.write_text('[{"ADDRESS": "A", "LAT": 40, "LON": "-111.25"}, {"ADDRESS": 7, "LAT": 40.5, "LON": -111.5}]')
+    got = read_sites(spark, str(path), "json")
+    assert sorted(tuple(r) for r in got.collect()) == [("7", None, None, 40.5, -111.5), ("A", None, None, 40.0, -111.25)]
+    # LAT holds numbers only; LON has one as text, so it is converted afterwards.
+    assert "LAT:double" in (plan := got._jdf.queryExecution().executedPlan().toString()) and "LON:string" in plan
