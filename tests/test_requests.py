@@ -106,3 +106,19 @@ def test_sites_of_a_batch_are_found_without_gathering_pairs(spark, sites):
     targets = batch.request_targets(ask(spark, (["All"], 0, 9, "All", "Day"), (["Q", "Q"], 0, 9, "All", "Day")), sites)
     assert sorted((r.request_id, r.address) for r in targets.collect()) == [(0, "P"), (0, "Q"), (1, "Q")]
     assert not any({"request_id", "address"} <= keys for keys in groupings(targets))
+
+
+@pytest.fixture(scope="module")
+def mapped(spark):
+    # Made up: two phases share an hour, one time is off the hour, and one lies in the day's last microsecond.
+    late = NEW_YEAR + 24 * HOUR - dt.timedelta(microseconds=1)
+    rows = [(NEW_YEAR, 2, 1.0), (NEW_YEAR, 4, 2.0), (NEW_YEAR + HOUR, 2, 4.0), (NEW_YEAR + HOUR / 2, 2, 8.0), (NEW_YEAR + 7 * HOUR, -1, 16.0), (late, 2, 32.0), (late - HOUR, 2, None)]
+    return spark.createDataFrame([(1, "P", "C", 39.5, -111.5, t, p, v) for t, p, v in rows], COUNTS)
+
+
+def test_map_frames_count_points_without_grouping_by_time(spark, mapped, sites):
+    asked = ask(spark, (["P"], 0, 0, "All", "Day"), (["P"], 0, 1, "Phase 2", "Day"), (["P"], 0, 0, "Phase -1", "Day"))
+    frames = batch.request_map_animations(asked, sites, mapped, mapped.where("false"))
+    first = {(r.request_id, r.points, r.volume) for r in frames.collect() if r.frame_start == NEW_YEAR}
+    assert first == {(0, 4, 15.0), (1, 5, 45.0), (2, 1, 16.0)}
+    assert not any("ts" in keys for keys in groupings(frames))
