@@ -122,3 +122,10 @@ def test_map_frames_count_points_without_grouping_by_time(spark, mapped, sites):
     first = {(r.request_id, r.points, r.volume) for r in frames.collect() if r.frame_start == NEW_YEAR}
     assert first == {(0, 4, 15.0), (1, 5, 45.0), (2, 1, 16.0)}
     assert not any("ts" in keys for keys in groupings(frames))
+
+
+def test_activity_maps_count_points_without_grouping_by_time(spark, mapped, sites):
+    asked = ask(spark, (["P"], 0, 0, "All", "Day"), (["P"], 0, 1, "All", "Day"))
+    cells = batch.request_activity_maps(asked, sites, mapped, mapped.where("false"))
+    assert {(r.request_id, r.points, r.volume) for r in cells.collect()} == {(0, 4, 15.0), (1, 5, 47.0)}
+    assert not any("ts" in keys for keys in groupings(cells))
