@@ -30,27 +30,32 @@ def network_series(counts: DataFrame, unit: str) -> DataFrame:
     return time_series(counts, unit)
 
 
-def member_hour_profile(counts: DataFrame, membership: DataFrame, group: str) -> DataFrame:
-    """Per group, the mean network volume per hour of day over date-hour pairs with rows.
+def member_day_sums(counts: DataFrame, membership: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
+    """Per group and ``keys``: the total ``volume`` and the number of ``days`` with rows.
 
     ``membership`` pairs each group with its addresses; a row counts for
-    every group listing its address.  Per address and hour of day, 64 days
-    are one row with their volume and a bit for each day that has rows, so
-    the membership join copies a few such rows instead of every hour.
+    every group listing its address.  Per address and ``keys``, 64 days are
+    one row with their volume and a bit for each day that has rows, so the
+    membership join copies a few such rows instead of every hour or day.
     """
     number = F.unix_date(F.to_date("ts"))
     present = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))
-    per_address = counts.groupBy("address", F.hour("ts").alias("hour"), F.floor(number / 64).alias("span")).agg(
+    per_address = counts.groupBy("address", *keys, F.floor(number / 64).alias("span")).agg(
         F.sum("volume").alias("volume"), F.bit_or(present).alias("days")
     )
     joined = per_address.join(membership.select(group, "address").distinct(), "address")
     return (
-        joined.groupBy(group, "hour", "span").agg(total().alias("volume"), F.bit_count(F.bit_or("days")).alias("days"))
-        .groupBy(group, "hour").agg(round_volume(F.sum("volume") / F.sum("days")).alias("avg_volume"))
-        .select(group, F.col("hour").cast("int").alias("hour"), "avg_volume")
+        joined.groupBy(group, *keys, "span").agg(F.sum("volume").alias("volume"), F.bit_count(F.bit_or("days")).alias("days"))
+        .groupBy(group, *keys).agg(F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"), F.sum("days").alias("days"))
     )
 
 
+def member_hour_profile(counts: DataFrame, membership: DataFrame, group: str) -> DataFrame:
+    """Per group, the mean network volume per hour of day over date-hour pairs with rows (see :func:`member_day_sums`)."""
+    sums = member_day_sums(counts.withColumn("hour", F.hour("ts").cast("int")), membership, group, ["hour"])
+    return sums.select(group, "hour", round_volume(F.col("volume").cast("double") / F.col("days")).alias("avg_volume"))
+
+
 def county_hour_profile(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Per county, the mean network volume per hour of day over date-hour pairs with rows."""
     membership = sites.where(F.col("county").isNotNull()).select("county", "address")

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import exact_volume
-from footfall.functions.time import time_bucket
-from footfall.operators import geo, profiles, selection, series, stats
+from footfall.functions.numbers import exact_volume, round_volume, total
+from footfall.operators import geo, network, profiles, selection, series, stats
 from footfall.plans.requests import both_feeds, per_day
 from footfall.schema import RECENT, Selection
+from footfall.sources.storage import stored
 from footfall.sources.tables import tables_of
 
 
@@ -54,25 +54,44 @@ def results(spark: SparkSession, folder: str, sel: Selection) -> dict[str, DataF
 SECTION_KEYS = {"signal_id": "bigint", "address": "string", "ts": "timestamp_ntz", "hour": "int", "day_of_week": "int", "month": "int"}
 
 
+def _area_months(days: DataFrame, inside: DataFrame) -> DataFrame:
+    """Per area and dataset, the mean daily volume of each calendar month over all days of the span, empty ones as 0."""
+    keys = ["area_id", "dataset"]
+    day = F.to_date("ts")
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    per_address = days.groupBy("dataset", "address", F.month(day).alias("month")).agg(
+        F.sum("volume").alias("volume"), F.min(day).alias("first"), F.max(day).alias("last")
+    )
+    per_month = per_address.join(inside, "address").groupBy(*keys, "month").agg(total().alias("volume"), *span)
+    # At most twelve months an area.
+    whole = per_month.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("month", "volume"))).alias("volumes"), *span)
+    calendar = whole.withColumn("months", F.transform(F.sequence("first", "last"), F.month))
+    return calendar.select("*", F.explode(F.array_distinct("months")).alias("month")).select(
+        *keys, "month",
+        round_volume(F.coalesce(F.try_element_at("volumes", "month"), F.lit(0.0)) / (F.size("months") - F.size(F.array_remove("months", F.col("month"))))).alias("avg_volume"),
+    )
+
+
 def drawn_area_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, averages, profiles and monthly series of every drawn study area, on both feeds.
 
-    The feeds are summed per day, and per hour over each address, before an
-    address's rows are copied to the areas that hold it.
+    Every mean is a total over a number of days, so each address's totals,
+    with its days as bits, are copied to the areas that hold it, not its rows.
     """
     t = tables_of(spark, folder)
-    inside = geo.sites_in_polygon(t.study_areas, t.sites)
+    inside = stored(geo.sites_in_polygon(t.study_areas, t.sites), "area-sites")
     keys = ["area_id", "dataset"]
-    by_day = per_day(both_feeds(t.hourly(), t.daily())).join(inside, "address")
-    by_hour = t.hourly().groupBy("address", time_bucket("ts", "Hour").alias("ts")).agg(F.sum(exact_volume()).alias("volume"))
-    by_hour = by_hour.withColumn("dataset", F.lit(RECENT)).join(inside, "address")
+    days = stored(per_day(both_feeds(t.hourly(), t.daily()).drop("phase")), "site-days")
+    hours = t.hourly().select("address", "ts", exact_volume().alias("volume"))
+    by_signal = network.member_day_sums(days, inside, "area_id", ["dataset", "signal_id"])
+    weekdays = network.member_day_sums(days.withColumn("day_of_week", F.weekday("ts")), inside, "area_id", ["dataset", "day_of_week"])
     sections = {
-        "avg_daily_by_site": profiles.avg_daily_by_site(by_day, keys),
-        "hour_of_day_profile": profiles.hour_of_day_profile(by_hour, keys),
-        "day_of_week_profile": profiles.day_of_week_profile(by_day, keys),
-        "month_of_year_profile": profiles.month_of_year_profile(by_day, keys),
-        "totals_by_site": series.totals_by_site(by_day, keys),
-        "time_series": series.time_series(by_day, "Month", keys),
+        "avg_daily_by_site": by_signal.select(*keys, "signal_id", (F.col("volume").cast("double") / F.col("days")).alias("avg_volume")),
+        "hour_of_day_profile": network.member_hour_profile(hours, inside, "area_id").withColumn("dataset", F.lit(RECENT)),
+        "day_of_week_profile": weekdays.select(*keys, "day_of_week", round_volume(F.col("volume").cast("double") / F.col("days")).alias("avg_volume")),
+        "month_of_year_profile": _area_months(days, inside),
+        "totals_by_site": by_signal.select(*keys, "signal_id", round_volume("volume").alias("volume")),
+        "time_series": series.time_series(days, "Month", ["dataset"]).join(inside, "address"),
     }
 
     def long_form(name: str, table: DataFrame) -> DataFrame:

@@ -349,3 +349,22 @@ def test_drawn_area_reports_equal_single_runs(spark, folder_small):
                 keys = [c for c in frame.columns if c not in ("volume", "avg_volume")]
                 got = own.where(F.col("section") == name).select(*keys, F.col("value").alias(frame.columns[-1]))
                 assert rows_set(got, 4) == rows_set(frame, 4), (area_id, dataset, name)
+
+
+def test_areas_are_given_totals_instead_of_days(spark, folder_small):
+    from footfall.plans import selections
+    from tests.test_requests import groupings
+
+    found = groupings(selections.drawn_area_reports(spark, folder_small))
+    assert any("area_id" in keys for keys in found)
+    # Grouping an area's rows by day or month would show as an expression.
+    assert not any({"area_id", "_groupingexpression"} <= keys for keys in found)
+
+
+def test_months_without_rows_count_in_an_area_as_0(spark):
+    from footfall.plans.selections import _area_months
+
+    rows = [("recent", "P", "2022-01-30", 30.0), ("recent", "Q", "2022-01-31", 32.0), ("recent", "P", "2022-03-02", 5.0), ("recent", "P", "2022-03-02", None)]
+    days = spark.createDataFrame(rows, "dataset string, address string, ts string, volume double").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    inside = spark.createDataFrame([(1, "P"), (1, "Q"), (2, "Q")], "area_id long, address string")
+    assert {tuple(r) for r in _area_months(days, inside).collect()} == {(1, "recent", 1, 31.0), (1, "recent", 2, 0.0), (1, "recent", 3, 2.0), (2, "recent", 1, 32.0)}

@@ -266,3 +266,18 @@ def test_latest_delivery_replaces_a_count(spark):
     news = table(row(1, 2, 1.0, at(1)), row(1, 2, "null", at(2)), row(1, "null", 2.0, at(1)), row(1, "null", 3.0, at(1)), row(3, 2, 9.0, at(8)))
     got = merge_deliveries(stored, news).select("signal_id", "phase", "volume")
     assert multiset(got) == multiset(spark.sql("select * from values (1, 2, null), (1, null, 3.0), (2, 2, 7.0), (2, 2, 7.0), (3, 2, 8.0)"))
+
+
+def test_stored_rows_are_compressed_and_keep_their_types(spark):
+    import os
+    from urllib.parse import urlparse
+
+    from pyspark.sql import functions as F
+
+    from footfall.sources.storage import stored
+
+    rows = spark.range(20_000).select(F.lit("4000 E & 1100 S").alias("address"), (F.col("id") % 9).cast("decimal(38,6)").alias("volume"))
+    kept = stored(rows, "test")
+    assert kept.dtypes == rows.dtypes and kept.count() == 20_000
+    assert sum(os.path.getsize(urlparse(f).path) for f in kept.inputFiles()) < 5 * 20_000
+    assert stored(rows.where("false"), "test").collect() == []
