@@ -74,8 +74,9 @@ def refresh_recent(spark: SparkSession, table: str, counts: DataFrame | None = N
     that end with the latest one it has seen.
     """
     number, folders = _current(spark, table)
-    news = [f for f in (counts, deliveries) if f is not None]
-    touched = {r[0] for f in news for r in f.select(F.to_date("ts")).distinct().collect()} - {None}
+    days_of = lambda rows: set() if rows is None else {r[0] for r in rows.select(F.to_date("ts")).distinct().collect()} - {None}
+    delivered = days_of(deliveries)
+    touched = days_of(counts) | delivered
     latest = max([*touched, *folders], default=None)
     if latest is None:
         return read_recent(spark, table)
@@ -86,7 +87,9 @@ def refresh_recent(spark: SparkSession, table: str, counts: DataFrame | None = N
     if counts is not None:
         rows = rows.unionByName(counts.where(recent).select(*schema.COUNT_COLUMNS, F.lit(None).cast("timestamp").alias("delivered_at")))
     if deliveries is not None:
-        rows = merge_deliveries(rows, deliveries.where(recent))
+        # Counts of days without deliveries, new or held, have nothing to be merged with and needn't be moved for it.
+        merged = F.to_date("ts").isin(sorted(delivered | set(folders)))
+        rows = merge_deliveries(rows.where(merged), deliveries.where(recent)).unionByName(rows.where(~merged))
     folder = f"days-{number + 1}-{uuid.uuid4().hex[:12]}"
     rows.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.partitionBy("day").parquet(f"{table}/{folder}")
     folders = {day: name for day, name in folders.items() if day >= oldest} | dict.fromkeys(touched, folder)

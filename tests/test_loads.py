@@ -1,6 +1,7 @@
 """Loaders, streams and sinks: laws on row counts, restarts and round trips."""
 
 import csv
+import datetime as dt
 import json
 import os
 
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.running import day_summary
-from footfall.sources import ingest, sinks
+from footfall.schema import COUNTS
+from footfall.sources import ingest, recent, sinks
 from footfall.sources.tables import hourly_counts, read_daily_raw, read_hourly_raw, read_sites
 from footfall.streaming import feeds, log, summaries, totals
 
@@ -281,3 +283,15 @@ def test_stored_rows_are_compressed_and_keep_their_types(spark):
     assert kept.dtypes == rows.dtypes and kept.count() == 20_000
     assert sum(os.path.getsize(urlparse(f).path) for f in kept.inputFiles()) < 5 * 20_000
     assert stored(rows.where("false"), "test").collect() == []
+
+
+def test_only_days_with_deliveries_are_merged(spark, tmp_path, monkeypatch):
+    # Counts made up for the test: two days, of which one gets a delivery.
+    days = [dt.datetime(2022, 5, 1, 3), dt.datetime(2022, 5, 2, 3)]
+    counts, news = (spark.createDataFrame([(1, "P", "C", 1.0, 1.0, day, 2, v) for day in on], COUNTS) for on, v in ((days, 1.0), (days[1:], 5.0)))
+    delivery = news.withColumn("delivered_at", F.current_timestamp())
+    merge, merged = recent.merge_deliveries, []
+    monkeypatch.setattr(recent, "merge_deliveries", lambda rows, news: merged.extend(r.ts for r in rows.collect()) or merge(rows, news))
+    table = recent.refresh_recent(spark, str(tmp_path / "recent"), counts, delivery)
+    assert sorted((r.ts, r.volume) for r in table.collect()) == [(days[0], 1.0), (days[1], 5.0)]
+    assert merged == [days[1]]
