@@ -129,3 +129,13 @@ def test_activity_maps_count_points_without_grouping_by_time(spark, mapped, site
     cells = batch.request_activity_maps(asked, sites, mapped, mapped.where("false"))
     assert {(r.request_id, r.points, r.volume) for r in cells.collect()} == {(0, 4, 15.0), (1, 5, 47.0)}
     assert not any("ts" in keys for keys in groupings(cells))
+
+
+@pytest.mark.parametrize("answer", [batch.request_site_totals, batch.request_activity_maps])
+def test_what_is_stored_of_a_batch_does_not_grow_with_requests_times_sites(spark, feed, monkeypatch, answer):
+    many = spark.createDataFrame([(f"site {i}", "C", "N", 1.0, 1.0) for i in range(19)] + [("P", "C", "N", 1.0, 1.0)], SITES)
+    keep, rows = batch.stored, []
+    monkeypatch.setattr(batch, "stored", lambda df, label: rows.append(df.count()) or keep(df, label))
+    asked = ask(spark, *[(["All"], 0, end, "All", "Day") for end in range(6)])
+    assert {r.request_id for r in answer(asked, many, feed, feed.where("false")).collect()} == set(range(6))
+    assert sum(rows) <= 6 + 20
