@@ -303,17 +303,18 @@ def request_headlines(requests: DataFrame, sites: DataFrame, hourly: DataFrame,
     """Headline total and number of sites with data per valid request, raw and compact.
 
     Dates and phase are ignored, as the headline does; the daily feed is
-    taken with any day text.  Feeds are summed per address first, so the
-    join sees one row per dataset and address.
+    taken with any day text.  Feeds are summed per address and then per
+    place, so no request meets the single addresses of an area.
     """
-    targets = materialised_targets(requests, sites).select("request_id", "dataset", "address")
+    asked, members = stored_places(requests, sites)
     per_address = both_feeds_any(hourly, daily_any_text).groupBy("dataset", "address").agg(
         F.sum("volume").alias("volume")
     )
-    joined = per_address.join(targets, ["dataset", "address"])
-    return joined.groupBy("request_id").agg(
-        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total"),
-        F.count("address").alias("sites"),
+    per_place = per_address.join(members, ["dataset", "address"]).groupBy("dataset", "place").agg(
+        F.sum("volume").alias("volume"), F.count("address").alias("sites")
+    )
+    return per_place.join(asked.select("request_id", "dataset", "place"), ["dataset", "place"]).groupBy("request_id").agg(
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total"), F.sum("sites").alias("sites"),
     ).select(
         "request_id", "total", "sites",
         compact_number("total").alias("total_label"),

@@ -131,7 +131,7 @@ def test_activity_maps_count_points_without_grouping_by_time(spark, mapped, site
     assert not any("ts" in keys for keys in groupings(cells))
 
 
-@pytest.mark.parametrize("answer", [batch.request_site_totals, batch.request_activity_maps])
+@pytest.mark.parametrize("answer", [batch.request_site_totals, batch.request_activity_maps, batch.request_headlines])
 def test_what_is_stored_of_a_batch_does_not_grow_with_requests_times_sites(spark, feed, monkeypatch, answer):
     many = spark.createDataFrame([(f"site {i}", "C", "N", 1.0, 1.0) for i in range(19)] + [("P", "C", "N", 1.0, 1.0)], SITES)
     keep, rows = batch.stored, []
