@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from footfall.operators import requests, running
+from footfall.operators import requests, running, series
 from footfall.plans import requests as batch
 from footfall.schema import COUNTS, REPORT_REQUESTS, SITES
 
@@ -139,3 +139,23 @@ def test_what_is_stored_of_a_batch_does_not_grow_with_requests_times_sites(spark
     asked = ask(spark, *[(["All"], 0, end, "All", "Day") for end in range(6)])
     assert {r.request_id for r in answer(asked, many, feed, feed.where("false")).collect()} == set(range(6))
     assert sum(rows) <= 6 + 20
+
+
+@pytest.mark.parametrize("table", [series.time_series])
+def test_only_buckets_cut_by_dates_are_summed_for_a_request(spark, feed, sites, table):
+    summed = {}
+
+    def watched(rows, unit, keys):
+        summed[tuple(keys)] = rows.count()
+        return table(rows, unit, keys=keys)
+
+    # January 1 is a Saturday: its week is cut, the next one is whole.
+    asked = ask(spark, (["P"], 0, 8, "All", "Week"), (["P"], 0, 8, "All", "Day"), (["P"], 0, 8, "All", "Hour"), (["P"], 0, 30, "Phase 2", "Month"), (["P"], 1, 30, "Phase 2", "Month"))
+    places, members = batch.stored_places(asked, sites)
+    rows = batch.at_own_unit(places, members, batch.both_feeds(feed, feed.where("false")), watched).where("signal_id = 1").collect()
+    found = {i: sorted((r.ts.day, r.ts.hour, r.volume) for r in rows if r.request_id == i) for i in range(5)}
+    assert found[0] == [(2, 0, 23.0), (9, 0, 8.0)] and found[1] == [(1, 0, 3.0), (2, 0, 20.0), (4, 0, 8.0)]
+    assert found[2] == [(1, 0, 1.0), (1, 5, 2.0), (2, 1, 4.0), (2, 2, 16.0), (4, 1, 8.0)]
+    assert found[3] == [(31, 0, 16.0)] and found[4] == [(31, 0, 12.0)]
+    # Days per signal and phase: four in the cut week, two in the cut month.
+    assert summed["request_id",] == 6
