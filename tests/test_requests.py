@@ -141,7 +141,7 @@ def test_what_is_stored_of_a_batch_does_not_grow_with_requests_times_sites(spark
     assert sum(rows) <= 6 + 20
 
 
-@pytest.mark.parametrize("table", [series.time_series])
+@pytest.mark.parametrize("table", [series.time_series, series.site_table])
 def test_only_buckets_cut_by_dates_are_summed_for_a_request(spark, feed, sites, table):
     summed = {}
 
