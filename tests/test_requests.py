@@ -131,6 +131,28 @@ def test_activity_maps_count_points_without_grouping_by_time(spark, mapped, site
     assert not any("ts" in keys for keys in groupings(cells))
 
 
+def rows_moved(plan):
+    """Rows that each exchange of a query that has run passed on."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_moved(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_moved(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    return own + [n for i in range(plan.children().size()) for n in rows_moved(plan.children().apply(i))]
+
+
+def test_maps_move_few_rows_however_hours_are_spread_over_files(spark, sites, tmp_path):
+    # Made up: each of four files holds every fourth hour of 20 days.
+    for first in range(4):
+        rows = [(1, "P", "C", 39.5, -111.5, NEW_YEAR + h * HOUR, 2, 1.0) for h in range(first, 480, 4)]
+        spark.createDataFrame(rows, COUNTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    spread = spark.read.schema(COUNTS).parquet(str(tmp_path / "feed"))
+    found = batch.request_activity_maps(ask(spark, (["P"], 0, 19, "All", "Day")), sites, spread, spread.where("false"))
+    assert {r.request_id for r in found.collect()} == {0}
+    assert 0 < max(rows_moved(found._jdf.queryExecution().executedPlan())) <= 20
+
+
 @pytest.mark.parametrize("answer", [batch.request_site_totals, batch.request_activity_maps, batch.request_headlines])
 def test_what_is_stored_of_a_batch_does_not_grow_with_requests_times_sites(spark, feed, monkeypatch, answer):
     many = spark.createDataFrame([(f"site {i}", "C", "N", 1.0, 1.0) for i in range(19)] + [("P", "C", "N", 1.0, 1.0)], SITES)
